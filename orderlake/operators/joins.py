@@ -1,0 +1,28 @@
+"""Joins with a side that is usually small, broadcast only behind a measured size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every executor; keys of a few columns stay far below
+# the broadcast memory limit at this count. Beyond it the join shuffles both sides.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small_side(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str,
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Joins ``large`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The small side is counted first (a distributed count; one number reaches the driver).
+    Under the limit it is broadcast, so ``large`` is joined where it lies with no shuffle;
+    over the limit both sides are shuffled on the key (sort-merge join).
+    """
+    if small.count() <= row_limit:
+        return large.join(F.broadcast(small), on, how)
+    return large.join(small.hint("merge"), on, how)
