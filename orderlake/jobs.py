@@ -7,12 +7,18 @@ the session's shared folder (``spark.checkpoint.dir``) and return what they wrot
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import quality, reports
-from orderlake.session import use_utc
+from orderlake.operators import metadata, quality, reports
+from orderlake.plans import extract, incremental
+from orderlake.session import fresh_path, use_utc
+from orderlake.sources import catalog, snapshot
 from orderlake.sources.tables import read_order_rows
 
+log = logging.getLogger(__name__)
+
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -151,3 +157,65 @@ def dq_unique_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All fourteen extract assertions in one pass, with the overall verdict."""
     return quality.extract_suite(_orders(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- row-level checks and parsing
+
+
+def parse_product_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fields of each order's JSON product metadata."""
+    return metadata.parse_product_metadata(_orders(spark, tables_dir))
+
+
+def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking a table constraint, with the rules they break, written to a quarantine table."""
+    bad = quality.quarantine_rows(_orders(spark, tables_dir))
+    path = fresh_path(spark, "quarantine_orders")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- snapshots and extracts
+
+
+def write_status_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the order rows as one status-partitioned run and returns the run as read back."""
+    path = snapshot.write_snapshot(_orders(spark, tables_dir), fresh_path(spark, "order_snapshots"))
+    return snapshot.read_snapshot(spark, path)
+
+
+def read_snapshot_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads back one run written from the order rows, with the declared schema, and logs its count."""
+    path = snapshot.write_snapshot(_orders(spark, tables_dir), fresh_path(spark, "order_snapshots"))
+    run = snapshot.read_snapshot(spark, path)
+    log.info("run %s holds %d rows", path, snapshot.snapshot_row_count(spark, path))
+    return run
+
+
+def reconcile_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status: source rows against the rows of a run written from them."""
+    orders = _orders(spark, tables_dir)
+    path = snapshot.write_snapshot(orders, fresh_path(spark, "order_snapshots"))
+    return extract.reconcile_status_counts(orders, snapshot.read_snapshot(spark, path))
+
+
+def extract_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole extract job: one source read, quality suite, snapshot run, verified count."""
+    result = extract.extract_snapshot(_orders(spark, tables_dir), fresh_path(spark, "order_snapshots"))
+    return extract.extract_summary(spark, result)
+
+
+def incremental_extract_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows created after the committed mark (none yet: all of them), written as a new run."""
+    result = incremental.incremental_extract(_orders(spark, tables_dir), fresh_path(spark, "order_increments"))
+    return incremental.read_incremental_run(spark, result)
+
+
+def replace_and_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the catalog table ``orderlake_shop.orders`` with the order rows and reads it back."""
+    return catalog.replace_order_table(
+        _orders(spark, tables_dir),
+        "orderlake_shop.orders",
+        comment="E-commerce orders copied from the source order table",
+        namespace_location=fresh_path(spark, "warehouse") + "/orderlake_shop.db",
+    )

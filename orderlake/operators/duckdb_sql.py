@@ -190,3 +190,47 @@ SELECT rule, column_name, observed, passed FROM rules
 UNION ALL
 SELECT 'suite', CAST(NULL AS VARCHAR), count(*) FILTER (WHERE NOT passed), bool_and(passed) FROM rules
 """
+
+_ORDER_COLUMNS = (
+    "order_id, order_uuid, customer_name, shipping_address, order_amount, customer_rating, "
+    "is_repeat_customer, order_date, created_at, delivery_window, product_metadata, promo_codes, "
+    "order_status, delivery_lat, delivery_lon"
+)
+
+PARSE_PRODUCT_METADATA = """
+WITH meta AS (
+    SELECT order_id,
+        CASE WHEN json_valid(product_metadata) AND json_type(product_metadata) = 'OBJECT'
+             THEN product_metadata END AS j
+    FROM order_rows
+)
+SELECT order_id,
+    CASE WHEN json_type(j, '$.category') = 'VARCHAR' THEN json_extract_string(j, '$.category') END AS category,
+    CASE WHEN json_type(j, '$.sku') = 'VARCHAR' THEN json_extract_string(j, '$.sku') END AS sku,
+    CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+         THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.quantity') AS DOUBLE)) AS INTEGER) END AS quantity,
+    CASE WHEN json_type(j, '$.weight_kg') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract_string(j, '$.weight_kg') AS DECIMAL(6,2)) END AS weight_kg,
+    CASE WHEN json_type(j, '$.is_fragile') = 'BOOLEAN' THEN CAST(json_extract(j, '$.is_fragile') AS BOOLEAN) END AS is_fragile
+FROM meta
+"""
+
+_FAILED_RULES = ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in _REQUIRED]
+    + [
+        "CASE WHEN order_amount < 0 THEN 'non_negative:order_amount' END",
+        f"CASE WHEN order_status NOT IN {_STATUSES} THEN 'allowed_values:order_status' END",
+        "CASE WHEN customer_rating NOT BETWEEN 1 AND 5 THEN 'range:customer_rating' END",
+        "CASE WHEN length(customer_name) > 100 THEN 'max_length:customer_name' END",
+        "CASE WHEN order_id IS NOT NULL AND key_rows > 1 THEN 'unique:order_id' END",
+    ]
+)
+
+QUARANTINE_BAD_ORDERS = f"""
+WITH counted AS (
+    SELECT *, count(*) OVER (PARTITION BY order_id) AS key_rows FROM order_rows
+), flagged AS (
+    SELECT *, list_filter([{_FAILED_RULES}], lambda x: x IS NOT NULL) AS failed_rules FROM counted
+)
+SELECT {_ORDER_COLUMNS}, failed_rules FROM flagged WHERE len(failed_rules) > 0
+"""

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_small_side
 from orderlake.contract import (
     MAX_NAME_LENGTH,
+    ORDER_COLUMNS,
     MIN_ROWS_DEFAULT,
     ORDER_STATUSES,
     RATING_MAX,
@@ -147,3 +149,18 @@ def repeated_keys(df: DataFrame, key: str = "order_id") -> DataFrame:
         .where(F.col("_n") > 1)
         .select(key, F.lit(True).alias("_key_repeats"))
     )
+
+
+def quarantine_rows(orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """Every row that breaks at least one table constraint, with ``failed_rules`` in rule order.
+
+    Keys occurring more than once are found with a partial count over the key column alone;
+    that (usually small) set is then joined back, broadcast only when its measured size allows,
+    so the full rows are not shuffled to find repeats.
+    """
+    repeats = repeated_keys(orders, key)
+    flagged = join_small_side(orders, repeats, key, "left")
+    return (
+        flagged.select(*ORDER_COLUMNS, row_failures(flagged).alias("failed_rules"))
+        .where(F.size("failed_rules") > 0)
+    )
