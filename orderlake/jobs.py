@@ -11,11 +11,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import metadata, quality, reports
+from orderlake.operators import changes, metadata, quality, reports
 from orderlake.plans import extract, incremental
 from orderlake.session import fresh_path, use_utc
 from orderlake.sources import catalog, snapshot
-from orderlake.sources.tables import read_order_rows
+from orderlake.sources.tables import read_order_changes, read_order_rows
 
 log = logging.getLogger(__name__)
 
@@ -219,3 +219,31 @@ def replace_and_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         comment="E-commerce orders copied from the source order table",
         namespace_location=fresh_path(spark, "warehouse") + "/orderlake_shop.db",
     )
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of the feed once, written for downstream merges and read back."""
+    use_utc(spark)
+    distinct = changes.dedupe_changes(read_order_changes(spark, tables_dir))
+    path = fresh_path(spark, "order_changes_distinct")
+    distinct.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_changes(_orders(spark, tables_dir), read_order_changes(spark, tables_dir))
+
+
+def apply_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table with the change feed merged in, written as the new current table."""
+    path = fresh_path(spark, "orders_current")
+    _current_orders(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def snapshot_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders added, removed or changed between the order table and its merged successor."""
+    return changes.run_diff(_orders(spark, tables_dir), _current_orders(spark, tables_dir))

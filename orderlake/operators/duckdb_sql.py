@@ -234,3 +234,38 @@ WITH counted AS (
 )
 SELECT {_ORDER_COLUMNS}, failed_rules FROM flagged WHERE len(failed_rules) > 0
 """
+
+_IMAGE_COLUMNS = _ORDER_COLUMNS.replace("order_id, ", "", 1)
+
+DEDUPE_CHANGE_FEED = """
+SELECT * FROM order_changes QUALIFY row_number() OVER (PARTITION BY change_id) = 1
+"""
+
+_LATEST_CHANGES = """
+SELECT * FROM order_changes
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC, change_id DESC) = 1
+"""
+
+APPLY_ORDER_CHANGES = f"""
+WITH latest AS ({_LATEST_CHANGES})
+SELECT {_ORDER_COLUMNS} FROM order_rows o
+WHERE NOT EXISTS (SELECT 1 FROM order_changes c WHERE c.order_id = o.order_id)
+UNION ALL
+SELECT order_id, {_IMAGE_COLUMNS} FROM latest WHERE op <> 'delete'
+"""
+
+SNAPSHOT_RUN_DIFF = f"""
+WITH later AS ({APPLY_ORDER_CHANGES}),
+earlier_rows AS (SELECT DISTINCT {_ORDER_COLUMNS} FROM order_rows),
+later_rows AS (SELECT DISTINCT {_ORDER_COLUMNS} FROM later),
+differing AS (
+    SELECT order_id FROM (SELECT * FROM earlier_rows EXCEPT SELECT * FROM later_rows)
+    UNION
+    SELECT order_id FROM (SELECT * FROM later_rows EXCEPT SELECT * FROM earlier_rows)
+)
+SELECT d.order_id,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM earlier_rows e WHERE e.order_id = d.order_id) THEN 'added'
+         WHEN NOT EXISTS (SELECT 1 FROM later_rows l WHERE l.order_id = d.order_id) THEN 'removed'
+         ELSE 'changed' END AS change_kind
+FROM differing d
+"""
