@@ -16,6 +16,7 @@ from orderlake.plans import extract, incremental
 from orderlake.session import fresh_path, use_utc
 from orderlake.sources import catalog, snapshot
 from orderlake.sources.tables import read_order_changes, read_order_rows
+from orderlake.streaming import order_changes as order_stream
 
 log = logging.getLogger(__name__)
 
@@ -247,3 +248,26 @@ def apply_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders added, removed or changed between the order table and its merged successor."""
     return changes.run_diff(_orders(spark, tables_dir), _current_orders(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumes the change feed as a stream into a fresh table folder; returns the current table."""
+    base = _orders(spark, tables_dir)
+    root = fresh_path(spark, "orders_streamed")
+    feed = order_stream.read_change_stream(spark, tables_dir, file_glob="order_changes.parquet")
+    query = order_stream.upsert_order_changes(feed, root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return order_stream.current_orders(base, root)
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumes the change feed as a stream, keeping live order counts per status."""
+    base = _orders(spark, tables_dir)
+    root = fresh_path(spark, "status_counts_streamed")
+    feed = order_stream.read_change_stream(spark, tables_dir, file_glob="order_changes.parquet")
+    query = order_stream.track_status_counts(feed, base, root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return order_stream.live_status_counts(base, root)
