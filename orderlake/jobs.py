@@ -11,11 +11,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import changes, metadata, quality, reports
+from orderlake.operators import changes, conform, metadata, quality, reports
 from orderlake.plans import extract, incremental
+from orderlake.plans import intake as intake_plan
 from orderlake.session import fresh_path, use_utc
 from orderlake.sources import catalog, snapshot
-from orderlake.sources.tables import read_order_changes, read_order_rows
+from orderlake.sources.tables import read_order_changes, read_order_intake, read_order_rows
 from orderlake.streaming import order_changes as order_stream
 
 log = logging.getLogger(__name__)
@@ -271,3 +272,32 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = order_stream.track_status_counts(feed, base, root, f"{root}/_checkpoint")
     query.awaitTermination()
     return order_stream.live_status_counts(base, root)
+
+
+# ---------------------------------------------------------------- intake
+
+
+def _conformed_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    intake = read_order_intake(spark, tables_dir)
+    return conform.conform_intake(intake, conform.first_unused_key(intake))
+
+
+def conform_intake_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake records that satisfy the order table's contract, typed and with defaults filled."""
+    return conform.accepted_rows(_conformed_intake(spark, tables_dir))
+
+
+def conform_intake_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake records that fail the contract, with reasons, written to a quarantine table."""
+    path = fresh_path(spark, "intake_quarantine")
+    conform.rejected_rows(_conformed_intake(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_intake_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the intake into a fresh order table folder; returns records read, accepted, rejected."""
+    use_utc(spark)
+    root = fresh_path(spark, "intake_load")
+    result = intake_plan.load_intake(read_order_intake(spark, tables_dir), f"{root}/orders", f"{root}/quarantine")
+    return intake_plan.load_summary(spark, result)
