@@ -12,10 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import changes, conform, metadata, quality, reports
-from orderlake.plans import extract, incremental
+from orderlake.plans import extract, incremental, report_job
 from orderlake.plans import intake as intake_plan
 from orderlake.session import fresh_path, use_utc
-from orderlake.sources import catalog, snapshot
+from orderlake.sources import catalog, snapshot, tables
 from orderlake.sources.tables import read_order_changes, read_order_intake, read_order_rows
 from orderlake.streaming import order_changes as order_stream
 
@@ -301,3 +301,13 @@ def load_intake_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "intake_load")
     result = intake_plan.load_intake(read_order_intake(spark, tables_dir), f"{root}/orders", f"{root}/quarantine")
     return intake_plan.load_summary(spark, result)
+
+
+def orders_sql_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole report job: the order table as a view, then count, schema and six reports."""
+    return report_job.run_reports(_orders(spark, tables_dir), "orders")
+
+
+def source_key_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest order key of the order table, to split a parallel read."""
+    return tables.key_bounds(_orders(spark, tables_dir))

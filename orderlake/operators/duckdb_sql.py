@@ -269,3 +269,5 @@ SELECT d.order_id,
          ELSE 'changed' END AS change_kind
 FROM differing d
 """
+
+SOURCE_KEY_BOUNDS = "SELECT min(order_id) AS min_id, max(order_id) AS max_id FROM order_rows"

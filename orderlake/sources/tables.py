@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.contract import CHANGE_COLUMNS, INTAKE_SCHEMA, ORDER_COLUMNS
 
@@ -29,3 +30,9 @@ def read_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw intake records."""
     return read_table(spark, tables_dir, "order_intake").select(*INTAKE_SCHEMA.fieldNames())
+
+
+def key_bounds(rows: DataFrame, key: str = "order_id") -> DataFrame:
+    """``min_id, max_id`` of a key over a table; both NULL when it is empty. Only the key
+    column is read, and each task reduces it to two values before anything moves."""
+    return rows.agg(F.min(key).cast("bigint").alias("min_id"), F.max(key).cast("bigint").alias("max_id"))

@@ -78,3 +78,23 @@ def test_approx_unique_customers_within_five_percent(spark, data_dir, folder):
     estimate = jobs.approx_unique_customers(spark, tables).first()[0]
     exact = jobs.order_summary(spark, tables).first()["unique_customers"]
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_report_job_agrees_with_dataframe_reports(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(data_dir, folder)
+    job = jobs.orders_sql_reports(spark, tables)
+    names = {r["report"] for r in job.select("report").distinct().collect()}
+    assert names == {"row_count", "schema", "status_revenue_range", "status_revenue_rating", "recent_monthly_trend",
+                     "category_breakdown", "customer_type_behaviour", "running_revenue"}
+    for name in names - {"schema"}:
+        frame = getattr(jobs, name)(spark, tables)
+        as_json = frame.select(F.to_json(F.struct(*frame.columns), {"ignoreNullFields": "false"})).collect()
+        got = job.where(F.col("report") == name).orderBy("seq").select("row").collect()
+        if name in ("recent_monthly_trend", "running_revenue"):
+            assert [r[0] for r in got] == [r[0] for r in as_json]
+        else:
+            assert sorted(r[0] for r in got) == sorted(r[0] for r in as_json)
+    assert job.where("report = 'schema'").count() == 15
