@@ -7,6 +7,8 @@ same result comes out however late or often changes are delivered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,15 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"]).select(*CHANGE_COLUMNS)
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, carry: Sequence[str] = IMAGE_COLUMNS) -> DataFrame:
     """Each order's latest change: the one with the largest ``lsn`` (ties broken by ``change_id``).
 
     A single aggregation keyed by order: the maximum of ``struct(lsn, change_id, ...)`` is taken
     partially on each task before the shuffle, so redelivered copies and superseded changes
-    are dropped before they travel. Output: ``order_id, lsn, change_id, op`` and the row image.
+    are dropped before they travel. Output: ``order_id, lsn, change_id, op`` and the ``carry``
+    columns (by default the whole row image).
     """
-    latest = F.max(F.struct("lsn", "change_id", "op", *IMAGE_COLUMNS)).alias("_latest")
+    latest = F.max(F.struct("lsn", "change_id", "op", *carry)).alias("_latest")
     return changes.groupBy("order_id").agg(latest).select("order_id", "_latest.*")
 
 

@@ -43,16 +43,12 @@ _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE",
 
 
 @dataclass(frozen=True)
-class ConformedField:
-    """One column read from a payload."""
+class FieldParts:
+    """One payload key, looked up once: its node, JSON type name and text form (as columns)."""
 
-    present: Column  # the key exists (its value may be JSON null)
-    value: Column  # the cast value; NULL when absent, JSON null, or not castable
-    cast_failed: Column  # present, not JSON null, and not castable
-
-
-def _kind(node: Column) -> Column:
-    return F.schema_of_variant(node)
+    node: Column
+    kind: Column
+    text: Column
 
 
 def _is_number(kind: Column) -> Column:
@@ -62,83 +58,64 @@ def _is_number(kind: Column) -> Column:
     return cond
 
 
-def _text(node: Column) -> Column:
-    return F.try_variant_get(node, "$", "string")
-
-
-def _field(payload: Column, name: str, value_of) -> ConformedField:
-    node = F.try_variant_get(payload, f"$.{name}", "variant")
-    present = node.isNotNull()
-    json_null = present & F.is_variant_null(node)
-    value = F.when(present & ~json_null, value_of(node, _kind(node)))
-    return ConformedField(present, value, present & ~json_null & value.isNull())
-
-
-def _string(node: Column, kind: Column) -> Column:
-    return F.when(kind == "STRING", _text(node))
+def _string(f: FieldParts) -> Column:
+    return F.when(f.kind == "STRING", f.text)
 
 
 def _matching_string(pattern: str):
-    def convert(node: Column, kind: Column) -> Column:
-        text = _text(node)
-        return F.when((kind == "STRING") & text.rlike(pattern), text)
+    def convert(f: FieldParts) -> Column:
+        return F.when((f.kind == "STRING") & f.text.rlike(pattern), f.text)
 
     return convert
 
 
 def _integer(target: str):
-    def convert(node: Column, kind: Column) -> Column:
-        as_decimal = F.try_variant_get(node, "$", "decimal(38,10)")
-        whole = F.when(_is_number(kind) & (as_decimal == F.floor(as_decimal)), as_decimal)
-        text = _text(node)
-        from_text = F.when((kind == "STRING") & text.rlike(PLAIN_INTEGER), text.try_cast("decimal(38,0)"))
+    def convert(f: FieldParts) -> Column:
+        as_decimal = F.try_variant_get(f.node, "$", "decimal(38,10)")
+        whole = F.when(_is_number(f.kind) & (as_decimal == F.floor(as_decimal)), as_decimal)
+        from_text = F.when((f.kind == "STRING") & f.text.rlike(PLAIN_INTEGER), f.text.try_cast("decimal(38,0)"))
         return F.coalesce(whole, from_text).try_cast(target)
 
     return convert
 
 
-def _amount(node: Column, kind: Column) -> Column:
-    text = _text(node)
+def _amount(f: FieldParts) -> Column:
     raw = F.coalesce(
-        F.when(_is_number(kind), F.try_variant_get(node, "$", "decimal(38,10)")),
-        F.when((kind == "STRING") & text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,10)")),
+        F.when(_is_number(f.kind), F.try_variant_get(f.node, "$", "decimal(38,10)")),
+        F.when((f.kind == "STRING") & f.text.rlike(PLAIN_DECIMAL), f.text.try_cast("decimal(38,10)")),
     )
     return F.round(raw, 2)
 
 
-def _boolean(node: Column, kind: Column) -> Column:
-    text = _text(node)
+def _boolean(f: FieldParts) -> Column:
     return F.coalesce(
-        F.when(kind == "BOOLEAN", F.try_variant_get(node, "$", "boolean")),
-        F.when((kind == "STRING") & text.isin("true", "false"), text == "true"),
+        F.when(f.kind == "BOOLEAN", F.try_variant_get(f.node, "$", "boolean")),
+        F.when((f.kind == "STRING") & f.text.isin("true", "false"), f.text == "true"),
     )
 
 
-def _date(node: Column, kind: Column) -> Column:
-    text = _text(node)
-    return F.when((kind == "STRING") & text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+def _date(f: FieldParts) -> Column:
+    return F.when((f.kind == "STRING") & f.text.rlike(ISO_DATE), F.try_to_date(f.text, "yyyy-MM-dd"))
 
 
-def _timestamp(node: Column, kind: Column) -> Column:
-    text = _text(node)
-    return F.when((kind == "STRING") & text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
+def _timestamp(f: FieldParts) -> Column:
+    return F.when((f.kind == "STRING") & f.text.rlike(ISO_TIMESTAMP), f.text.try_cast("timestamp"))
 
 
-def _json_text(node: Column, kind: Column) -> Column:
-    return F.when(kind == "STRING", _text(node)).otherwise(F.to_json(node))
+def _json_text(f: FieldParts) -> Column:
+    # The object's own text, keys in their written order; a JSON string is kept as its text.
+    return F.when(f.kind == "STRING", f.text).otherwise(F.get_json_object("payload", "$.product_metadata"))
 
 
-def _string_array(node: Column, kind: Column) -> Column:
-    parsed = F.try_variant_get(node, "$", "array<string>")
-    return F.when(kind.startswith("ARRAY"), parsed)
+def _string_array(f: FieldParts) -> Column:
+    return F.when(f.kind.startswith("ARRAY"), F.try_variant_get(f.node, "$", "array<string>"))
 
 
 def _fractional(target: str):
-    def convert(node: Column, kind: Column) -> Column:
-        text = _text(node)
+    def convert(f: FieldParts) -> Column:
         return F.coalesce(
-            F.when(_is_number(kind), F.try_variant_get(node, "$", target)),
-            F.when((kind == "STRING") & text.rlike(PLAIN_DECIMAL), text.try_cast(target)),
+            F.when(_is_number(f.kind), F.try_variant_get(f.node, "$", target)),
+            F.when((f.kind == "STRING") & f.text.rlike(PLAIN_DECIMAL), f.text.try_cast(target)),
         )
 
     return convert
@@ -183,13 +160,27 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
     ``first_new_key`` is the smallest order key known to be unused; a record that omits
     ``order_id`` gets ``first_new_key + (intake_id - smallest intake_id)``, which is unique
     and repeatable. Callers take it as one more than the largest key in use.
+
+    The work is staged as successive projections (parse; look up each key once; cast; check)
+    so no lookup is repeated inside the wide expressions that follow.
     """
     base_intake = intake.agg(F.min("intake_id")).first()[0] or 0
-    parsed = intake.select(
-        "intake_id", "received_at", "payload", json_object(parse_json_text(F.col("payload"))).alias("_doc")
+    keep = ["intake_id", "received_at", "payload"]
+    parsed = intake.select(*keep, json_object(parse_json_text(F.col("payload"))).alias("_doc"))
+    nodes = parsed.select(
+        *keep,
+        "_doc",
+        *[F.try_variant_get(F.col("_doc"), f"$.{n}", "variant").alias(f"_node_{n}") for n in ORDER_COLUMNS],
     )
-    doc = F.col("_doc")
-    fields = {name: _field(doc, name, _CONVERTERS[name]) for name in ORDER_COLUMNS}
+    parts_cols = []
+    for n in ORDER_COLUMNS:
+        node = F.col(f"_node_{n}")
+        parts_cols += [
+            node,
+            F.schema_of_variant(node).alias(f"_kind_{n}"),
+            F.try_variant_get(node, "$", "string").alias(f"_text_{n}"),
+        ]
+    described = nodes.select(*keep, "_doc", *parts_cols)
 
     defaults = {
         "order_id": F.lit(first_new_key) + (F.col("intake_id") - F.lit(base_intake)),
@@ -198,44 +189,57 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
         "created_at": F.current_timestamp(),
         "delivery_window": F.lit(DEFAULT_DELIVERY_WINDOW),
     }
+    cast_cols = []
+    for n in ORDER_COLUMNS:
+        f = FieldParts(F.col(f"_node_{n}"), F.col(f"_kind_{n}"), F.col(f"_text_{n}"))
+        present = f.node.isNotNull()
+        given = present & ~F.is_variant_null(f.node)
+        cast_cols += [
+            present.alias(f"_present_{n}"),
+            F.when(given, _CONVERTERS[n](f)).alias(f"_value_{n}"),
+            given.alias(f"_given_{n}"),
+        ]
+    cast = described.select(*keep, "_doc", *cast_cols)
+
     values = []
     for name, dtype in ORDER_FIELDS:
-        f = fields[name]
-        value = f.value
+        value = F.col(f"_value_{name}")
         if name in defaults:
-            value = F.when(f.present, f.value).otherwise(defaults[name])
+            value = F.when(F.col(f"_present_{name}"), value).otherwise(defaults[name])
         if name == "order_amount":
             # Out-of-range amounts fail their own check; they are never cast to decimal(12,2).
-            value = F.when((f.value > -AMOUNT_LIMIT) & (f.value < AMOUNT_LIMIT), f.value)
-        if name == "product_metadata":
-            # The object's own text, keys in their written order.
-            value = F.when(f.value.isNotNull(), F.get_json_object("payload", "$.product_metadata"))
-        values.append(F.when(doc.isNotNull(), value.cast(dtype)).alias(name))
+            value = F.when((value > -AMOUNT_LIMIT) & (value < AMOUNT_LIMIT), value)
+        values.append(F.when(F.col("_doc").isNotNull(), value.cast(dtype)).alias(name))
+    failed = {n: F.col(f"_given_{n}") & F.col(f"_value_{n}").isNull() for n in ORDER_COLUMNS}
+    typed = cast.select(
+        *keep,
+        "_doc",
+        *values,
+        F.col("_value_order_amount").alias("_amount"),
+        *[failed[n].alias(f"_failed_{n}") for n in ORDER_COLUMNS],
+    )
 
-    amount = fields["order_amount"].value
+    c = F.col
+    amount = c("_amount")
     payload_reason = (
-        F.when(F.col("payload").isNull(), F.lit("payload:missing"))
-        .when(F.trim(F.col("payload")) == "", F.lit("payload:empty"))
-        .when(parse_json_text(F.col("payload")).isNull(), F.lit("payload:not_json"))
-        .when(doc.isNull(), F.lit("payload:not_an_object"))
+        F.when(c("payload").isNull(), F.lit("payload:missing"))
+        .when(F.trim(c("payload")) == "", F.lit("payload:empty"))
+        .when(parse_json_text(c("payload")).isNull(), F.lit("payload:not_json"))
+        .when(c("_doc").isNull(), F.lit("payload:not_an_object"))
     )
-    checks: list[Column] = [F.when(fields[n].cast_failed, F.lit(f"cast:{n}")) for n in ORDER_COLUMNS]
-    typed = {name: F.col(name) for name in ORDER_COLUMNS}
-    missing = {n: typed[n].isNull() for n in REQUIRED_COLUMNS}
+    checks: list[Column] = [F.when(c(f"_failed_{n}"), F.lit(f"cast:{n}")) for n in ORDER_COLUMNS]
+    missing = {n: c(n).isNull() for n in REQUIRED_COLUMNS}
     missing["order_amount"] = amount.isNull()
-    checks += [F.when(missing[n] & ~fields[n].cast_failed, F.lit(f"not_null:{n}")) for n in REQUIRED_COLUMNS]
+    checks += [F.when(missing[n] & ~c(f"_failed_{n}"), F.lit(f"not_null:{n}")) for n in REQUIRED_COLUMNS]
     checks += [
         F.when(amount < 0, F.lit("non_negative:order_amount")),
         F.when(amount >= AMOUNT_LIMIT, F.lit("max_value:order_amount")),
-        F.when(~typed["customer_rating"].between(RATING_MIN, RATING_MAX), F.lit("range:customer_rating")),
-        F.when(F.length(typed["customer_name"]) > MAX_NAME_LENGTH, F.lit("max_length:customer_name")),
-        F.when(~typed["order_status"].isin(list(ORDER_STATUSES)), F.lit("allowed_values:order_status")),
+        F.when(~c("customer_rating").between(RATING_MIN, RATING_MAX), F.lit("range:customer_rating")),
+        F.when(F.length(c("customer_name")) > MAX_NAME_LENGTH, F.lit("max_length:customer_name")),
+        F.when(~c("order_status").isin(list(ORDER_STATUSES)), F.lit("allowed_values:order_status")),
     ]
-    typed_rows = parsed.select("intake_id", "received_at", "payload", "_doc", *values)
-    with_reasons = typed_rows.select(
-        "intake_id",
-        "received_at",
-        "payload",
+    with_reasons = typed.select(
+        *keep,
         *ORDER_COLUMNS,
         F.when(payload_reason.isNotNull(), F.array(payload_reason))
         .otherwise(F.array_compact(F.array(*checks)))
@@ -273,8 +277,13 @@ def first_unused_key(intake: DataFrame, *tables: DataFrame) -> int:
     """One more than the largest order key given in the intake or held by ``tables``."""
     doc = json_object(parse_json_text(F.col("payload")))
     node = F.try_variant_get(doc, "$.order_id", "variant")
-    given = _integer("bigint")(node, _kind(node))
-    largest = intake.agg(F.max(given)).first()[0]
+    parts = intake.select(
+        node.alias("node"),
+        F.schema_of_variant(node).alias("kind"),
+        F.try_variant_get(node, "$", "string").alias("text"),
+    )
+    given = _integer("bigint")(FieldParts(F.col("node"), F.col("kind"), F.col("text")))
+    largest = parts.agg(F.max(given)).first()[0]
     for table in tables:
         held = table.agg(F.max("order_id")).first()[0]
         if held is not None and (largest is None or held > largest):

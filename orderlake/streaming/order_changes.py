@@ -9,21 +9,16 @@ failure overwrites its own output instead of adding to it.
   (largest ``lsn``; redelivered and stale changes leave it unchanged) and appends each batch's
   new winners to a change log. The current table is the base table merged with that log
   (merge on read).
-* ``track_status_counts`` also needs each order's *previous* state, to retract it, so it uses
-  ``applyInPandasWithState`` over the key columns only; the row images never leave the JVM.
-  Each batch writes per-status count deltas; the live counts are the base counts plus the sum
-  of all deltas.
+* ``track_status_counts`` also needs each order's *previous* state, to retract its count. Each
+  batch looks it up in a status log of earlier batches (for the orders it touches only) and
+  writes per-status count deltas; the live counts are the base counts plus all deltas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from orderlake.contract import CHANGE_SCHEMA, IMAGE_COLUMNS, OP_DELETE
@@ -32,6 +27,7 @@ from orderlake.operators.joins import join_small_side
 
 CHANGE_LOG = "changelog"
 STATUS_DELTAS = "status_deltas"
+STATUS_LOG = "status_log"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _LOG_SCHEMA = "order_id bigint, lsn bigint, change_id bigint, op string, " + ", ".join(
@@ -41,7 +37,7 @@ _WINNER_SCHEMA = (
     "order_id bigint, lsn bigint, change_id bigint, op string, order_status string, "
     "had_previous boolean, previous_op string, previous_status string"
 )
-_STATE_SCHEMA = "lsn bigint, change_id bigint, op string, order_status string"
+_STATUS_LOG_SCHEMA = _WINNER_SCHEMA + ", batch_id bigint"
 
 
 def read_change_stream(
@@ -104,39 +100,6 @@ def current_orders(base: DataFrame, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------- live status counts
 
 
-def _advance_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps one order's latest ``(lsn, change_id, op, status)``; emits it with the one it replaces.
-
-    A change no newer than the kept one (stale, or a redelivered copy) emits nothing.
-    """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["lsn", "change_id"]).iloc[-1]
-        candidate = (int(top["lsn"]), int(top["change_id"]), top["op"], top["order_status"])
-        if best is None or candidate[:2] > best[:2]:
-            best = candidate
-    if best is None:
-        return
-    previous = state.get if state.exists else None
-    if previous is not None and (previous[0], previous[1]) >= best[:2]:
-        return
-    state.update(best)
-    yield pd.DataFrame(
-        {
-            "order_id": [key[0]],
-            "lsn": [best[0]],
-            "change_id": [best[1]],
-            "op": [best[2]],
-            "order_status": [best[3]],
-            "had_previous": [previous is not None],
-            "previous_op": [previous[2] if previous is not None else None],
-            "previous_status": [previous[3] if previous is not None else None],
-        }
-    )
-
-
 def status_deltas(winners: DataFrame, base: DataFrame) -> DataFrame:
     """Per-status count changes caused by one batch of winning changes.
 
@@ -166,24 +129,68 @@ def status_deltas(winners: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
+def _status_winners(batch: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The batch's latest change per order that is newer than the order's logged one, with the
+    logged one it replaces (``had_previous, previous_op, previous_status``)."""
+    new = latest_changes(batch, ["order_status"])
+    if log is None:
+        return new.select(
+            "*",
+            F.lit(False).alias("had_previous"),
+            F.lit(None).cast("string").alias("previous_op"),
+            F.lit(None).cast("string").alias("previous_status"),
+        )
+    touched = join_small_side(log, new.select("order_id"), "order_id", "left_semi")
+    previous = latest_changes(touched, ["order_status"]).select(
+        "order_id",
+        F.col("lsn").alias("_prev_lsn"),
+        F.col("change_id").alias("_prev_change_id"),
+        F.col("op").alias("previous_op"),
+        F.col("order_status").alias("previous_status"),
+    )
+    joined = new.join(previous, "order_id", "left")
+    newer = F.col("_prev_lsn").isNull() | (
+        F.struct("lsn", "change_id") > F.struct(F.col("_prev_lsn"), F.col("_prev_change_id"))
+    )
+    return joined.where(newer).select(
+        "order_id",
+        "lsn",
+        "change_id",
+        "op",
+        "order_status",
+        F.col("_prev_lsn").isNotNull().alias("had_previous"),
+        "previous_op",
+        "previous_status",
+    )
+
+
 def track_status_counts(
     changes: DataFrame, base: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Starts the status-count stream: per-order state, per-batch status deltas to ``root``."""
-    keyed = changes.select("order_id", "lsn", "change_id", "op", "order_status")
-    winners = keyed.groupBy("order_id").applyInPandasWithState(
-        _advance_order, _WINNER_SCHEMA, _STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
-    )
+    """Starts the status-count stream.
+
+    Each micro-batch finds, per order it touches, its latest change; looks up the order's
+    previous winner in the status log of earlier batches (only the touched orders' keys are
+    matched, broadcast when small); keeps the changes that are newer; and writes them to the
+    log and their per-status count deltas next to it, both under folders named by the batch
+    id. A batch replayed after a failure sees the same earlier log and overwrites its own
+    folders, so every change counts exactly once. All of it runs in the JVM.
+    """
+    spark = changes.sparkSession
+    log_root = f"{root.rstrip('/')}/{STATUS_LOG}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         try:
-            deltas = status_deltas(batch, base)
-            deltas.write.mode("overwrite").parquet(_batch_folder(root, STATUS_DELTAS, batch_id))
-        finally:
-            batch.unpersist()
-
-    writer = winners.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            earlier = spark.read.schema(_STATUS_LOG_SCHEMA).parquet(log_root).where(F.col("batch_id") < batch_id)
+        except AnalysisException:
+            earlier = None
+        winners = _status_winners(batch.select("order_id", "lsn", "change_id", "op", "order_status"), earlier)
+        folder = _batch_folder(root, STATUS_LOG, batch_id)
+        winners.write.mode("overwrite").parquet(folder)
+        written = spark.read.schema(_WINNER_SCHEMA).parquet(folder)
+        status_deltas(written, base).write.mode("overwrite").parquet(_batch_folder(root, STATUS_DELTAS, batch_id))
+
+    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
