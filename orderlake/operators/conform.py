@@ -166,9 +166,12 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
     """
     base_intake = intake.agg(F.min("intake_id")).first()[0] or 0
     keep = ["intake_id", "received_at", "payload"]
-    parsed = intake.select(*keep, json_object(parse_json_text(F.col("payload"))).alias("_doc"))
+    parsed = intake.select(*keep, parse_json_text(F.col("payload")).alias("_raw")).select(
+        *keep, F.col("_raw").isNotNull().alias("_is_json"), json_object(F.col("_raw")).alias("_doc")
+    )
     nodes = parsed.select(
         *keep,
+        "_is_json",
         "_doc",
         *[F.try_variant_get(F.col("_doc"), f"$.{n}", "variant").alias(f"_node_{n}") for n in ORDER_COLUMNS],
     )
@@ -180,7 +183,7 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
             F.schema_of_variant(node).alias(f"_kind_{n}"),
             F.try_variant_get(node, "$", "string").alias(f"_text_{n}"),
         ]
-    described = nodes.select(*keep, "_doc", *parts_cols)
+    described = nodes.select(*keep, "_is_json", "_doc", *parts_cols)
 
     defaults = {
         "order_id": F.lit(first_new_key) + (F.col("intake_id") - F.lit(base_intake)),
@@ -199,7 +202,7 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
             F.when(given, _CONVERTERS[n](f)).alias(f"_value_{n}"),
             given.alias(f"_given_{n}"),
         ]
-    cast = described.select(*keep, "_doc", *cast_cols)
+    cast = described.select(*keep, "_is_json", "_doc", *cast_cols)
 
     values = []
     for name, dtype in ORDER_FIELDS:
@@ -213,6 +216,7 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
     failed = {n: F.col(f"_given_{n}") & F.col(f"_value_{n}").isNull() for n in ORDER_COLUMNS}
     typed = cast.select(
         *keep,
+        "_is_json",
         "_doc",
         *values,
         F.col("_value_order_amount").alias("_amount"),
@@ -224,7 +228,7 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
     payload_reason = (
         F.when(c("payload").isNull(), F.lit("payload:missing"))
         .when(F.trim(c("payload")) == "", F.lit("payload:empty"))
-        .when(parse_json_text(c("payload")).isNull(), F.lit("payload:not_json"))
+        .when(~c("_is_json"), F.lit("payload:not_json"))
         .when(c("_doc").isNull(), F.lit("payload:not_an_object"))
     )
     checks: list[Column] = [F.when(c(f"_failed_{n}"), F.lit(f"cast:{n}")) for n in ORDER_COLUMNS]
@@ -275,9 +279,11 @@ def rejected_rows(conformed: DataFrame) -> DataFrame:
 
 def first_unused_key(intake: DataFrame, *tables: DataFrame) -> int:
     """One more than the largest order key given in the intake or held by ``tables``."""
-    doc = json_object(parse_json_text(F.col("payload")))
-    node = F.try_variant_get(doc, "$.order_id", "variant")
-    parts = intake.select(
+    docs = intake.select(parse_json_text(F.col("payload")).alias("_raw")).select(
+        json_object(F.col("_raw")).alias("_doc")
+    )
+    node = F.try_variant_get(F.col("_doc"), "$.order_id", "variant")
+    parts = docs.select(
         node.alias("node"),
         F.schema_of_variant(node).alias("kind"),
         F.try_variant_get(node, "$", "string").alias("text"),

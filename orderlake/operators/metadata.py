@@ -20,7 +20,9 @@ def parse_product_metadata(orders: DataFrame) -> DataFrame:
     that is not a JSON object all give NULL; a quantity given as a number or numeric text is
     truncated toward zero. Case and spaces in text values are kept.
     """
-    parsed = orders.select("order_id", json_object(parse_json_text(F.col("product_metadata"))).alias("_meta"))
+    parsed = orders.select("order_id", parse_json_text(F.col("product_metadata")).alias("_raw")).select(
+        "order_id", json_object(F.col("_raw")).alias("_meta")
+    )
     meta = F.col("_meta")
     return parsed.select(
         "order_id",

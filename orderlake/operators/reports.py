@@ -169,9 +169,10 @@ def category_breakdown(orders: DataFrame) -> DataFrame:
     Rows without metadata are dropped; a missing, null or unreadable category forms one NULL
     group. The metadata is parsed once per row.
     """
-    meta = json_object(parse_json_text(F.col("product_metadata")))
-    parsed = orders.where(F.col("product_metadata").isNotNull()).select(
-        "order_amount", meta.alias("_meta")
+    parsed = (
+        orders.where(F.col("product_metadata").isNotNull())
+        .select("order_amount", parse_json_text(F.col("product_metadata")).alias("_raw"))
+        .select("order_amount", json_object(F.col("_raw")).alias("_meta"))
     )
     category = F.try_variant_get(F.col("_meta"), "$.category", "string")
     return (
