@@ -96,7 +96,7 @@ WITH meta AS (
     FROM order_rows WHERE product_metadata IS NOT NULL
 ), fields AS (
     SELECT order_amount,
-        CASE WHEN json_type(j, '$.category') = 'VARCHAR' THEN json_extract_string(j, '$.category') END AS category,
+        json_extract_string(j, '$.category') AS category,
         CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
              THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.quantity') AS DOUBLE)) AS INTEGER) END AS quantity
     FROM meta

@@ -166,8 +166,9 @@ def customer_type_behaviour(orders: DataFrame) -> DataFrame:
 def category_breakdown(orders: DataFrame) -> DataFrame:
     """Orders, revenue and mean quantity per JSON ``category`` of the product metadata.
 
-    Rows without metadata are dropped; a missing, null or unreadable category forms one NULL
-    group. The metadata is parsed once per row.
+    Rows without metadata are dropped. The category is the value as written (a number is
+    grouped by its text); a missing or null category, or text that is not a JSON object, forms
+    one NULL group. The metadata is parsed once per row.
     """
     parsed = (
         orders.where(F.col("product_metadata").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import MIN_ROWS_DEFAULT, ORDER_STATUSES
 from orderlake.operators import quality
+from orderlake.sources.jdbc import JdbcSource, read_key_ranges
 from orderlake.sources.snapshot import default_run_id, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -112,3 +113,19 @@ def reconcile_status_counts(source: DataFrame, written: DataFrame) -> DataFrame:
         written_rows.alias("written_rows"),
         (source_rows == written_rows).alias("matched"),
     )
+
+
+def extract_from_database(
+    spark: SparkSession,
+    source: JdbcSource,
+    root: str,
+    run_id: str | None = None,
+    min_row_count: int = MIN_ROWS_DEFAULT,
+    key: str = "order_id",
+    num_partitions: int = 4,
+    fetch_size: int = 1000,
+) -> ExtractResult:
+    """The extract job against a source database: probe the key bounds, read the table in
+    parallel key ranges (one read; an empty table in one task), then write, check and verify."""
+    rows = read_key_ranges(spark, source, key=key, num_partitions=num_partitions, fetch_size=fetch_size)
+    return extract_snapshot(rows, root, run_id, min_row_count)

@@ -16,13 +16,15 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset,
-    as in a local session, a fresh local folder is created and registered in its place.
+    On a cluster this setting names storage every executor can reach, and it must be set. Only
+    a local session without it gets a fresh local folder, registered in its place.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
         configured = tempfile.mkdtemp(prefix="orderlake-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
