@@ -311,3 +311,22 @@ def orders_sql_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_key_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest order key of the order table, to split a parallel read."""
     return tables.key_bounds(_orders(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def duplicate_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated order keys, with whether their rows are exact copies or conflict."""
+    return quality.duplicate_versions(_orders(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of lifecycle moves between consecutive changes of an order in the change feed."""
+    use_utc(spark)
+    return changes.status_transitions(read_order_changes(spark, tables_dir))
+
+
+def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty customers with the highest delivered revenue."""
+    return reports.top_customers(_orders(spark, tables_dir))

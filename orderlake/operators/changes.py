@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.contract import CHANGE_COLUMNS, IMAGE_COLUMNS, OP_DELETE, ORDER_COLUMNS
@@ -74,3 +75,36 @@ def run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     return per_order.where("_differs").select("order_id", kind.alias("change_kind"))
+
+
+DELETED_STATE = "(deleted)"
+
+
+def status_transitions(changes: DataFrame) -> DataFrame:
+    """How orders move through their lifecycle in the feed: ``from_status, to_status, transitions``.
+
+    Each distinct change leaves its order in a state (its status, or '(deleted)'); a transition
+    is a pair of consecutive states of one order in ``lsn`` order. An order's first change in
+    the feed has no predecessor there and is not counted. The feed is shuffled once on the order
+    key (only the five columns used travel): copies of a change share their order, so they are
+    dropped within that partitioning, and the window reuses it. The counts then aggregate
+    partially before their own small shuffle.
+    """
+    state = F.when(F.col("op") == OP_DELETE, F.lit(DELETED_STATE)).otherwise(F.col("order_status"))
+    in_order = Window.partitionBy("order_id").orderBy("lsn", "change_id")
+    distinct = (
+        changes.select("order_id", "change_id", "lsn", "op", "order_status")
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "change_id"])
+    )
+    steps = distinct.select(
+        F.lag(state).over(in_order).alias("from_status"),
+        state.alias("to_status"),
+        F.row_number().over(in_order).alias("_pos"),
+    )
+    return (
+        steps.where(F.col("_pos") > 1)
+        .groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+        .orderBy(F.desc("transitions"), F.asc_nulls_last("from_status"), F.asc_nulls_last("to_status"))
+    )

@@ -271,3 +271,41 @@ FROM differing d
 """
 
 SOURCE_KEY_BOUNDS = "SELECT min(order_id) AS min_id, max(order_id) AS max_id FROM order_rows"
+
+DUPLICATE_ORDER_VERSIONS = f"""
+WITH repeated AS (SELECT order_id FROM order_rows GROUP BY order_id HAVING count(*) > 1),
+versions AS (
+    SELECT {_ORDER_COLUMNS}, count(*) AS copies
+    FROM order_rows o SEMI JOIN repeated USING (order_id)
+    GROUP BY ALL
+)
+SELECT order_id, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS versions,
+    CASE WHEN count(*) = 1 THEN 'exact_copies' ELSE 'conflicting' END AS kind
+FROM versions GROUP BY order_id
+"""
+
+STATUS_TRANSITIONS = f"""
+WITH distinct_changes AS ({DEDUPE_CHANGE_FEED}),
+states AS (
+    SELECT order_id, lsn, change_id,
+        CASE WHEN op = 'delete' THEN '(deleted)' ELSE order_status END AS state
+    FROM distinct_changes
+),
+steps AS (
+    SELECT lag(state) OVER (PARTITION BY order_id ORDER BY lsn, change_id) AS from_status,
+        state AS to_status,
+        row_number() OVER (PARTITION BY order_id ORDER BY lsn, change_id) AS pos
+    FROM states
+)
+SELECT from_status, to_status, count(*) AS transitions
+FROM steps WHERE pos > 1 GROUP BY ALL ORDER BY transitions DESC
+"""
+
+TOP_CUSTOMERS = f"""
+SELECT customer_name, count(*) AS orders, {_SUM_AMOUNT} AS revenue
+FROM order_rows
+WHERE order_status = 'delivered' AND customer_name IS NOT NULL
+GROUP BY customer_name
+ORDER BY revenue DESC NULLS LAST, customer_name
+LIMIT 20
+"""

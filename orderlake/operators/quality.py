@@ -164,3 +164,21 @@ def quarantine_rows(orders: DataFrame, key: str = "order_id") -> DataFrame:
         flagged.select(*ORDER_COLUMNS, row_failures(flagged).alias("failed_rules"))
         .where(F.size("failed_rules") > 0)
     )
+
+
+def duplicate_versions(orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """For each key held by more than one row: ``row_count``, ``versions`` (distinct rows over all
+    fifteen columns, NULL equal to NULL) and ``kind``: 'exact_copies' when all rows are equal,
+    else 'conflicting'. Exact copies can be dropped safely; conflicting ones need a rule.
+
+    Only the rows of repeated keys are shuffled, once, on the key; both aggregations reuse that
+    partitioning.
+    """
+    repeats = repeated_keys(orders, key).select(key)
+    rows = join_small_side(orders.select(*ORDER_COLUMNS), repeats, key, "left_semi")
+    per_version = rows.repartition(key).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_version.groupBy(key).agg(
+        F.sum("_copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("versions")
+    )
+    kind = F.when(F.col("versions") == 1, F.lit("exact_copies")).otherwise(F.lit("conflicting"))
+    return per_key.select(key, "row_count", "versions", kind.alias("kind"))

@@ -249,3 +249,19 @@ def run_sql(df: DataFrame, name: str, statement: str) -> DataFrame:
     """Registers ``df`` as the temporary view ``name`` and runs ``statement`` against it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(statement)
+
+
+def top_customers(orders: DataFrame, k: int = 20, delivered: str = "delivered") -> DataFrame:
+    """The ``k`` customers with the highest delivered revenue: ``customer_name, orders, revenue``.
+
+    Ties are broken by name. One customer may hold a large share of all rows; the per-name
+    partial aggregation turns those rows into one row per task before the shuffle, and the
+    top-k needs no global sort.
+    """
+    return (
+        orders.where((_status() == delivered) & F.col("customer_name").isNotNull())
+        .groupBy("customer_name")
+        .agg(F.count(F.lit(1)).alias("orders"), r2(F.sum(_amount())).alias("revenue"))
+        .orderBy(F.desc_nulls_last("revenue"), F.asc("customer_name"))
+        .limit(k)
+    )

@@ -34,6 +34,9 @@ CASES = {
     "dq_rating_range": (duckdb_sql.DQ_RATING_RANGE, False),
     "dq_unique_order_id": (duckdb_sql.DQ_UNIQUE_ORDER_ID, False),
     "dq_suite": (duckdb_sql.DQ_SUITE, False),
+    "duplicate_order_versions": (duckdb_sql.DUPLICATE_ORDER_VERSIONS, False),
+    "status_transitions": (duckdb_sql.STATUS_TRANSITIONS, False),
+    "top_customers": (duckdb_sql.TOP_CUSTOMERS, True),
 }
 
 
