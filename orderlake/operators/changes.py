@@ -49,22 +49,29 @@ def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserted)
 
 
+# Canonical JSON of a row: NULL fields kept, timestamps to the microsecond, so equal rows and only
+# equal rows give equal text.
+_CANONICAL_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def row_digest(columns: Sequence[str] = ORDER_COLUMNS) -> F.Column:
+    """SHA-256 (32 bytes) of a row's canonical JSON over ``columns``."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _CANONICAL_JSON), 256))
+
+
 def run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Orders whose set of distinct rows differs between two runs: ``order_id, change_kind``.
 
     ``added`` when the order has no row in the earlier run, ``removed`` when it has none in
     the later one, ``changed`` otherwise. Rows compare over all fifteen columns, NULL equal to
-    NULL. Both runs are shuffled once, on the order key; the per-row and per-order
-    aggregations then reuse that partitioning.
+    NULL, through a SHA-256 digest of their canonical JSON; a collision is cryptographically
+    negligible. Only ``(order_id, digest)`` pairs are shuffled, once, on the order key, and both
+    aggregations reuse that partitioning, so the shuffle is a small fraction of the runs' size.
     """
-    tagged = earlier.select(*ORDER_COLUMNS, F.lit(1).alias("_side")).unionByName(
-        later.select(*ORDER_COLUMNS, F.lit(2).alias("_side"))
-    )
-    per_row = (
-        tagged.repartition("order_id")
-        .groupBy(*ORDER_COLUMNS)
-        .agg(F.bit_or("_side").alias("_sides"))
+    tagged = earlier.select("order_id", row_digest().alias("_digest"), F.lit(1).alias("_side")).unionByName(
+        later.select("order_id", row_digest().alias("_digest"), F.lit(2).alias("_side"))
     )
+    per_row = tagged.repartition("order_id").groupBy("order_id", "_digest").agg(F.bit_or("_side").alias("_sides"))
     per_order = per_row.groupBy("order_id").agg(
         F.bit_or("_sides").alias("_present"),
         F.max(F.col("_sides") != 3).alias("_differs"),

@@ -47,15 +47,20 @@ def extract_snapshot(
     root: str,
     run_id: str | None = None,
     min_row_count: int = MIN_ROWS_DEFAULT,
+    rebalance: bool = False,
 ) -> ExtractResult:
-    """Writes ``source`` as one run under ``root``, evaluates the quality suite, verifies the count."""
+    """Writes ``source`` as one run under ``root``, evaluates the quality suite, verifies the count.
+
+    ``rebalance`` evens out the written files per status at the cost of one shuffle (see
+    ``write_snapshot``).
+    """
     run_id = run_id or default_run_id()
     rules = _observed_rules(min_row_count)
     observation = Observation(f"extract-{run_id}")
     metrics = [r.passes(r.observed).alias(f"rule_{i}") for i, r in enumerate(rules)]
     metrics.append(F.count(F.lit(1)).alias("rows_read"))
     metrics.append(F.count_if(F.col("order_status") == "").alias("empty_status"))
-    path = write_snapshot(source.observe(observation, *metrics), root, run_id)
+    path = write_snapshot(source.observe(observation, *metrics), root, run_id, rebalance=rebalance)
     observed = observation.get
 
     written = read_snapshot(source.sparkSession, path)

@@ -75,7 +75,7 @@ def rows_after(source: DataFrame, mark: int | None) -> DataFrame:
     return source.where(created > F.timestamp_micros(F.lit(mark)))
 
 
-def incremental_extract(source: DataFrame, root: str) -> IncrementalResult:
+def incremental_extract(source: DataFrame, root: str, rebalance: bool = False) -> IncrementalResult:
     """Writes the rows after the committed mark as a new run, then commits the new mark."""
     spark = source.sparkSession
     seq, mark = committed_mark(spark, root)
@@ -84,7 +84,7 @@ def incremental_extract(source: DataFrame, root: str) -> IncrementalResult:
     batch = rows_after(source, mark).observe(
         observation, F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("created_at")).alias("newest")
     )
-    path = write_snapshot(batch, root, run_id)
+    path = write_snapshot(batch, root, run_id, rebalance=rebalance)
     seen = observation.get
     new_mark = seen["newest"] if seen["rows"] > 0 else mark
     commit_mark(spark, root, seq + 1, new_mark, run_id)

@@ -3,7 +3,8 @@
 Layout under ``table_root``: ``load=<id>/`` holds the rows each load appended, ``_staging/``
 the conformed records of each load (written once, so every output of a load derives from the
 same conformed data, generated keys and load time included), and ``_ledger/`` the intake ids
-each load processed. ``quarantine_root/load=<id>/`` holds the rejected records with reasons.
+each load processed with the order key each accepted one received. New keys are chosen above
+the ledger's keys, so a load never scans the loaded rows themselves. ``quarantine_root/load=<id>/`` holds the rejected records with reasons.
 
 A load takes only intake records missing from the ledger. Its id is derived from that set, so a
 load stopped before its ledger entry was written is redone under the same id and overwrites
@@ -56,24 +57,26 @@ def load_intake(intake: DataFrame, table_root: str, quarantine_root: str, *exist
     """
     spark = intake.sparkSession
     root = table_root.rstrip("/")
-    ledger = _read_or_none(spark, f"{root}/_ledger", "intake_id bigint, load string")
+    ledger = _read_or_none(spark, f"{root}/_ledger", "intake_id bigint, order_id bigint, load string")
     pending = intake if ledger is None else intake.join(ledger.select("intake_id"), "intake_id", "left_anti")
     stats = pending.agg(F.count(F.lit(1)).alias("n"), F.min("intake_id").alias("lo"), F.max("intake_id").alias("hi")).first()
 
     load_id, appended = None, 0
     if stats["n"] > 0:
         load_id = f"{stats['lo']}-{stats['hi']}-{stats['n']}"
-        earlier = _read_or_none(spark, root, T.StructType(ORDER_SCHEMA.fields + [T.StructField("load", T.StringType())]))
         avoid = list(existing)
-        if earlier is not None:
-            avoid.append(earlier.where(F.col("load") != load_id))
+        if ledger is not None:
+            avoid.append(ledger.select("order_id"))
         conformed = conform.conform_intake(pending, conform.first_unused_key(pending, *avoid))
         staging = f"{root}/_staging/load={load_id}"
         conformed.write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
         conform.accepted_rows(staged).select(*ORDER_COLUMNS).write.mode("overwrite").parquet(f"{root}/load={load_id}")
         conform.rejected_rows(staged).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/load={load_id}")
-        staged.select("intake_id").write.mode("overwrite").parquet(f"{root}/_ledger/load={load_id}")
+        accepted_key = F.when(F.size("reasons") == 0, F.col("order_id"))
+        staged.select("intake_id", accepted_key.alias("order_id")).write.mode("overwrite").parquet(
+            f"{root}/_ledger/load={load_id}"
+        )
         appended = staged.where(F.size("reasons") == 0).count()
 
     all_staged = spark.read.parquet(f"{root}/_staging") if load_id or ledger is not None else None

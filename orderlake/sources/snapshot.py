@@ -34,12 +34,20 @@ def write_snapshot(
     root: str,
     run_id: str | None = None,
     partition_by: str = "order_status",
+    rebalance: bool = False,
 ) -> str:
     """Writes ``df`` as Snappy Parquet to one run, one folder per value of ``partition_by``.
 
     NULL and empty-string values go to the default NULL folder. Returns the run's path.
+
+    By default rows are written where they lie: no shuffle, but each task writes one file per
+    status it holds, so rare statuses leave many small files. ``rebalance`` shuffles by status
+    first with Spark's REBALANCE hint, which lets adaptive execution split a hot status into
+    several tasks and merge small ones, giving few, evenly sized files per status folder.
     """
     path = run_path(root, run_id or default_run_id())
+    if rebalance:
+        df = df.hint("rebalance", partition_by)
     (
         df.write.mode("overwrite")
         .option("compression", "snappy")

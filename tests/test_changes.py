@@ -71,3 +71,12 @@ def test_diff_ignores_repeated_copies(spark):
     a = spark.createDataFrame([_order(1, "pending"), _order(1, "pending"), _order(2, "x")], ORDER_SCHEMA)
     b = spark.createDataFrame([_order(1, "pending"), _order(2, "x"), _order(2, "y")], ORDER_SCHEMA)
     assert [tuple(r) for r in changes.run_diff(a, b).collect()] == [(2, "changed")]
+
+
+def test_digest_separates_microseconds_and_null_positions(spark):
+    a = _order(1, "pending")
+    later = a[:8] + (a[8] + dt.timedelta(microseconds=1),) + a[9:]
+    moved_null = (1, None, "uuid-1") + a[3:]
+    rows = spark.createDataFrame([a, later, (1, "uuid-1", None) + a[3:], moved_null], ORDER_SCHEMA)
+    digests = rows.select(changes.row_digest().alias("d")).distinct().count()
+    assert digests == 4

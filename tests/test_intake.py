@@ -9,6 +9,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.contract import INTAKE_SCHEMA, ORDER_STATUSES
@@ -238,3 +239,16 @@ def test_load_appends_each_record_once(spark, data_dir, scratch_dir):
     assert loaded.count() == first.accepted
     assert loaded.groupBy("order_id").count().where("count > 1").count() == 0
     assert spark.read.parquet(quarantine).count() == first.rejected
+
+
+def test_second_load_takes_keys_above_the_first(spark, scratch_dir):
+    # Made-up payloads without order ids, loaded in two batches.
+    doc = {k: v for k, v in GOOD.items() if k != "order_id"}
+    first = _intake(spark, [json.dumps(doc)] * 3)
+    table, quarantine = f"{scratch_dir}/orders", f"{scratch_dir}/quarantine"
+    intake_plan.load_intake(first, table, quarantine)
+    second = first.withColumn("intake_id", F.col("intake_id") + 100)
+    result = intake_plan.load_intake(first.unionByName(second), table, quarantine)
+    assert result.appended == 3 and result.records_read == 6 and result.accepted == 6
+    keys = [r[0] for r in intake_plan.read_loaded_orders(spark, table).select("order_id").collect()]
+    assert len(keys) == len(set(keys)) == 6

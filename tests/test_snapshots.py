@@ -160,3 +160,15 @@ def test_quarantine_rule_order_on_made_up_rows(spark):
         (2, ("not_null:customer_name",)),
     ]
     assert list(quality.quarantine_rows(df).columns) == [*ORDER_COLUMNS, "failed_rules"]
+
+
+def test_rebalanced_write_holds_the_same_rows(spark, data_dir, scratch_dir):
+    orders = read_order_rows(spark, os.path.join(data_dir, "odd"))
+    plain = snapshot.write_snapshot(orders, scratch_dir, "plain")
+    balanced = snapshot.write_snapshot(orders.repartition(16), scratch_dir, "balanced", rebalance=True)
+    a = snapshot.read_snapshot(spark, plain).collect()
+    b = snapshot.read_snapshot(spark, balanced).collect()
+    assert_same_rows(a, b)
+    files = [f for _, _, fs in os.walk(balanced) for f in fs if f.endswith(".parquet")]
+    statuses = spark.read.parquet(balanced).select("order_status").distinct().count()
+    assert len(files) <= 2 * statuses
