@@ -280,7 +280,8 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _conformed_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     intake = read_order_intake(spark, tables_dir)
-    return conform.conform_intake(intake, conform.first_unused_key(intake))
+    staging = fresh_path(spark, "intake_checked")
+    return conform.conform_intake(intake, conform.first_unused_key(intake), staging=staging)
 
 
 def conform_intake_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.contract import CHANGE_COLUMNS, IMAGE_COLUMNS, OP_DELETE, ORDER_COLUMNS
+from orderlake.functions.rows import row_digest
 from orderlake.operators.joins import join_small_side
 
 
@@ -49,29 +50,21 @@ def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserted)
 
 
-# Canonical JSON of a row: NULL fields kept, timestamps to the microsecond, so equal rows and only
-# equal rows give equal text.
-_CANONICAL_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def row_digest(columns: Sequence[str] = ORDER_COLUMNS) -> F.Column:
-    """SHA-256 (32 bytes) of a row's canonical JSON over ``columns``."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _CANONICAL_JSON), 256))
-
-
 def run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Orders whose set of distinct rows differs between two runs: ``order_id, change_kind``.
 
     ``added`` when the order has no row in the earlier run, ``removed`` when it has none in
     the later one, ``changed`` otherwise. Rows compare over all fifteen columns, NULL equal to
     NULL, through a SHA-256 digest of their canonical JSON; a collision is cryptographically
-    negligible. Only ``(order_id, digest)`` pairs are shuffled, once, on the order key, and both
-    aggregations reuse that partitioning, so the shuffle is a small fraction of the runs' size.
+    negligible. Only ``(order_id, digest)`` pairs travel, a small fraction of the runs' size,
+    and both levels aggregate partially before their shuffle: repeated rows collapse on each
+    task, and the rows of a very frequent order spread over tasks by digest, so no order's rows
+    gather in one task.
     """
-    tagged = earlier.select("order_id", row_digest().alias("_digest"), F.lit(1).alias("_side")).unionByName(
-        later.select("order_id", row_digest().alias("_digest"), F.lit(2).alias("_side"))
+    tagged = earlier.select("order_id", row_digest(ORDER_COLUMNS).alias("_digest"), F.lit(1).alias("_side")).unionByName(
+        later.select("order_id", row_digest(ORDER_COLUMNS).alias("_digest"), F.lit(2).alias("_side"))
     )
-    per_row = tagged.repartition("order_id").groupBy("order_id", "_digest").agg(F.bit_or("_side").alias("_sides"))
+    per_row = tagged.groupBy("order_id", "_digest").agg(F.bit_or("_side").alias("_sides"))
     per_order = per_row.groupBy("order_id").agg(
         F.bit_or("_sides").alias("_present"),
         F.max(F.col("_sides") != 3).alias("_differs"),
@@ -87,30 +80,63 @@ def run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
 DELETED_STATE = "(deleted)"
 
 
-def status_transitions(changes: DataFrame) -> DataFrame:
+# Changes per lsn bucket that ``status_transitions`` aims for; bounds the rows one window task sees.
+TRANSITION_BUCKET_ROWS = 1_000_000
+
+
+def status_transitions(changes: DataFrame, bucket_rows: int = TRANSITION_BUCKET_ROWS) -> DataFrame:
     """How orders move through their lifecycle in the feed: ``from_status, to_status, transitions``.
 
     Each distinct change leaves its order in a state (its status, or '(deleted)'); a transition
     is a pair of consecutive states of one order in ``lsn`` order. An order's first change in
-    the feed has no predecessor there and is not counted. The feed is shuffled once on the order
-    key (only the five columns used travel): copies of a change share their order, so they are
-    dropped within that partitioning, and the window reuses it. The counts then aggregate
-    partially before their own small shuffle.
+    the feed has no predecessor there and is not counted.
+
+    No order's changes need to meet in one task, however many it has. The log is cut into
+    ``lsn`` buckets of about ``bucket_rows`` changes (their width comes from one aggregate over
+    the feed). Transitions inside a bucket come from a window keyed by ``(order, bucket)``.
+    Transitions across buckets come from one summary row per ``(order, bucket)``, holding its
+    first and last state, built by a partial aggregation: the window over those summaries sees
+    at most one row per bucket of an order.
     """
     state = F.when(F.col("op") == OP_DELETE, F.lit(DELETED_STATE)).otherwise(F.col("order_status"))
-    in_order = Window.partitionBy("order_id").orderBy("lsn", "change_id")
     distinct = (
         changes.select("order_id", "change_id", "lsn", "op", "order_status")
-        .repartition("order_id")
-        .dropDuplicates(["order_id", "change_id"])
+        .dropDuplicates(["change_id"])
+        .select("order_id", "change_id", "lsn", state.alias("state"))
+    )
+    bounds = distinct.agg(F.min("lsn").alias("lo"), F.max("lsn").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not bounds["n"]:
+        return changes.sparkSession.createDataFrame([], "from_status string, to_status string, transitions bigint")
+    width = max(1, ((bounds["hi"] - bounds["lo"] + 1) * bucket_rows) // bounds["n"])
+    bucketed = distinct.withColumn("_bucket", F.floor((F.col("lsn") - F.lit(bounds["lo"])) / F.lit(width)))
+
+    within = Window.partitionBy("order_id", "_bucket").orderBy("lsn", "change_id")
+    inside = (
+        bucketed.select(
+            F.lag("state").over(within).alias("from_status"),
+            F.col("state").alias("to_status"),
+            F.row_number().over(within).alias("_pos"),
+        )
+        .where(F.col("_pos") > 1)
+        .drop("_pos")
+    )
+
+    edges = bucketed.groupBy("order_id", "_bucket").agg(
+        F.min(F.struct("lsn", "change_id", "state")).alias("_first"),
+        F.max(F.struct("lsn", "change_id", "state")).alias("_last"),
     )
-    steps = distinct.select(
-        F.lag(state).over(in_order).alias("from_status"),
-        state.alias("to_status"),
-        F.row_number().over(in_order).alias("_pos"),
+    across_buckets = Window.partitionBy("order_id").orderBy("_bucket")
+    across = (
+        edges.select(
+            F.lag(F.col("_last.state")).over(across_buckets).alias("from_status"),
+            F.col("_first.state").alias("to_status"),
+            F.row_number().over(across_buckets).alias("_pos"),
+        )
+        .where(F.col("_pos") > 1)
+        .drop("_pos")
     )
     return (
-        steps.where(F.col("_pos") > 1)
+        inside.unionByName(across)
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
         .orderBy(F.desc("transitions"), F.asc_nulls_last("from_status"), F.asc_nulls_last("to_status"))

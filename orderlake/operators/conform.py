@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from orderlake.contract import (
     AMOUNT_LIMIT,
@@ -153,9 +152,9 @@ def default_order_uuid(intake_id: Column) -> Column:
     )
 
 
-def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
-    """Every intake record, typed: ``intake_id, received_at, payload``, the fifteen order
-    columns, and ``reasons`` (empty for a record that passes).
+def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
+    """Every intake record, typed and checked against everything but key uniqueness:
+    ``intake_id, received_at, payload``, the fifteen order columns and ``_reasons``.
 
     ``first_new_key`` is the smallest order key known to be unused; a record that omits
     ``order_id`` gets ``first_new_key + (intake_id - smallest intake_id)``, which is unique
@@ -249,22 +248,43 @@ def conform_intake(intake: DataFrame, first_new_key: int) -> DataFrame:
         .otherwise(F.array_compact(F.array(*checks)))
         .alias("_reasons"),
     )
-    return _flag_taken_keys(with_reasons)
+    return with_reasons
+
+
+def conform_intake(intake: DataFrame, first_new_key: int, staging: str | None = None) -> DataFrame:
+    """Every intake record, typed: ``intake_id, received_at, payload``, the fifteen order
+    columns, and ``reasons`` (empty for a record that passes).
+
+    ``staging``, a path on shared storage, stores the checked rows once before the key check
+    reads them twice; without it both reads recompute them.
+    """
+    rows = conform_rows(intake, first_new_key)
+    if staging is not None:
+        rows.write.mode("overwrite").parquet(staging)
+        rows = intake.sparkSession.read.parquet(staging)
+    return flag_taken_keys(rows)
 
 
-def _flag_taken_keys(rows: DataFrame) -> DataFrame:
+def flag_taken_keys(rows: DataFrame) -> DataFrame:
     """Adds ``unique:order_id`` to records whose key an earlier valid record already holds.
 
-    The window is keyed by ``order_id``; records without a key are spread by their own id, so
-    they never gather in one task.
+    The earliest valid record of each key comes from a partial aggregation (one small row per
+    key and task before the shuffle) and is joined back on the key. A key held by a large share
+    of the records therefore never gathers raw rows in one task: the aggregation combines them
+    on each task, and adaptive execution splits a skewed join partition. Records without a key
+    skip the join.
     """
     order = F.struct("received_at", "intake_id")
     valid = F.size("_reasons") == 0
-    key = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("intake_id")))
-    first_valid = F.min(F.when(valid, order)).over(key)
-    taken = F.col("order_id").isNotNull() & first_valid.isNotNull() & (order > first_valid)
+    keyed = rows.where(F.col("order_id").isNotNull())
+    first_valid = keyed.where(valid).groupBy("order_id").agg(F.min(order).alias("_first_valid"))
+    joined = keyed.join(first_valid, "order_id", "left")
+    taken = F.col("_first_valid").isNotNull() & (order > F.col("_first_valid"))
     reasons = F.when(taken, F.concat("_reasons", F.array(F.lit("unique:order_id")))).otherwise(F.col("_reasons"))
-    return rows.select("intake_id", "received_at", "payload", *ORDER_COLUMNS, reasons.alias("reasons"))
+    columns = ["intake_id", "received_at", "payload", *ORDER_COLUMNS]
+    flagged = joined.select(*columns, reasons.alias("reasons"))
+    unkeyed = rows.where(F.col("order_id").isNull()).select(*columns, F.col("_reasons").alias("reasons"))
+    return flagged.unionByName(unkeyed)
 
 
 def accepted_rows(conformed: DataFrame) -> DataFrame:

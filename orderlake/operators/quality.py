@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.rows import row_digest
 from orderlake.operators.joins import join_small_side
 from orderlake.contract import (
     MAX_NAME_LENGTH,
@@ -171,12 +172,13 @@ def duplicate_versions(orders: DataFrame, key: str = "order_id") -> DataFrame:
     fifteen columns, NULL equal to NULL) and ``kind``: 'exact_copies' when all rows are equal,
     else 'conflicting'. Exact copies can be dropped safely; conflicting ones need a rule.
 
-    Only the rows of repeated keys are shuffled, once, on the key; both aggregations reuse that
-    partitioning.
+    Only rows of repeated keys take part, each reduced to ``(key, digest of the row)``. Both
+    levels aggregate partially before their shuffle, so exact copies collapse on each task and
+    a key holding a large share of all rows never gathers in one task.
     """
     repeats = repeated_keys(orders, key).select(key)
     rows = join_small_side(orders.select(*ORDER_COLUMNS), repeats, key, "left_semi")
-    per_version = rows.repartition(key).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_version = rows.groupBy(key, row_digest(ORDER_COLUMNS).alias("_digest")).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_version.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("versions")
     )

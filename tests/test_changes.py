@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 
 from orderlake import jobs
-from orderlake.contract import CHANGE_SCHEMA, ORDER_SCHEMA
+from orderlake.contract import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from orderlake.functions.rows import row_digest
 from orderlake.operators import changes
 from orderlake.operators import duckdb_sql
 from tests.helpers import assert_same_rows, duckdb_rows
@@ -78,5 +79,29 @@ def test_digest_separates_microseconds_and_null_positions(spark):
     later = a[:8] + (a[8] + dt.timedelta(microseconds=1),) + a[9:]
     moved_null = (1, None, "uuid-1") + a[3:]
     rows = spark.createDataFrame([a, later, (1, "uuid-1", None) + a[3:], moved_null], ORDER_SCHEMA)
-    digests = rows.select(changes.row_digest().alias("d")).distinct().count()
+    digests = rows.select(row_digest(ORDER_COLUMNS).alias("d")).distinct().count()
     assert digests == 4
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 7, 1_000_000])
+def test_transitions_do_not_depend_on_bucket_size(spark, data_dir, bucket_rows):
+    from orderlake.sources.tables import read_order_changes
+
+    feed = read_order_changes(spark, os.path.join(data_dir, "odd"))
+    _, expected = duckdb_rows(duckdb_sql.STATUS_TRANSITIONS, os.path.join(data_dir, "odd"))
+    assert_same_rows(changes.status_transitions(feed, bucket_rows=bucket_rows).collect(), expected)
+
+
+def test_transitions_of_one_very_busy_order(spark):
+    # A made-up feed where one order carries most changes, spread over many buckets.
+    rows = [_change(i, 1, "update", i, ["pending", "shipped", "delivered"][i % 3]) for i in range(1, 61)]
+    rows += [_change(100 + i, 2, "update", 60 + i, "pending") for i in range(3)]
+    feed = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in changes.status_transitions(feed, bucket_rows=4).collect()}
+    expected: dict = {}
+    for order in (1, 2):
+        states = [r[-3] for r in sorted((r for r in rows if r[1] == order), key=lambda r: (r[3], r[0]))]
+        for pair in zip(states, states[1:]):
+            expected[pair] = expected.get(pair, 0) + 1
+    assert got == expected
+    assert expected[("pending", "pending")] == 2
