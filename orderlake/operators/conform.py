@@ -35,8 +35,6 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-UUID_TEXT = r"^\{?[0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{12}\}?$"
-INTERVAL_TEXT = r"^\s*(-?[0-9]+\s+days?)?\s*(-?[0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\s*$"
 
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
@@ -58,14 +56,9 @@ def _is_number(kind: Column) -> Column:
 
 
 def _string(f: FieldParts) -> Column:
-    return F.when(f.kind == "STRING", f.text)
-
-
-def _matching_string(pattern: str):
-    def convert(f: FieldParts) -> Column:
-        return F.when((f.kind == "STRING") & f.text.rlike(pattern), f.text)
-
-    return convert
+    """Text as written; a JSON number or boolean casts to its text, an object or array does not."""
+    scalar = (f.kind == "STRING") | (f.kind == "BOOLEAN") | _is_number(f.kind)
+    return F.when(scalar, f.text)
 
 
 def _integer(target: str):
@@ -122,7 +115,7 @@ def _fractional(target: str):
 
 _CONVERTERS = {
     "order_id": _integer("bigint"),
-    "order_uuid": _matching_string(UUID_TEXT),
+    "order_uuid": _string,
     "customer_name": _string,
     "shipping_address": _string,
     "order_amount": _amount,
@@ -130,7 +123,7 @@ _CONVERTERS = {
     "is_repeat_customer": _boolean,
     "order_date": _date,
     "created_at": _timestamp,
-    "delivery_window": _matching_string(INTERVAL_TEXT),
+    "delivery_window": _string,
     "product_metadata": _json_text,
     "promo_codes": _string_array,
     "order_status": _string,

@@ -53,13 +53,12 @@ def _convert(name, v):
         return _integer(v, -(2**63), 2**63 - 1)
     if name == "customer_rating":
         return _integer(v, -(2**15), 2**15 - 1)
-    if name == "order_uuid":
-        ok = isinstance(v, str) and re.fullmatch(conform.UUID_TEXT, v)
-        return v if ok else FAIL
-    if name in ("customer_name", "shipping_address", "order_status"):
-        return v if isinstance(v, str) else FAIL
-    if name == "delivery_window":
-        return v if isinstance(v, str) and re.fullmatch(conform.INTERVAL_TEXT, v) else FAIL
+    if name in ("order_uuid", "customer_name", "shipping_address", "order_status", "delivery_window"):
+        if isinstance(v, str):
+            return v
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return str(v) if _number(v) else FAIL
     if name == "order_amount":
         d = _decimal_of(v)
         return FAIL if d is FAIL else d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
@@ -252,3 +251,14 @@ def test_second_load_takes_keys_above_the_first(spark, scratch_dir):
     assert result.appended == 3 and result.records_read == 6 and result.accepted == 6
     keys = [r[0] for r in intake_plan.read_loaded_orders(spark, table).select("order_id").collect()]
     assert len(keys) == len(set(keys)) == 6
+
+
+def test_text_columns_take_any_scalar_as_text(spark):
+    payloads = [
+        _with(order_id=21, customer_name=123, delivery_window="1 week", order_uuid="not-a-uuid"),
+        _with(order_id=22, shipping_address={"street": "x"}),
+    ]
+    rows = {r["intake_id"]: r for r in conform.conform_intake(_intake(spark, payloads), 1000).collect()}
+    assert rows[1]["reasons"] == []
+    assert (rows[1]["customer_name"], rows[1]["delivery_window"], rows[1]["order_uuid"]) == ("123", "1 week", "not-a-uuid")
+    assert rows[2]["reasons"] == ["cast:shipping_address"]
