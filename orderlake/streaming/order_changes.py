@@ -12,6 +12,10 @@ failure overwrites its own output instead of adding to it.
 * ``track_status_counts`` also needs each order's *previous* state, to retract its count. Each
   batch looks it up in a status log of earlier batches (for the orders it touches only) and
   writes per-status count deltas; the live counts are the base counts plus all deltas.
+
+Both logs grow with every change received. ``compact_change_log`` and ``compact_status_log``
+fold a log into its latest entry per order, so reads and per-batch lookups stay proportional to
+the orders touched rather than to the changes received; they may run while the stream runs.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ _WINNER_SCHEMA = (
     "order_id bigint, lsn bigint, change_id bigint, op string, order_status string, "
     "had_previous boolean, previous_op string, previous_status string"
 )
-_STATUS_LOG_SCHEMA = _WINNER_SCHEMA + ", batch_id bigint"
+_STATUS_LOG_SCHEMA = "order_id bigint, lsn bigint, change_id bigint, op string, order_status string"
 
 
 def read_change_stream(
@@ -84,12 +88,74 @@ def upsert_order_changes(changes: DataFrame, table_root: str, checkpoint: str, a
     return writer.start()
 
 
-def read_change_log(spark: SparkSession, table_root: str) -> DataFrame:
-    """Every logged winner: ``order_id, lsn, change_id, op`` and the row image."""
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{table_root.rstrip('/')}/{CHANGE_LOG}")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], _LOG_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def _last_compaction(spark: SparkSession, root: str, log: str) -> int | None:
+    """The batch id the latest committed compaction of ``log`` covers, if any."""
+    commits = _read_or_empty(spark, f"{root}/{log}_compacted/_commits", "through bigint")
+    return commits.agg(F.max("through")).first()[0]
+
+
+def read_log(spark: SparkSession, root: str, log: str, schema: str, before: int | None = None) -> DataFrame:
+    """A batch-keyed log: its latest committed compaction plus every later batch (all batches
+    when never compacted), optionally only what batches before ``before`` wrote. Columns:
+    ``schema``. A compaction that covers ``before`` or later is not used (a batch replayed
+    after a failure must not see its own earlier output); the raw batches are read instead.
+    """
+    root = root.rstrip("/")
+    through = _last_compaction(spark, root, log)
+    batches = _read_or_empty(spark, f"{root}/{log}", schema + ", batch_id bigint")
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    if through is None or (before is not None and through >= before):
+        return batches.drop("batch_id")
+    compacted = spark.read.schema(schema).parquet(f"{root}/{log}_compacted/through={through}")
+    return compacted.unionByName(batches.where(F.col("batch_id") > through).drop("batch_id"))
+
+
+def compact_log(spark: SparkSession, root: str, log: str, schema: str, carry: list[str]) -> int | None:
+    """Folds every batch of ``log`` written so far into its latest entry per order.
+
+    The result goes to ``<log>_compacted/through=<batch id>``; a commit record written after it
+    makes it visible, so a compaction stopped half way is never read. Readers then skip the
+    batches it covers (by partition pruning). Returns the batch id covered, or None when the
+    log is empty. Safe while the stream runs: batches after the covered one are left alone.
+    """
+    root = root.rstrip("/")
+    batches = _read_or_empty(spark, f"{root}/{log}", schema + ", batch_id bigint")
+    through = batches.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    previous = _last_compaction(spark, root, log)
+    if previous is not None and previous >= through:
+        return previous
+    current = read_log(spark, root, log, schema, before=through + 1)
+    folded = latest_changes(current, carry).select(*[c.split(" ")[0] for c in schema.split(", ")])
+    folded.write.mode("overwrite").parquet(f"{root}/{log}_compacted/through={through}")
+    spark.createDataFrame([(through,)], "through bigint").write.mode("overwrite").parquet(
+        f"{root}/{log}_compacted/_commits/through_{through}"
+    )
+    return through
+
+
+def read_change_log(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every logged winner still relevant: ``order_id, lsn, change_id, op`` and the row image."""
+    return read_log(spark, table_root, CHANGE_LOG, _LOG_SCHEMA)
+
+
+def compact_change_log(spark: SparkSession, table_root: str) -> int | None:
+    """Compacts the upsert stream's change log (see ``compact_log``)."""
+    return compact_log(spark, table_root, CHANGE_LOG, _LOG_SCHEMA, list(IMAGE_COLUMNS))
+
+
+def compact_status_log(spark: SparkSession, root: str) -> int | None:
+    """Compacts the status-count stream's status log (see ``compact_log``)."""
+    return compact_log(spark, root, STATUS_LOG, _STATUS_LOG_SCHEMA, ["order_status"])
 
 
 def current_orders(base: DataFrame, table_root: str) -> DataFrame:
@@ -129,17 +195,12 @@ def status_deltas(winners: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
-def _status_winners(batch: DataFrame, log: DataFrame | None) -> DataFrame:
+def _status_winners(batch: DataFrame, log: DataFrame) -> DataFrame:
     """The batch's latest change per order that is newer than the order's logged one, with the
-    logged one it replaces (``had_previous, previous_op, previous_status``)."""
+    logged one it replaces (``had_previous, previous_op, previous_status``).
+
+    ``log`` holds earlier winners (``order_id, lsn, change_id, op, order_status``)."""
     new = latest_changes(batch, ["order_status"])
-    if log is None:
-        return new.select(
-            "*",
-            F.lit(False).alias("had_previous"),
-            F.lit(None).cast("string").alias("previous_op"),
-            F.lit(None).cast("string").alias("previous_status"),
-        )
     touched = join_small_side(log, new.select("order_id"), "order_id", "left_semi")
     previous = latest_changes(touched, ["order_status"]).select(
         "order_id",
@@ -177,13 +238,9 @@ def track_status_counts(
     folders, so every change counts exactly once. All of it runs in the JVM.
     """
     spark = changes.sparkSession
-    log_root = f"{root.rstrip('/')}/{STATUS_LOG}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.schema(_STATUS_LOG_SCHEMA).parquet(log_root).where(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            earlier = None
+        earlier = read_log(spark, root, STATUS_LOG, _STATUS_LOG_SCHEMA, before=batch_id)
         winners = _status_winners(batch.select("order_id", "lsn", "change_id", "op", "order_status"), earlier)
         folder = _batch_folder(root, STATUS_LOG, batch_id)
         winners.write.mode("overwrite").parquet(folder)

@@ -67,3 +67,34 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, data_dir, scratch_
     assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
     batches = [d for d in os.listdir(os.path.join(table_root, "changelog")) if d.startswith("batch_id=")]
     assert len(batches) >= 4
+
+
+def test_compaction_keeps_results_and_survives_replays(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "odd")
+    base = read_order_rows(spark, tables)
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    table_root, counts_root = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "counts")
+    source = os.path.join(tables, "order_changes.parquet")
+
+    def run_both():
+        feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
+        stream.upsert_order_changes(feed, table_root, table_root + "/_checkpoint").awaitTermination()
+        feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
+        stream.track_status_counts(feed, base, counts_root, counts_root + "/_checkpoint").awaitTermination()
+
+    _write_feed_parts(source, feed_dir, parts=6, first=0, last=3)
+    run_both()
+    assert stream.compact_change_log(spark, table_root) == 2
+    assert stream.compact_status_log(spark, counts_root) == 2
+    # Reading a log as a replayed batch 1 would: the compaction covers it, so raw batches are used.
+    replay_view = stream.read_log(spark, counts_root, stream.STATUS_LOG, stream._STATUS_LOG_SCHEMA, before=1)
+    assert replay_view.count() == spark.read.parquet(os.path.join(counts_root, "status_log", "batch_id=0")).count()
+    _write_feed_parts(source, feed_dir, parts=6, first=3, last=6)
+    run_both()
+    stream.compact_change_log(spark, table_root)
+
+    _, expected = duckdb_rows(duckdb_sql.STREAM_ORDER_CHANGES, tables)
+    assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
+    _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
+    assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
