@@ -331,3 +331,9 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty customers with the highest delivered revenue."""
     return reports.top_customers(_orders(spark, tables_dir))
+
+
+def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commit date, how many changes arrived within a minute, hour, day, week, or later."""
+    use_utc(spark)
+    return changes.delivery_delay(read_order_changes(spark, tables_dir))

@@ -141,3 +141,29 @@ def status_transitions(changes: DataFrame, bucket_rows: int = TRANSITION_BUCKET_
         .agg(F.count(F.lit(1)).alias("transitions"))
         .orderBy(F.desc("transitions"), F.asc_nulls_last("from_status"), F.asc_nulls_last("to_status"))
     )
+
+
+# Delivery delay buckets: upper bound in seconds (inclusive) and label, in order.
+DELAY_BUCKETS = ((60, "<=1m"), (3600, "<=1h"), (86400, "<=1d"), (7 * 86400, "<=7d"))
+
+
+def delivery_delay(changes: DataFrame) -> DataFrame:
+    """How long after commit each distinct change arrived, per commit date (UTC):
+    ``commit_date, delay_bucket, changes``.
+
+    Buckets: 'negative' (received before its commit time), then '<=1m', '<=1h', '<=1d',
+    '<=7d' and '>7d'. This is what a stream's late-data tolerance has to cover. Redelivered
+    copies count once; both aggregations combine partially before their shuffle.
+    """
+    distinct = changes.select("change_id", "commit_ts", "received_at").dropDuplicates(["change_id"])
+    delay = F.unix_micros("received_at") - F.unix_micros("commit_ts")
+    bucket = F.when(delay < 0, F.lit("negative"))
+    for bound, label in DELAY_BUCKETS:
+        bucket = bucket.when(delay <= bound * 1_000_000, F.lit(label))
+    bucket = bucket.otherwise(F.lit(">7d"))
+    order = F.array(*[F.lit(x) for x in ["negative", *(label for _, label in DELAY_BUCKETS), ">7d"]])
+    return (
+        distinct.groupBy(F.to_date("commit_ts").alias("commit_date"), bucket.alias("delay_bucket"))
+        .agg(F.count(F.lit(1)).alias("changes"))
+        .orderBy("commit_date", F.array_position(order, F.col("delay_bucket")))
+    )

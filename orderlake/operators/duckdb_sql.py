@@ -309,3 +309,21 @@ GROUP BY customer_name
 ORDER BY revenue DESC NULLS LAST, customer_name
 LIMIT 20
 """
+
+CHANGE_DELIVERY_DELAY = f"""
+WITH d AS ({DEDUPE_CHANGE_FEED}),
+delays AS (
+    SELECT CAST(commit_ts AS DATE) AS commit_date,
+        epoch_us(received_at) - epoch_us(commit_ts) AS delay
+    FROM d
+)
+SELECT commit_date,
+    CASE WHEN delay < 0 THEN 'negative'
+         WHEN delay <= 60000000 THEN '<=1m'
+         WHEN delay <= 3600000000 THEN '<=1h'
+         WHEN delay <= 86400000000 THEN '<=1d'
+         WHEN delay <= 604800000000 THEN '<=7d'
+         ELSE '>7d' END AS delay_bucket,
+    count(*) AS changes
+FROM delays GROUP BY ALL ORDER BY ALL
+"""

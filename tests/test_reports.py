@@ -37,6 +37,7 @@ CASES = {
     "duplicate_order_versions": (duckdb_sql.DUPLICATE_ORDER_VERSIONS, False),
     "status_transitions": (duckdb_sql.STATUS_TRANSITIONS, False),
     "top_customers": (duckdb_sql.TOP_CUSTOMERS, True),
+    "change_delivery_delay": (duckdb_sql.CHANGE_DELIVERY_DELAY, False),
 }
 
 
