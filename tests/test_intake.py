@@ -262,3 +262,26 @@ def test_text_columns_take_any_scalar_as_text(spark):
     assert rows[1]["reasons"] == []
     assert (rows[1]["customer_name"], rows[1]["delivery_window"], rows[1]["order_uuid"]) == ("123", "1 week", "not-a-uuid")
     assert rows[2]["reasons"] == ["cast:shipping_address"]
+
+
+def test_load_stopped_before_its_ledger_appends_once_on_rerun(spark, data_dir, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    intake = read_order_intake(spark, os.path.join(data_dir, "odd"))
+    table, quarantine = f"{scratch_dir}/orders", f"{scratch_dir}/quarantine"
+    real_parquet = DataFrameWriter.parquet
+
+    def stop_at_ledger(self, path, *args, **kwargs):
+        if "/_ledger/" in path:
+            raise RuntimeError("stopped before the ledger was written")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_ledger)
+    with pytest.raises(RuntimeError):
+        intake_plan.load_intake(intake, table, quarantine)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+
+    result = intake_plan.load_intake(intake, table, quarantine)
+    loaded = intake_plan.read_loaded_orders(spark, table)
+    assert loaded.count() == result.accepted == result.appended
+    assert loaded.groupBy("order_id").count().where("count > 1").count() == 0

@@ -172,3 +172,11 @@ def test_rebalanced_write_holds_the_same_rows(spark, data_dir, scratch_dir):
     files = [f for _, _, fs in os.walk(balanced) for f in fs if f.endswith(".parquet")]
     statuses = spark.read.parquet(balanced).select("order_status").distinct().count()
     assert len(files) <= 2 * statuses
+
+
+def test_extract_fails_when_the_written_count_differs(spark, scratch_dir, monkeypatch):
+    rows = [_order(i, "delivered") for i in range(1, 6)]
+    real_read = extract.read_snapshot
+    monkeypatch.setattr(extract, "read_snapshot", lambda s, path: real_read(s, path).limit(4))
+    with pytest.raises(extract.SnapshotCountMismatch):
+        extract.extract_snapshot(spark.createDataFrame(rows, ORDER_SCHEMA), scratch_dir, "short", min_row_count=1)

@@ -98,3 +98,32 @@ def test_compaction_keeps_results_and_survives_replays(spark, data_dir, scratch_
     assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
     _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
     assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
+
+
+def test_batch_failing_after_its_log_write_is_replayed_once(spark, data_dir, scratch_dir, monkeypatch):
+    tables = os.path.join(data_dir, "odd")
+    base = read_order_rows(spark, tables)
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    root = os.path.join(scratch_dir, "counts")
+    _write_feed_parts(os.path.join(tables, "order_changes.parquet"), feed_dir, parts=4, first=0, last=4)
+    real_deltas = stream.status_deltas
+    calls = {"n": 0}
+
+    def fail_second_batch(winners, base_rows):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("batch lost after its status log was written")
+        return real_deltas(winners, base_rows)
+
+    monkeypatch.setattr(stream, "status_deltas", fail_second_batch)
+
+    def run():
+        feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
+        stream.track_status_counts(feed, base, root, root + "/_checkpoint").awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    run()
+    _, expected = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
+    assert_same_rows(stream.live_status_counts(base, root).collect(), expected)
