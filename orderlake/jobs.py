@@ -281,7 +281,7 @@ def _conformed_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     intake = read_order_intake(spark, tables_dir)
     staging = fresh_path(spark, "intake_checked")
-    return conform.conform_intake(intake, conform.first_unused_key(intake), staging=staging)
+    return conform.conform_intake(intake, staging=staging)
 
 
 def conform_intake_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:

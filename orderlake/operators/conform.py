@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.contract import (
@@ -145,18 +145,14 @@ def default_order_uuid(intake_id: Column) -> Column:
     )
 
 
-def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
+def conform_rows(intake: DataFrame) -> DataFrame:
     """Every intake record, typed and checked against everything but key uniqueness:
-    ``intake_id, received_at, payload``, the fifteen order columns and ``_reasons``.
-
-    ``first_new_key`` is the smallest order key known to be unused; a record that omits
-    ``order_id`` gets ``first_new_key + (intake_id - smallest intake_id)``, which is unique
-    and repeatable. Callers take it as one more than the largest key in use.
+    ``intake_id, received_at, payload``, the fifteen order columns, ``_key_omitted`` (the
+    record leaves ``order_id`` to its default, still unassigned here) and ``_reasons``.
 
     The work is staged as successive projections (parse; look up each key once; cast; check)
     so no lookup is repeated inside the wide expressions that follow.
     """
-    base_intake = intake.agg(F.min("intake_id")).first()[0] or 0
     keep = ["intake_id", "received_at", "payload"]
     parsed = intake.select(*keep, parse_json_text(F.col("payload")).alias("_raw")).select(
         *keep, F.col("_raw").isNotNull().alias("_is_json"), json_object(F.col("_raw")).alias("_doc")
@@ -178,7 +174,6 @@ def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
     described = nodes.select(*keep, "_is_json", "_doc", *parts_cols)
 
     defaults = {
-        "order_id": F.lit(first_new_key) + (F.col("intake_id") - F.lit(base_intake)),
         "order_uuid": default_order_uuid(F.col("intake_id")),
         "is_repeat_customer": F.lit(DEFAULT_IS_REPEAT_CUSTOMER),
         "created_at": F.current_timestamp(),
@@ -211,6 +206,7 @@ def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
         "_is_json",
         "_doc",
         *values,
+        (F.col("_doc").isNotNull() & ~F.col("_present_order_id")).alias("_key_omitted"),
         F.col("_value_order_amount").alias("_amount"),
         *[failed[n].alias(f"_failed_{n}") for n in ORDER_COLUMNS],
     )
@@ -225,6 +221,7 @@ def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
     )
     checks: list[Column] = [F.when(c(f"_failed_{n}"), F.lit(f"cast:{n}")) for n in ORDER_COLUMNS]
     missing = {n: c(n).isNull() for n in REQUIRED_COLUMNS}
+    missing["order_id"] = c("order_id").isNull() & ~c("_key_omitted")
     missing["order_amount"] = amount.isNull()
     checks += [F.when(missing[n] & ~c(f"_failed_{n}"), F.lit(f"not_null:{n}")) for n in REQUIRED_COLUMNS]
     checks += [
@@ -237,6 +234,7 @@ def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
     with_reasons = typed.select(
         *keep,
         *ORDER_COLUMNS,
+        "_key_omitted",
         F.when(payload_reason.isNotNull(), F.array(payload_reason))
         .otherwise(F.array_compact(F.array(*checks)))
         .alias("_reasons"),
@@ -244,17 +242,37 @@ def conform_rows(intake: DataFrame, first_new_key: int) -> DataFrame:
     return with_reasons
 
 
-def conform_intake(intake: DataFrame, first_new_key: int, staging: str | None = None) -> DataFrame:
+def assign_new_keys(rows: DataFrame, first_new_key: int, first_intake_id: int) -> DataFrame:
+    """Gives each record that omitted ``order_id`` the key
+    ``first_new_key + (intake_id - first_intake_id)``: unique, above every key in use when
+    ``first_new_key`` is, and the same on every rerun."""
+    new_key = F.lit(first_new_key) + (F.col("intake_id") - F.lit(first_intake_id))
+    order_id = F.when(F.col("_key_omitted"), new_key).otherwise(F.col("order_id")).cast("bigint")
+    columns = [order_id.alias(c) if c == "order_id" else F.col(c) for c in rows.columns if c != "_key_omitted"]
+    return rows.select(*columns)
+
+
+def conform_intake(intake: DataFrame, reserved_max: int | None = None, staging: str | None = None) -> DataFrame:
     """Every intake record, typed: ``intake_id, received_at, payload``, the fifteen order
     columns, and ``reasons`` (empty for a record that passes).
 
-    ``staging``, a path on shared storage, stores the checked rows once before the key check
-    reads them twice; without it both reads recompute them.
+    New keys start above both the largest key the intake gives and ``reserved_max`` (the
+    largest key already used elsewhere). ``staging``, a path on shared storage, stores the
+    checked rows once: the largest given key and the smallest intake id are observed while
+    they are written, and the key check reads them back twice. Without it, both are computed
+    from the rows, which recomputes them.
     """
-    rows = conform_rows(intake, first_new_key)
+    rows = conform_rows(intake)
+    stats = [F.max("order_id").alias("max_key"), F.min("intake_id").alias("min_intake")]
     if staging is not None:
-        rows.write.mode("overwrite").parquet(staging)
+        observation = Observation("intake-keys")
+        rows.observe(observation, *stats).write.mode("overwrite").parquet(staging)
+        seen = observation.get
         rows = intake.sparkSession.read.parquet(staging)
+    else:
+        seen = rows.agg(*stats).first().asDict()
+    largest = max(k for k in (seen["max_key"], reserved_max, 0) if k is not None)
+    rows = assign_new_keys(rows, largest + 1, seen["min_intake"] or 0)
     return flag_taken_keys(rows)
 
 
@@ -290,21 +308,11 @@ def rejected_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("reasons") > 0).select("intake_id", "payload", "reasons")
 
 
-def first_unused_key(intake: DataFrame, *tables: DataFrame) -> int:
-    """One more than the largest order key given in the intake or held by ``tables``."""
-    docs = intake.select(parse_json_text(F.col("payload")).alias("_raw")).select(
-        json_object(F.col("_raw")).alias("_doc")
-    )
-    node = F.try_variant_get(F.col("_doc"), "$.order_id", "variant")
-    parts = docs.select(
-        node.alias("node"),
-        F.schema_of_variant(node).alias("kind"),
-        F.try_variant_get(node, "$", "string").alias("text"),
-    )
-    given = _integer("bigint")(FieldParts(F.col("node"), F.col("kind"), F.col("text")))
-    largest = parts.agg(F.max(given)).first()[0]
+def largest_key(*tables: DataFrame) -> int | None:
+    """The largest ``order_id`` held by any of ``tables`` (None when all are empty)."""
+    largest = None
     for table in tables:
         held = table.agg(F.max("order_id")).first()[0]
         if held is not None and (largest is None or held > largest):
             largest = held
-    return (largest or 0) + 1
+    return largest

@@ -68,7 +68,7 @@ def load_intake(intake: DataFrame, table_root: str, quarantine_root: str, *exist
         if ledger is not None:
             avoid.append(ledger.select("order_id"))
         conformed = conform.conform_intake(
-            pending, conform.first_unused_key(pending, *avoid), staging=f"{root}/_checked/load={load_id}"
+            pending, conform.largest_key(*avoid), staging=f"{root}/_checked/load={load_id}"
         )
         staging = f"{root}/_staging/load={load_id}"
         conformed.write.mode("overwrite").parquet(staging)

@@ -201,7 +201,7 @@ def test_values_defaults_and_checks(spark):
         '{"order_id": 16, "customer_na',
         _with(order_id=7, customer_name="Retry"),
     ]
-    conformed = conform.conform_intake(_intake(spark, payloads), first_new_key=1000)
+    conformed = conform.conform_intake(_intake(spark, payloads), reserved_max=999)
     rows = {r["intake_id"]: r for r in conformed.collect()}
     first = rows[1]
     assert first["reasons"] == []
@@ -258,7 +258,7 @@ def test_text_columns_take_any_scalar_as_text(spark):
         _with(order_id=21, customer_name=123, delivery_window="1 week", order_uuid="not-a-uuid"),
         _with(order_id=22, shipping_address={"street": "x"}),
     ]
-    rows = {r["intake_id"]: r for r in conform.conform_intake(_intake(spark, payloads), 1000).collect()}
+    rows = {r["intake_id"]: r for r in conform.conform_intake(_intake(spark, payloads), reserved_max=999).collect()}
     assert rows[1]["reasons"] == []
     assert (rows[1]["customer_name"], rows[1]["delivery_window"], rows[1]["order_uuid"]) == ("123", "1 week", "not-a-uuid")
     assert rows[2]["reasons"] == ["cast:shipping_address"]
