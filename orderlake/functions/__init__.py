@@ -1,11 +1,27 @@
 """Column expressions shared by the operators."""
 
-from orderlake.functions.money import r2
 from orderlake.functions.json_fields import (
-    json_number_as_int,
-    json_object,
-    json_typed_field,
+    field_node,
+    is_number,
+    is_object_text,
+    kind_of,
+    number_as_int,
+    parse_json_object,
     parse_json_text,
+    typed_value,
 )
+from orderlake.functions.money import r2
+from orderlake.functions.rows import row_digest
 
-__all__ = ["r2", "json_number_as_int", "json_object", "json_typed_field", "parse_json_text"]
+__all__ = [
+    "field_node",
+    "is_number",
+    "is_object_text",
+    "kind_of",
+    "number_as_int",
+    "parse_json_object",
+    "parse_json_text",
+    "r2",
+    "row_digest",
+    "typed_value",
+]

@@ -28,7 +28,7 @@ from orderlake.contract import (
     RATING_MIN,
     REQUIRED_COLUMNS,
 )
-from orderlake.functions.json_fields import json_object, parse_json_text
+from orderlake.functions.json_fields import is_object_text, parse_json_text
 
 # Accepted text forms.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -155,7 +155,9 @@ def conform_rows(intake: DataFrame) -> DataFrame:
     """
     keep = ["intake_id", "received_at", "payload"]
     parsed = intake.select(*keep, parse_json_text(F.col("payload")).alias("_raw")).select(
-        *keep, F.col("_raw").isNotNull().alias("_is_json"), json_object(F.col("_raw")).alias("_doc")
+        *keep,
+        F.col("_raw").isNotNull().alias("_is_json"),
+        F.when(is_object_text(F.col("payload")), F.col("_raw")).alias("_doc"),
     )
     nodes = parsed.select(
         *keep,

@@ -5,30 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_fields import (
-    json_number_as_int,
-    json_object,
-    json_typed_field,
-    parse_json_text,
-)
+from orderlake.functions.json_fields import field_node, kind_of, number_as_int, parse_json_object, typed_value
+
+METADATA_KEYS = ("category", "sku", "quantity", "weight_kg", "is_fragile")
 
 
 def parse_product_metadata(orders: DataFrame) -> DataFrame:
     """One row per order row: ``order_id, category, sku, quantity, weight_kg, is_fragile``.
 
-    Text is parsed once per row. Missing keys, JSON null, values of another JSON type, and text
-    that is not a JSON object all give NULL; a quantity given as a number or numeric text is
-    truncated toward zero. Case and spaces in text values are kept.
+    Text is parsed once per row and each key looked up once. Missing keys, JSON null, values of
+    another JSON type, and text that is not a JSON object all give NULL; a quantity given as a
+    number or numeric text is truncated toward zero. Case and spaces in text values are kept.
     """
-    parsed = orders.select("order_id", parse_json_text(F.col("product_metadata")).alias("_raw")).select(
-        "order_id", json_object(F.col("_raw")).alias("_meta")
+    docs = orders.select("order_id", parse_json_object(F.col("product_metadata")).alias("_meta"))
+    nodes = docs.select("order_id", *[field_node(F.col("_meta"), k).alias(f"_n_{k}") for k in METADATA_KEYS])
+    kinds = nodes.select(
+        "order_id", *[c for k in METADATA_KEYS for c in (F.col(f"_n_{k}"), kind_of(F.col(f"_n_{k}")).alias(f"_k_{k}"))]
     )
-    meta = F.col("_meta")
-    return parsed.select(
+
+    def node(k: str):
+        return F.col(f"_n_{k}"), F.col(f"_k_{k}")
+
+    return kinds.select(
         "order_id",
-        json_typed_field(meta, "$.category", "string", "string").alias("category"),
-        json_typed_field(meta, "$.sku", "string", "string").alias("sku"),
-        json_number_as_int(meta, "$.quantity").alias("quantity"),
-        json_typed_field(meta, "$.weight_kg", "number", "decimal(6,2)").alias("weight_kg"),
-        json_typed_field(meta, "$.is_fragile", "boolean", "boolean").alias("is_fragile"),
+        typed_value(*node("category"), "string", "string").alias("category"),
+        typed_value(*node("sku"), "string", "string").alias("sku"),
+        number_as_int(*node("quantity")).alias("quantity"),
+        typed_value(*node("weight_kg"), "number", "decimal(6,2)").alias("weight_kg"),
+        typed_value(*node("is_fragile"), "boolean", "boolean").alias("is_fragile"),
     )

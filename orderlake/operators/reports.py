@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from orderlake.contract import REVENUE_STATUSES
-from orderlake.functions.json_fields import json_number_as_int, json_object, parse_json_text
+from orderlake.functions.json_fields import field_node, kind_of, number_as_int, parse_json_object
 from orderlake.functions.money import r2
 
 
@@ -168,20 +168,24 @@ def category_breakdown(orders: DataFrame) -> DataFrame:
 
     Rows without metadata are dropped. The category is the value as written (a number is
     grouped by its text); a missing or null category, or text that is not a JSON object, forms
-    one NULL group. The metadata is parsed once per row.
+    one NULL group. The metadata is parsed once per row and each key looked up once.
     """
-    parsed = (
-        orders.where(F.col("product_metadata").isNotNull())
-        .select("order_amount", parse_json_text(F.col("product_metadata")).alias("_raw"))
-        .select("order_amount", json_object(F.col("_raw")).alias("_meta"))
+    meta = F.col("_meta")
+    docs = orders.where(F.col("product_metadata").isNotNull()).select(
+        "order_amount", parse_json_object(F.col("product_metadata")).alias("_meta")
     )
-    category = F.try_variant_get(F.col("_meta"), "$.category", "string")
+    nodes = docs.select(
+        "order_amount",
+        F.try_variant_get(meta, "$.category", "string").alias("category"),
+        field_node(meta, "quantity").alias("_qty"),
+    )
+    typed = nodes.select("order_amount", "category", "_qty", kind_of(F.col("_qty")).alias("_qty_kind"))
     return (
-        parsed.groupBy(category.alias("category"))
+        typed.groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("orders"),
             r2(F.sum(_amount())).alias("revenue"),
-            r2(F.avg(json_number_as_int(F.col("_meta"), "$.quantity"))).alias("avg_qty"),
+            r2(F.avg(number_as_int(F.col("_qty"), F.col("_qty_kind")))).alias("avg_qty"),
         )
         .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
     )
