@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import shared_dir
+
 # Largest number of rows shipped to every executor; keys of a few columns stay far below
 # the broadcast memory limit at this count. Beyond it the join shuffles both sides.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -19,10 +21,14 @@ def join_small_side(
 ) -> DataFrame:
     """Joins ``large`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    The small side is counted first (a distributed count; one number reaches the driver).
-    Under the limit it is broadcast, so ``large`` is joined where it lies with no shuffle;
-    over the limit both sides are shuffled on the key (sort-merge join).
+    ``small`` is computed once and checkpointed to the shared folder, which cuts its lineage
+    and lets both the size check and the join read it without recomputing it. Under the row
+    limit it is broadcast, so ``large`` is joined where it lies with no shuffle; over the limit
+    both sides are shuffled on the key (sort-merge join, whose skewed partitions adaptive
+    execution can split).
     """
+    shared_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     if small.count() <= row_limit:
         return large.join(F.broadcast(small), on, how)
     return large.join(small.hint("merge"), on, how)
