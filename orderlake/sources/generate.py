@@ -2,7 +2,8 @@
 
 Rows come from ``spark.range`` and every random draw is a hash of ``(seed, order id, draw
 name)`` rather than ``rand()``: the same seed gives the same rows whatever the partition count
-or cluster. A draw ``u`` is uniform on [0, 1) (the first 32 bits of an MD5). ``pick(k)`` is
+or cluster. A draw ``u`` is uniform on [0, 1): the low 53 bits of an xxHash64 of those three
+values, computed in the JVM without building any string. ``pick(k)`` is
 ``rint(u * k)``, which gives 0..k with the two end values at half weight, like a float-to-int
 cast that rounds.
 
@@ -62,8 +63,8 @@ def generate_orders(
     ids = spark.range(1, n + 1, numPartitions=num_partitions)
 
     def u(salt: str) -> Column:
-        text = F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(salt))
-        return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(2**32)
+        bits = F.xxhash64(F.lit(seed), F.col("id"), F.lit(salt)).bitwiseAND(F.lit((1 << 53) - 1))
+        return bits.cast("double") / float(1 << 53)
 
     def pick(k: int, salt: str) -> Column:
         return F.rint(u(salt) * k).cast("int")
