@@ -17,17 +17,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
 
     On a cluster this setting names storage every executor can reach, and it must be set. Only
-    a local session without it gets a fresh local folder, registered in its place.
+    a local session without it gets a fresh local folder. The folder is also registered with
+    the Spark context when the context has none, so ``DataFrame.checkpoint`` can use it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
         configured = tempfile.mkdtemp(prefix="orderlake-")
         spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
