@@ -33,6 +33,7 @@ def test_job_matches_sql(spark, data_dir, name, folder):
 
 
 def _order(order_id, status, amount="10.00"):
+    # A made-up order row for the test.
     return (
         order_id, f"uuid-{order_id}", "Test Buyer", "1/1 Test St Town, TS 1000", Decimal(amount), 4, False,
         dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 9), "3 days", None, None, status, 1.0, 2.0,
@@ -40,6 +41,7 @@ def _order(order_id, status, amount="10.00"):
 
 
 def _change(change_id, order_id, op, lsn, status=None):
+    # A made-up change for the test; deletes carry no row image.
     image = _order(order_id, status)[1:] if op != "delete" else (None,) * 14
     t = dt.datetime(2025, 1, 2) + dt.timedelta(minutes=change_id)
     return (change_id, order_id, op, lsn, t, t, *image)

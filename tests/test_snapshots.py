@@ -19,6 +19,7 @@ from tests.helpers import assert_same_rows, duckdb_rows
 
 
 def _order(order_id, status, created=dt.datetime(2025, 1, 1, 12, 0), amount="10.00"):
+    # A made-up order row for the test.
     return (
         order_id, f"00000000-0000-0000-0000-{order_id:012d}", "Test Buyer", "1/1 Test St Town, TS 1000",
         Decimal(amount), 3, False, dt.date(2025, 1, 1), created, "3 days", None, None, status, 1.0, 2.0,
