@@ -6,7 +6,8 @@ and is never defaulted) and a value, which must cast to the column's type. It th
 table's NOT NULL and CHECK constraints, the name width, and primary-key uniqueness across the
 intake (the earliest valid record by ``received_at``, then ``intake_id``, keeps a key). Every
 record ends up in exactly one of two outputs: conformed rows, or the raw payload with the list
-of rules it fails. All of it runs as JVM expressions in one pass plus one keyed window.
+of rules it fails. All of it runs as JVM expressions: one pass over the payloads, then a keyed
+aggregation and join for the uniqueness check.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from orderlake.contract import (
     RATING_MIN,
     REQUIRED_COLUMNS,
 )
-from orderlake.functions.json_fields import is_object_text, parse_json_text
+from orderlake.functions.json_fields import is_number, is_object_text, parse_json_text
 
 # Accepted text forms.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -36,9 +37,6 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
-_NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
-
 @dataclass(frozen=True)
 class FieldParts:
     """One payload key, looked up once: its node, JSON type name and text form (as columns)."""
@@ -48,23 +46,16 @@ class FieldParts:
     text: Column
 
 
-def _is_number(kind: Column) -> Column:
-    cond = F.lit(False)
-    for prefix in _NUMBER_PREFIXES:
-        cond = cond | kind.startswith(prefix)
-    return cond
-
-
 def _string(f: FieldParts) -> Column:
     """Text as written; a JSON number or boolean casts to its text, an object or array does not."""
-    scalar = (f.kind == "STRING") | (f.kind == "BOOLEAN") | _is_number(f.kind)
+    scalar = (f.kind == "STRING") | (f.kind == "BOOLEAN") | is_number(f.kind)
     return F.when(scalar, f.text)
 
 
 def _integer(target: str):
     def convert(f: FieldParts) -> Column:
         as_decimal = F.try_variant_get(f.node, "$", "decimal(38,10)")
-        whole = F.when(_is_number(f.kind) & (as_decimal == F.floor(as_decimal)), as_decimal)
+        whole = F.when(is_number(f.kind) & (as_decimal == F.floor(as_decimal)), as_decimal)
         from_text = F.when((f.kind == "STRING") & f.text.rlike(PLAIN_INTEGER), f.text.try_cast("decimal(38,0)"))
         return F.coalesce(whole, from_text).try_cast(target)
 
@@ -73,7 +64,7 @@ def _integer(target: str):
 
 def _amount(f: FieldParts) -> Column:
     raw = F.coalesce(
-        F.when(_is_number(f.kind), F.try_variant_get(f.node, "$", "decimal(38,10)")),
+        F.when(is_number(f.kind), F.try_variant_get(f.node, "$", "decimal(38,10)")),
         F.when((f.kind == "STRING") & f.text.rlike(PLAIN_DECIMAL), f.text.try_cast("decimal(38,10)")),
     )
     return F.round(raw, 2)
@@ -106,7 +97,7 @@ def _string_array(f: FieldParts) -> Column:
 def _fractional(target: str):
     def convert(f: FieldParts) -> Column:
         return F.coalesce(
-            F.when(_is_number(f.kind), F.try_variant_get(f.node, "$", target)),
+            F.when(is_number(f.kind), F.try_variant_get(f.node, "$", target)),
             F.when((f.kind == "STRING") & f.text.rlike(PLAIN_DECIMAL), f.text.try_cast(target)),
         )
 
