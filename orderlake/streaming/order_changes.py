@@ -1,9 +1,9 @@
 """Streaming upserts of the change feed into the order table, and live status counts.
 
 Both jobs read the feed as a file stream in arrival order and survive restarts through their
-checkpoint: the source offsets and the state store say which changes were consumed, and every
-micro-batch writes its output to a folder named by its batch id, so a batch replayed after a
-failure overwrites its own output instead of adding to it.
+checkpoint: the source offsets (and, for the upsert, the state store) say which changes were
+consumed, and every micro-batch writes its output to a folder named by its batch id, so a batch
+replayed after a failure overwrites its own output instead of adding to it.
 
 * ``upsert_order_changes`` keeps, in Spark's state store, the latest change of every order seen
   (largest ``lsn``; redelivered and stale changes leave it unchanged) and appends each batch's
