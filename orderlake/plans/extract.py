@@ -10,13 +10,13 @@ A failed assertion never stops the write; a count mismatch fails the job.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.contract import MIN_ROWS_DEFAULT, ORDER_STATUSES
-from orderlake.operators import quality
+from orderlake.operators import quality, reports
 from orderlake.sources.jdbc import JdbcSource, read_key_ranges
 from orderlake.sources.snapshot import default_run_id, read_snapshot, write_snapshot
 
@@ -35,6 +35,18 @@ class ExtractResult:
     rows_written: int
     quality_ok: bool
     failed_rules: tuple[str, ...]
+    # The extract job's reports over the written run, as lazy DataFrames (nothing runs until used).
+    reports: dict[str, DataFrame] = field(default_factory=dict)
+
+
+# Reports the extract job makes, read from the written run rather than from the source.
+EXTRACT_REPORTS = {
+    "order_summary": reports.order_summary,
+    "status_counts": reports.status_counts,
+    "status_revenue_rating": reports.status_revenue_rating,
+    "monthly_delivered_revenue": reports.monthly_delivered_revenue,
+    "repeat_flag_spend": reports.repeat_flag_spend,
+}
 
 
 def _observed_rules(min_row_count: int) -> list[quality.Rule]:
@@ -85,7 +97,8 @@ def extract_snapshot(
         raise SnapshotCountMismatch(f"run {run_id}: read {rows_read} rows, wrote {rows_written}")
     if failed:
         log.warning("run %s written with failed quality rules: %s", run_id, ", ".join(failed))
-    return ExtractResult(run_id, path, rows_read, rows_written, not failed, tuple(failed))
+    run_reports = {name: report(written) for name, report in EXTRACT_REPORTS.items()}
+    return ExtractResult(run_id, path, rows_read, rows_written, not failed, tuple(failed), run_reports)
 
 
 def extract_summary(spark: SparkSession, result: ExtractResult) -> DataFrame:

@@ -181,3 +181,15 @@ def test_extract_fails_when_the_written_count_differs(spark, scratch_dir, monkey
     monkeypatch.setattr(extract, "read_snapshot", lambda s, path: real_read(s, path).limit(4))
     with pytest.raises(extract.SnapshotCountMismatch):
         extract.extract_snapshot(spark.createDataFrame(rows, ORDER_SCHEMA), scratch_dir, "short", min_row_count=1)
+
+
+def test_extract_reports_read_the_written_run(spark, data_dir, scratch_dir):
+    from orderlake.operators import reports
+
+    orders = read_order_rows(spark, os.path.join(data_dir, "odd"))
+    result = extract.extract_snapshot(orders, scratch_dir, "with-reports")
+    assert set(result.reports) == {"order_summary", "status_counts", "status_revenue_rating",
+                                   "monthly_delivered_revenue", "repeat_flag_spend"}
+    assert result.reports["order_summary"].first() == reports.order_summary(orders).first()
+    plan = result.reports["monthly_delivered_revenue"]._jdf.queryExecution().executedPlan().toString()
+    assert "run=with-reports" in plan and "PartitionFilters: [isnotnull(order_status" in plan
