@@ -337,3 +337,8 @@ def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commit date, how many changes arrived within a minute, hour, day, week, or later."""
     use_utc(spark)
     return changes.delivery_delay(read_order_changes(spark, tables_dir))
+
+
+def intake_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected intake records per channel and failed rule, to show which sources send bad data."""
+    return conform.rejection_reasons(_conformed_intake(spark, tables_dir))

@@ -138,13 +138,13 @@ def default_order_uuid(intake_id: Column) -> Column:
 
 def conform_rows(intake: DataFrame) -> DataFrame:
     """Every intake record, typed and checked against everything but key uniqueness:
-    ``intake_id, received_at, payload``, the fifteen order columns, ``_key_omitted`` (the
+    ``intake_id, received_at, channel, payload``, the fifteen order columns, ``_key_omitted`` (the
     record leaves ``order_id`` to its default, still unassigned here) and ``_reasons``.
 
     The work is staged as successive projections (parse; look up each key once; cast; check)
     so no lookup is repeated inside the wide expressions that follow.
     """
-    keep = ["intake_id", "received_at", "payload"]
+    keep = ["intake_id", "received_at", "channel", "payload"]
     parsed = intake.select(*keep, parse_json_text(F.col("payload")).alias("_raw")).select(
         *keep,
         F.col("_raw").isNotNull().alias("_is_json"),
@@ -246,8 +246,8 @@ def assign_new_keys(rows: DataFrame, first_new_key: int, first_intake_id: int) -
 
 
 def conform_intake(intake: DataFrame, reserved_max: int | None = None, staging: str | None = None) -> DataFrame:
-    """Every intake record, typed: ``intake_id, received_at, payload``, the fifteen order
-    columns, and ``reasons`` (empty for a record that passes).
+    """Every intake record, typed: ``intake_id, received_at, channel, payload``, the fifteen
+    order columns, and ``reasons`` (empty for a record that passes).
 
     New keys start above both the largest key the intake gives and ``reserved_max`` (the
     largest key already used elsewhere). ``staging``, a path on shared storage, stores the
@@ -285,7 +285,7 @@ def flag_taken_keys(rows: DataFrame) -> DataFrame:
     joined = keyed.join(first_valid, "order_id", "left")
     taken = F.col("_first_valid").isNotNull() & (order > F.col("_first_valid"))
     reasons = F.when(taken, F.concat("_reasons", F.array(F.lit("unique:order_id")))).otherwise(F.col("_reasons"))
-    columns = ["intake_id", "received_at", "payload", *ORDER_COLUMNS]
+    columns = ["intake_id", "received_at", "channel", "payload", *ORDER_COLUMNS]
     flagged = joined.select(*columns, reasons.alias("reasons"))
     unkeyed = rows.where(F.col("order_id").isNull()).select(*columns, F.col("_reasons").alias("reasons"))
     return flagged.unionByName(unkeyed)
@@ -309,3 +309,18 @@ def largest_key(*tables: DataFrame) -> int | None:
         if held is not None and (largest is None or held > largest):
             largest = held
     return largest
+
+
+def rejection_reasons(conformed: DataFrame) -> DataFrame:
+    """Rejected records per intake channel and failed rule: ``channel, reason, records``.
+
+    A record failing several rules counts once under each. The counts aggregate partially
+    before their shuffle, so a channel sending most records never gathers them in one task.
+    """
+    rejected = conformed.where(F.size("reasons") > 0)
+    return (
+        rejected.select("channel", F.explode("reasons").alias("reason"))
+        .groupBy("channel", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy(F.asc_nulls_last("channel"), F.desc("records"), "reason")
+    )

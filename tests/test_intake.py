@@ -164,6 +164,20 @@ def test_conform_matches_brute_force(spark, data_dir, folder):
     assert all(r["reasons"] for r in rejected.collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejection_reasons_match_brute_force(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    intake = read_order_intake(spark, tables)
+    rows = [tuple(r) for r in intake.select("intake_id", "received_at", "payload", "channel").collect()]
+    reasons = brute_force([r[:3] for r in rows])
+    expected: dict = {}
+    for intake_id, _, _, channel in rows:
+        for reason in reasons[intake_id]:
+            expected[(channel, reason)] = expected.get((channel, reason), 0) + 1
+    got = {(r["channel"], r["reason"]): r["records"] for r in jobs.intake_rejection_reasons(spark, tables).collect()}
+    assert got == expected
+
+
 # The payloads below are made up for the test.
 def _intake(spark, payloads):
     t0 = dt.datetime(2025, 1, 1, 12, 0)
