@@ -15,7 +15,8 @@ replayed after a failure overwrites its own output instead of adding to it.
 
 Both logs grow with every change received. ``compact_change_log`` and ``compact_status_log``
 fold a log into its latest entry per order, so reads and per-batch lookups stay proportional to
-the orders touched rather than to the changes received; they may run while the stream runs.
+the orders touched rather than to the changes received. The streams run them every
+``compact_every`` batches; they may also run from another job while a stream runs.
 """
 
 from __future__ import annotations
@@ -72,12 +73,32 @@ def _batch_folder(root: str, kind: str, batch_id: int) -> str:
 # ---------------------------------------------------------------- current table
 
 
-def upsert_order_changes(changes: DataFrame, table_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Starts the upsert stream: latest change per order in state, new winners to the change log."""
+# Batches between automatic compactions of a stream's log.
+COMPACT_EVERY = 100
+
+
+def _due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and (batch_id + 1) % every == 0
+
+
+def upsert_order_changes(
+    changes: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Starts the upsert stream: latest change per order in state, new winners to the change log.
+
+    Every ``compact_every`` batches the change log is compacted (None turns that off).
+    """
     latest = latest_changes(changes).select("order_id", "lsn", "change_id", "op", *IMAGE_COLUMNS)
+    spark = changes.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(table_root, CHANGE_LOG, batch_id))
+        if _due(batch_id, compact_every):
+            compact_change_log(spark, table_root)
 
     writer = (
         latest.writeStream.outputMode("update")
@@ -226,7 +247,12 @@ def _status_winners(batch: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def track_status_counts(
-    changes: DataFrame, base: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    changes: DataFrame,
+    base: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Starts the status-count stream.
 
@@ -235,7 +261,8 @@ def track_status_counts(
     matched, broadcast when small); keeps the changes that are newer; and writes them to the
     log and their per-status count deltas next to it, both under folders named by the batch
     id. A batch replayed after a failure sees the same earlier log and overwrites its own
-    folders, so every change counts exactly once. All of it runs in the JVM.
+    folders, so every change counts exactly once. All of it runs in the JVM. Every
+    ``compact_every`` batches the status log is compacted (None turns that off).
     """
     spark = changes.sparkSession
 
@@ -246,6 +273,8 @@ def track_status_counts(
         winners.write.mode("overwrite").parquet(folder)
         written = spark.read.schema(_WINNER_SCHEMA).parquet(folder)
         status_deltas(written, base).write.mode("overwrite").parquet(_batch_folder(root, STATUS_DELTAS, batch_id))
+        if _due(batch_id, compact_every):
+            compact_status_log(spark, root)
 
     writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

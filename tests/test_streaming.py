@@ -127,3 +127,22 @@ def test_batch_failing_after_its_log_write_is_replayed_once(spark, data_dir, scr
     run()
     _, expected = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
     assert_same_rows(stream.live_status_counts(base, root).collect(), expected)
+
+
+def test_streams_compacting_every_second_batch_give_the_same_result(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "odd")
+    base = read_order_rows(spark, tables)
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    _write_feed_parts(os.path.join(tables, "order_changes.parquet"), feed_dir, parts=5, first=0, last=5)
+    table_root, counts_root = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "counts")
+    feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
+    stream.upsert_order_changes(feed, table_root, table_root + "/_checkpoint", compact_every=2).awaitTermination()
+    feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
+    stream.track_status_counts(feed, base, counts_root, counts_root + "/_checkpoint", compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(table_root, "changelog_compacted", "through=3"))
+    assert os.path.isdir(os.path.join(counts_root, "status_log_compacted", "through=3"))
+    _, expected = duckdb_rows(duckdb_sql.STREAM_ORDER_CHANGES, tables)
+    assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
+    _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
+    assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
