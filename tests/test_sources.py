@@ -131,3 +131,16 @@ def test_balanced_read_splits_at_quantiles(spark, data_dir, monkeypatch):
     quantiles, scan = recorder.calls
     assert "percentile_disc" in quantiles["table"]
     assert scan["predicates"] == jdbc.range_predicates("order_id", [100, 200, 300])
+
+
+def test_extract_from_database_reads_once_and_verifies(spark, data_dir, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    from orderlake.plans import extract
+
+    rows = read_order_rows(spark, os.path.join(data_dir, "odd"))
+    recorder = _RecordingReader(spark, (1, 10_000), rows)
+    monkeypatch.setattr(DataFrameReader, "jdbc", recorder)
+    result = extract.extract_from_database(spark, _source(), scratch_dir, run_id="db", num_partitions=16)
+    assert result.rows_read == result.rows_written == rows.count()
+    assert [c["partitions"] for c in recorder.calls] == [None, 16]
