@@ -342,3 +342,8 @@ def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intake_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected intake records per channel and failed rule, to show which sources send bad data."""
     return conform.rejection_reasons(_conformed_intake(spark, tables_dir))
+
+
+def created_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders by days between order date and row creation, to size an extract's lookback."""
+    return reports.created_lag_profile(_orders(spark, tables_dir))

@@ -327,3 +327,16 @@ SELECT commit_date,
     count(*) AS changes
 FROM delays GROUP BY ALL ORDER BY ALL
 """
+
+CREATED_LAG_PROFILE = """
+WITH lags AS (SELECT CAST(created_at AS DATE) - order_date AS lag FROM order_rows)
+SELECT CASE WHEN lag IS NULL THEN 'unknown'
+            WHEN lag < 0 THEN 'before order date'
+            WHEN lag <= 0 THEN 'same day'
+            WHEN lag <= 1 THEN '1 day'
+            WHEN lag <= 7 THEN '2-7 days'
+            WHEN lag <= 30 THEN '8-30 days'
+            ELSE 'over 30 days' END AS lag_bucket,
+    count(*) AS orders
+FROM lags GROUP BY 1
+"""

@@ -269,3 +269,27 @@ def top_customers(orders: DataFrame, k: int = 20, delivered: str = "delivered")
         .orderBy(F.desc_nulls_last("revenue"), F.asc("customer_name"))
         .limit(k)
     )
+
+
+# Lag buckets of ``created_lag_profile``: upper bound in days (inclusive) and label, in order.
+CREATED_LAG_BUCKETS = ((0, "same day"), (1, "1 day"), (7, "2-7 days"), (30, "8-30 days"))
+
+
+def created_lag_profile(orders: DataFrame) -> DataFrame:
+    """Orders by how many days after its order date a row was created (UTC): ``lag_bucket, orders``.
+
+    Buckets: 'before order date', 'same day', '1 day', '2-7 days', '8-30 days', 'over 30 days',
+    and 'unknown' when either date is NULL. An extract keyed on ``created_at`` and a report keyed
+    on ``order_date`` disagree about late rows; this shows how many there are and how late.
+    """
+    lag = F.datediff(F.to_date("created_at"), F.col("order_date"))
+    bucket = F.when(lag.isNull(), F.lit("unknown")).when(lag < 0, F.lit("before order date"))
+    for bound, label in CREATED_LAG_BUCKETS:
+        bucket = bucket.when(lag <= bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit("over 30 days"))
+    order = F.array(*[F.lit(x) for x in ["before order date", *(l for _, l in CREATED_LAG_BUCKETS), "over 30 days", "unknown"]])
+    return (
+        orders.groupBy(bucket.alias("lag_bucket"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .orderBy(F.array_position(order, F.col("lag_bucket")))
+    )

@@ -38,6 +38,7 @@ CASES = {
     "status_transitions": (duckdb_sql.STATUS_TRANSITIONS, False),
     "top_customers": (duckdb_sql.TOP_CUSTOMERS, True),
     "change_delivery_delay": (duckdb_sql.CHANGE_DELIVERY_DELAY, False),
+    "created_lag_profile": (duckdb_sql.CREATED_LAG_PROFILE, False),
 }
 
 
