@@ -30,3 +30,19 @@ def test_reports_run_no_python(spark, data_dir):
         plan = _plan(getattr(jobs, name)(spark, tables))
         for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
             assert marker not in plan, (name, marker)
+
+
+def test_no_job_plan_runs_python(spark, data_dir):
+    import inspect
+
+    tables = os.path.join(data_dir, "sf0.001")
+    names = [
+        name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == jobs.__name__
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    ]
+    assert len(names) >= 47
+    for name in names:
+        plan = _plan(getattr(jobs, name)(spark, tables))
+        for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonMapInArrow"):
+            assert marker not in plan, (name, marker)
