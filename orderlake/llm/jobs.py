@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import packing, url_filter
+from orderlake.llm import disclosure, importance, language_id, packing, piece_codec, url_filter
 from orderlake.sources.tables import read_table
 
 URL_RULES = (
@@ -23,14 +23,42 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids and texts of all documents."""
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+
+def find_disclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that reveal it."""
+    return disclosure.report_disclosures(read_documents(spark, tables_dir))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language_id.identify_languages(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict for the URL of every page."""
     return url_filter.filter_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
 
 
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again to check them."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return piece_codec.encode_documents(read_documents(spark, tables_dir), model)
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of sequences of at most 4096 tokens."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer_json = file.read()
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return packing.pack_documents(documents, tokenizer_json, end_id=2)
+    return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_json, end_id=2)
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document weighed by its likeness to good, harmless text, and half of them selected."""
+    labels = read_table(spark, tables_dir, "labels")
+    good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
+    return importance.resample(read_documents(spark, tables_dir), good.select("doc_id"))
