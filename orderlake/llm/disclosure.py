@@ -185,9 +185,9 @@ def spans_text(spans: Column) -> Column:
 def report_disclosures(documents: DataFrame) -> DataFrame:
     """Per document the number of identifiers of each kind, a digest of where they are, and all spans."""
     found = find_disclosures(documents)
+    kinds = F.col("base.kind")
     counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(IDENTIFIERS)
+        (F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(IDENTIFIERS)
     ]
     return found.select(
         "doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans")

@@ -51,14 +51,13 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def character_ngrams(text: Column, lengths: Sequence[int]) -> Column:
     """All runs of ``n`` characters for each of the lengths, with the ends marked by ``^`` and ``$``."""
     chars = F.concat(F.array(F.lit("^")), F.filter(F.split(text, ""), lambda c: c != ""), F.array(F.lit("$")))
-    grams = [
-        F.when(
-            F.size(chars) >= n,
-            F.transform(F.sequence(F.lit(1), F.size(chars) - (n - 1)), lambda i, n=n: F.array_join(F.slice(chars, i, n), "")),
-        ).otherwise(F.array().cast("array<string>"))
-        for n in lengths
-    ]
-    return F.concat(*grams)
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(chars) - (n - 1))
+        found = F.transform(starts, lambda i: F.array_join(F.slice(chars, i, n), ""))
+        return F.when(F.size(chars) >= n, found).otherwise(F.array().cast("array<string>"))
+
+    return F.concat(*map(runs, lengths))
 
 
 def classify_urls(
