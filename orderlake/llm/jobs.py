@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import disclosure, importance, language_id, packing, piece_codec, url_filter
+from orderlake.llm import (
+    collision_search,
+    disclosure,
+    importance,
+    language_id,
+    packing,
+    piece_codec,
+    pivot_search,
+    url_filter,
+)
 from orderlake.sources.tables import read_table
 
 URL_RULES = (
@@ -62,3 +71,13 @@ def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels")
     good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
     return importance.resample(read_documents(spark, tables_dir), good.select("doc_id"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of one in a hundred, by Euclidean distance."""
+    return collision_search.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest integer inner products for one vector in fifty."""
+    return pivot_search.highest_products(read_table(spark, tables_dir, "embeddings"))
