@@ -11,6 +11,7 @@ from orderlake.llm import (
     collision_search,
     disclosure,
     importance,
+    jaccard_join,
     language_id,
     packing,
     piece_codec,
@@ -81,3 +82,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest integer inner products for one vector in fifty."""
     return pivot_search.highest_products(read_table(spark, tables_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.similar_documents(read_documents(spark, tables_dir))

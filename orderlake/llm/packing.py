@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,27 +24,41 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 class ChunkEncoder(dict):
     """Token ids (as little-endian unsigned 32-bit bytes) of text chunks between spaces.
 
-    It fits tokenizers whose tokens never span white space: a text's ids are then those of its
-    chunks, joined. Frequent chunks are looked up, not tokenised again.
+    It fits tokenizers that ignore case and whose tokens never span white space, nor letters and other
+    characters: a text's ids are then those of its chunks, joined. Chunks seen before are looked up.
     """
 
-    def __init__(self, tokenizer_json: str, max_entries: int = 300_000):
+    def __init__(self, tokenizer_json: str, max_entries: int = 800_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_entries = max_entries
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.asarray(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if chunk.isascii() and chunk.isalpha() and not chunk.islower():  # the tokenizer lower-cases
+            ids = self[chunk.lower()]
+        elif chunk[-1:] in (".", ",") and chunk[:-1].isalpha():  # letters and other characters never share a token
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        else:
+            ids = self._tokenise(chunk)
         if len(chunk) <= 64:
             if len(self) >= self.max_entries:
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def _tokenise(self, chunk: str) -> bytes:
+        return np.asarray(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.split(" ")))
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The process's encoder, kept from one task to the next for what it remembers."""
+    return ChunkEncoder(tokenizer_json)
+
+
 def token_pieces(
     documents: DataFrame, tokenizer_json: str, end_id: int, window: int = 4096, with_ids: bool = False
 ) -> DataFrame:
@@ -54,7 +69,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_json)
+        encoder = chunk_encoder(tokenizer_json)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []

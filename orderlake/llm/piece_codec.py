@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class PieceCodec:
     """Encoder and decoder for a SentencePiece model that leaves text as it is (identity
     normalisation, a space put before the text) and falls back to bytes for unknown characters."""
 
-    def __init__(self, model: bytes, byte_pair: bool = True, max_entries: int = 300_000):
+    def __init__(self, model: bytes, byte_pair: bool = True, max_entries: int = 800_000):
         processor = SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
         plain = [not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)) for i in range(size)]
@@ -166,12 +167,18 @@ class PieceCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def piece_codec(model: bytes, byte_pair: bool) -> PieceCodec:
+    """The process's codec, kept from one task to the next for what it remembers."""
+    return PieceCodec(model, byte_pair)
+
+
 def encode_documents(documents: DataFrame, model: bytes, byte_pair: bool = True) -> DataFrame:
     """``doc_id, ids, n_ids, round_trip`` for whole texts; the last says whether decoding gives back
     the text. A null text has null ids and no round trip."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model, byte_pair)
+        codec = piece_codec(model, byte_pair)
         for batch in batches:
             encoded, sizes, exact = [], [], []
             for value in batch["text"]:
@@ -191,7 +198,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, text`` from ``doc_id, ids``; null ids give a null text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = piece_codec(model, True)
         for batch in batches:
             texts = [None if ids is None else codec.decode(ids) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
