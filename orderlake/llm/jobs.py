@@ -16,6 +16,7 @@ from orderlake.llm import (
     packing,
     piece_codec,
     pivot_search,
+    repeated_passages,
     url_filter,
 )
 from orderlake.sources.tables import read_table
@@ -87,3 +88,8 @@ def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.similar_documents(read_documents(spark, tables_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when passages of 400 bytes that occur elsewhere are removed."""
+    return repeated_passages.report_repeats(read_documents(spark, tables_dir))
