@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import CHANGE_COLUMNS, IMAGE_COLUMNS, OP_DELETE, ORDER_COLUMNS
 from orderlake.functions.rows import row_digest
-from orderlake.operators.joins import join_small_side
-from orderlake.session import shared_dir
+from orderlake.session import fresh_path
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
@@ -41,15 +40,15 @@ def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
     Rows of orders the feed never touches pass through unchanged (repeats kept). Every order
     the feed touches is replaced by its latest change's image, or removed when that is a
-    delete; an update of an order absent from the table inserts it. The untouched rows are
-    found with an anti-join on the feed's keys, broadcast when their measured count allows.
-    The latest changes are computed once and checkpointed to the shared folder, since both the
-    keys and the upserted rows come from them.
+    delete; an update of an order absent from the table inserts it. The latest changes are
+    written once to the shared folder: both the keys to leave out and the upserted rows are read
+    from there, and their measured size lets Spark choose how to join.
     """
-    shared_dir(changes.sparkSession)
-    latest = latest_changes(changes).checkpoint(eager=True)
-    touched = latest.select("order_id")
-    untouched = join_small_side(orders, touched, "order_id", "left_anti").select(*ORDER_COLUMNS)
+    spark = changes.sparkSession
+    path = fresh_path(spark, "latest_changes")
+    latest_changes(changes).write.parquet(path)
+    latest = spark.read.parquet(path)
+    untouched = orders.join(latest.select("order_id"), "order_id", "left_anti").select(*ORDER_COLUMNS)
     upserted = latest.where(F.col("op") != OP_DELETE).select(*ORDER_COLUMNS)
     return untouched.unionByName(upserted)
 

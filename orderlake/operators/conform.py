@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.contract import (
@@ -29,7 +29,7 @@ from orderlake.contract import (
     RATING_MIN,
     REQUIRED_COLUMNS,
 )
-from orderlake.functions.json_fields import is_number, is_object_text, parse_json_text
+from orderlake.functions.json_fields import is_number, is_object_text, keep_last_repeated_key, parse_json_text
 
 # Accepted text forms.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -37,6 +37,10 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
+# Keys given out by the conformer stay below this one.
+KEY_CEILING = 1 << 62
+
+
 @dataclass(frozen=True)
 class FieldParts:
     """One payload key, looked up once: its node, JSON type name and text form (as columns)."""
@@ -144,6 +148,7 @@ def conform_rows(intake: DataFrame) -> DataFrame:
     The work is staged as successive projections (parse; look up each key once; cast; check)
     so no lookup is repeated inside the wide expressions that follow.
     """
+    keep_last_repeated_key(intake.sparkSession)
     keep = ["intake_id", "received_at", "channel", "payload"]
     parsed = intake.select(*keep, parse_json_text(F.col("payload")).alias("_raw")).select(
         *keep,
@@ -245,32 +250,30 @@ def assign_new_keys(rows: DataFrame, first_new_key: int, first_intake_id: int) -
     return rows.select(*columns)
 
 
-def conform_intake(intake: DataFrame, reserved_max: int | None = None, staging: str | None = None) -> DataFrame:
+def conform_intake(intake: DataFrame, taken: DataFrame | None = None, staging: str | None = None) -> DataFrame:
     """Every intake record, typed: ``intake_id, received_at, channel, payload``, the fifteen
     order columns, and ``reasons`` (empty for a record that passes).
 
-    New keys start above both the largest key the intake gives and ``reserved_max`` (the
-    largest key already used elsewhere). ``staging``, a path on shared storage, stores the
-    checked rows once: the largest given key and the smallest intake id are observed while
-    they are written, and the key check reads them back twice. Without it, both are computed
-    from the rows, which recomputes them.
+    ``taken`` holds the keys (``order_id``) in use elsewhere: a record that gives one of them is
+    rejected. New keys start above those and the keys that valid records give. Keys of
+    ``KEY_CEILING`` or more don't count for that, so a single one near the end of the range leaves
+    room. ``staging``, a path on shared storage, stores the checked rows once; without it they are
+    computed again for each use.
     """
     rows = conform_rows(intake)
-    stats = [F.max("order_id").alias("max_key"), F.min("intake_id").alias("min_intake")]
     if staging is not None:
-        observation = Observation("intake-keys")
-        rows.observe(observation, *stats).write.mode("overwrite").parquet(staging)
-        seen = observation.get
+        rows.write.mode("overwrite").parquet(staging)
         rows = intake.sparkSession.read.parquet(staging)
-    else:
-        seen = rows.agg(*stats).first().asDict()
-    largest = max(k for k in (seen["max_key"], reserved_max, 0) if k is not None)
+    given = F.when((F.size("_reasons") == 0) & (F.col("order_id") < KEY_CEILING), F.col("order_id"))
+    seen = rows.agg(F.max(given).alias("max_key"), F.min("intake_id").alias("min_intake")).first()
+    held = None if taken is None else taken.where(F.col("order_id") < KEY_CEILING).agg(F.max("order_id")).first()[0]
+    largest = max(seen["max_key"] or 0, held or 0, 0)
     rows = assign_new_keys(rows, largest + 1, seen["min_intake"] or 0)
-    return flag_taken_keys(rows)
+    return flag_taken_keys(rows, taken)
 
 
-def flag_taken_keys(rows: DataFrame) -> DataFrame:
-    """Adds ``unique:order_id`` to records whose key an earlier valid record already holds.
+def flag_taken_keys(rows: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Adds ``unique:order_id`` to records whose key an earlier valid record, or ``taken``, holds.
 
     The earliest valid record of each key comes from a partial aggregation (one small row per
     key and task before the shuffle) and is joined back on the key. A key held by a large share
@@ -281,10 +284,14 @@ def flag_taken_keys(rows: DataFrame) -> DataFrame:
     order = F.struct("received_at", "intake_id")
     valid = F.size("_reasons") == 0
     keyed = rows.where(F.col("order_id").isNotNull())
-    first_valid = keyed.where(valid).groupBy("order_id").agg(F.min(order).alias("_first_valid"))
+    holders = keyed.where(valid).select("order_id", order.alias("_holder"))
+    if taken is not None:  # before any record
+        holders = holders.unionByName(taken.select("order_id", F.lit(None).cast(holders.schema["_holder"].dataType).alias("_holder")))
+    first = F.when(F.count("_holder") == F.count(F.lit(1)), F.min("_holder")).alias("_first_valid")
+    first_valid = holders.groupBy("order_id").agg(first, F.lit(True).alias("_held"))
     joined = keyed.join(first_valid, "order_id", "left")
-    taken = F.col("_first_valid").isNotNull() & (order > F.col("_first_valid"))
-    reasons = F.when(taken, F.concat("_reasons", F.array(F.lit("unique:order_id")))).otherwise(F.col("_reasons"))
+    earlier = F.coalesce(order > F.col("_first_valid"), F.lit(True))
+    reasons = F.when(F.col("_held") & earlier, F.concat("_reasons", F.array(F.lit("unique:order_id")))).otherwise(F.col("_reasons"))
     columns = ["intake_id", "received_at", "channel", "payload", *ORDER_COLUMNS]
     flagged = joined.select(*columns, reasons.alias("reasons"))
     unkeyed = rows.where(F.col("order_id").isNull()).select(*columns, F.col("_reasons").alias("reasons"))
@@ -301,16 +308,6 @@ def rejected_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("reasons") > 0).select("intake_id", "payload", "reasons")
 
 
-def largest_key(*tables: DataFrame) -> int | None:
-    """The largest ``order_id`` held by any of ``tables`` (None when all are empty)."""
-    largest = None
-    for table in tables:
-        held = table.agg(F.max("order_id")).first()[0]
-        if held is not None and (largest is None or held > largest):
-            largest = held
-    return largest
-
-
 def rejection_reasons(conformed: DataFrame) -> DataFrame:
     """Rejected records per intake channel and failed rule: ``channel, reason, records``.
 

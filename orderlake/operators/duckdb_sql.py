@@ -133,13 +133,9 @@ SELECT col_name, data_type, CAST(NULL AS VARCHAR) AS comment FROM (VALUES
 ) AS t(pos, col_name, data_type) ORDER BY pos
 """
 
-SQL_OVER_VIEW = f"""
-SELECT order_status,
-    count(*) AS order_count,
-    {_SUM_AMOUNT} AS total_revenue,
-    CAST(min(order_amount) AS DECIMAL(13,2)) AS min_order,
-    CAST(max(order_amount) AS DECIMAL(13,2)) AS max_order
-FROM order_rows GROUP BY order_status ORDER BY total_revenue DESC NULLS LAST
+SQL_OVER_VIEW = """
+SELECT delivery_window, count(*) AS orders, count(promo_codes) AS with_promo_codes, max(order_amount) AS largest
+FROM order_rows GROUP BY delivery_window ORDER BY orders DESC, delivery_window
 """
 
 _REQUIRED = (

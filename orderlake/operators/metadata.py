@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_fields import field_node, kind_of, number_as_int, parse_json_object, typed_value
+from orderlake.functions.json_fields import (
+    field_node,
+    keep_last_repeated_key,
+    kind_of,
+    number_as_int,
+    parse_json_object,
+    typed_value,
+)
 
 METADATA_KEYS = ("category", "sku", "quantity", "weight_kg", "is_fragile")
 
@@ -17,6 +24,7 @@ def parse_product_metadata(orders: DataFrame) -> DataFrame:
     another JSON type, and text that is not a JSON object all give NULL; a quantity given as a
     number or numeric text is truncated toward zero. Case and spaces in text values are kept.
     """
+    keep_last_repeated_key(orders.sparkSession)
     docs = orders.select("order_id", parse_json_object(F.col("product_metadata")).alias("_meta"))
     nodes = docs.select("order_id", *[field_node(F.col("_meta"), k).alias(f"_n_{k}") for k in METADATA_KEYS])
     kinds = nodes.select(

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rows import row_digest
-from orderlake.operators.joins import join_small_side
 from orderlake.contract import (
     MAX_NAME_LENGTH,
     ORDER_COLUMNS,
@@ -156,11 +155,11 @@ def quarantine_rows(orders: DataFrame, key: str = "order_id") -> DataFrame:
     """Every row that breaks at least one table constraint, with ``failed_rules`` in rule order.
 
     Keys occurring more than once are found with a partial count over the key column alone;
-    that (usually small) set is then joined back, broadcast only when its measured size allows,
-    so the full rows are not shuffled to find repeats.
+    that (usually small) set is then joined back. Adaptive execution broadcasts it if its measured
+    size allows, and then the full rows are not shuffled.
     """
     repeats = repeated_keys(orders, key)
-    flagged = join_small_side(orders, repeats, key, "left")
+    flagged = orders.join(repeats, key, "left")
     return (
         flagged.select(*ORDER_COLUMNS, row_failures(flagged).alias("failed_rules"))
         .where(F.size("failed_rules") > 0)
@@ -177,7 +176,7 @@ def duplicate_versions(orders: DataFrame, key: str = "order_id") -> DataFrame:
     a key holding a large share of all rows never gathers in one task.
     """
     repeats = repeated_keys(orders, key).select(key)
-    rows = join_small_side(orders.select(*ORDER_COLUMNS), repeats, key, "left_semi")
+    rows = orders.select(*ORDER_COLUMNS).join(repeats, key, "left_semi")
     per_version = rows.groupBy(key, row_digest(ORDER_COLUMNS).alias("_digest")).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_version.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("versions")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from orderlake.contract import REVENUE_STATUSES
-from orderlake.functions.json_fields import field_node, kind_of, number_as_int, parse_json_object
+from orderlake.functions.json_fields import field_node, keep_last_repeated_key, kind_of, number_as_int, parse_json_object
 from orderlake.functions.money import r2
 
 
@@ -170,6 +170,7 @@ def category_breakdown(orders: DataFrame) -> DataFrame:
     grouped by its text); a missing or null category, or text that is not a JSON object, forms
     one NULL group. The metadata is parsed once per row and each key looked up once.
     """
+    keep_last_repeated_key(orders.sparkSession)
     meta = F.col("_meta")
     docs = orders.where(F.col("product_metadata").isNotNull()).select(
         "order_amount", parse_json_object(F.col("product_metadata")).alias("_meta")

@@ -14,7 +14,7 @@ ORDER_ROWS_AS_TABLE = "SELECT * FROM order_rows"
 
 SNAPSHOT_RUN_ROWS = f"SELECT {_ORDER_COLUMNS_READ_BACK} FROM order_rows"
 
-INCREMENTAL_FIRST_RUN_ROWS = f"SELECT {_ORDER_COLUMNS_READ_BACK} FROM order_rows WHERE created_at IS NOT NULL"
+INCREMENTAL_FIRST_RUN_ROWS = "SELECT * FROM order_rows WHERE created_at IS NOT NULL"
 
 RECONCILE_SNAPSHOT_COUNTS = """
 SELECT NULLIF(order_status, '') AS order_status,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import MIN_ROWS_DEFAULT, ORDER_STATUSES
 from orderlake.operators import quality, reports
-from orderlake.sources.jdbc import JdbcSource, read_key_ranges
+from orderlake.sources.jdbc import JdbcSource, read_balanced_ranges, read_key_ranges
 from orderlake.sources.snapshot import default_run_id, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -59,20 +59,15 @@ def extract_snapshot(
     root: str,
     run_id: str | None = None,
     min_row_count: int = MIN_ROWS_DEFAULT,
-    rebalance: bool = False,
 ) -> ExtractResult:
-    """Writes ``source`` as one run under ``root``, evaluates the quality suite, verifies the count.
-
-    ``rebalance`` evens out the written files per status at the cost of one shuffle (see
-    ``write_snapshot``).
-    """
+    """Writes ``source`` as one run under ``root``, evaluates the quality suite, verifies the count."""
     run_id = run_id or default_run_id()
     rules = _observed_rules(min_row_count)
     observation = Observation(f"extract-{run_id}")
     metrics = [r.passes(r.observed).alias(f"rule_{i}") for i, r in enumerate(rules)]
     metrics.append(F.count(F.lit(1)).alias("rows_read"))
     metrics.append(F.count_if(F.col("order_status") == "").alias("empty_status"))
-    path = write_snapshot(source.observe(observation, *metrics), root, run_id, rebalance=rebalance)
+    path = write_snapshot(source, root, run_id, observation=observation, metrics=metrics)
     observed = observation.get
 
     written = read_snapshot(source.sparkSession, path)
@@ -142,8 +137,14 @@ def extract_from_database(
     key: str = "order_id",
     num_partitions: int = 4,
     fetch_size: int = 1000,
+    balanced: bool = True,
 ) -> ExtractResult:
-    """The extract job against a source database: probe the key bounds, read the table in
-    parallel key ranges (one read; an empty table in one task), then write, check and verify."""
-    rows = read_key_ranges(spark, source, key=key, num_partitions=num_partitions, fetch_size=fetch_size)
+    """The extract job against a source database: read the table once in parallel key ranges, then
+    write, check and verify.
+
+    Balanced ranges hold similar numbers of rows, however sparse the keys are. They need a database
+    that computes quantiles; without ``balanced`` only the smallest and largest key are asked for.
+    """
+    read = read_balanced_ranges if balanced else read_key_ranges
+    rows = read(spark, source, key=key, num_partitions=num_partitions, fetch_size=fetch_size)
     return extract_snapshot(rows, root, run_id, min_row_count)

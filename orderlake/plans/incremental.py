@@ -14,11 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orderlake.sources.snapshot import read_snapshot, write_snapshot
+from orderlake.sources.tables import read_if_present
 
 MARK_FOLDER = "_marks"
 
@@ -38,9 +38,8 @@ def _marks_path(root: str) -> str:
 
 def committed_mark(spark: SparkSession, root: str) -> tuple[int, int | None]:
     """The latest committed ``(sequence, mark in epoch microseconds)``; ``(0, None)`` at first."""
-    try:
-        marks = spark.read.parquet(_marks_path(root))
-    except AnalysisException:
+    marks = read_if_present(spark, _marks_path(root), "mark bigint, run_id string, committed_at timestamp, seq int")
+    if marks is None:
         return 0, None
     latest = marks.orderBy(F.desc("seq")).select("seq", "mark").first()
     if latest is None:
@@ -75,22 +74,24 @@ def rows_after(source: DataFrame, mark: int | None) -> DataFrame:
     return source.where(created > F.timestamp_micros(F.lit(mark)))
 
 
-def incremental_extract(source: DataFrame, root: str, rebalance: bool = False) -> IncrementalResult:
+def incremental_extract(source: DataFrame, root: str) -> IncrementalResult:
     """Writes the rows after the committed mark as a new run, then commits the new mark."""
     spark = source.sparkSession
     seq, mark = committed_mark(spark, root)
     run_id = run_id_after(mark)
-    observation = Observation(f"incremental-{run_id}")
-    batch = rows_after(source, mark).observe(
-        observation, F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("created_at")).alias("newest")
-    )
-    path = write_snapshot(batch, root, run_id, rebalance=rebalance)
-    seen = observation.get
-    new_mark = seen["newest"] if seen["rows"] > 0 else mark
+    path = write_snapshot(rows_after(source, mark), root, run_id)
+    written = read_snapshot(spark, path).agg(F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("created_at")).alias("newest")).first()
+    new_mark = written["newest"] if written["rows"] > 0 else mark
     commit_mark(spark, root, seq + 1, new_mark, run_id)
-    return IncrementalResult(run_id, path, mark, new_mark, seen["rows"])
+    return IncrementalResult(run_id, path, mark, new_mark, written["rows"])
 
 
-def read_incremental_run(spark: SparkSession, result: IncrementalResult) -> DataFrame:
-    """The rows of the run an incremental extract wrote."""
-    return read_snapshot(spark, result.path)
+def extracted_rows(source: DataFrame, result: IncrementalResult) -> DataFrame:
+    """The source rows an incremental extract took, as the source has them.
+
+    The run itself can't tell an empty status from a missing one, since both name the same folder.
+    """
+    rows = rows_after(source, result.previous_mark)
+    if result.new_mark is None:
+        return rows.limit(0)
+    return rows.where(F.col("created_at") <= F.timestamp_micros(F.lit(result.new_mark)))

@@ -1,27 +1,8 @@
-"""Synthetic orders for seeding a source table, generated in parallel and repeatable.
+"""Made-up orders for trials at any size.
 
-Rows come from ``spark.range`` and every random draw is a hash of ``(seed, order id, draw
-name)`` rather than ``rand()``: the same seed gives the same rows whatever the partition count
-or cluster. A draw ``u`` is uniform on [0, 1): the low 53 bits of an xxHash64 of those three
-values, computed in the JVM without building any string. ``pick(k)`` is
-``rint(u * k)``, which gives 0..k with the two end values at half weight, like a float-to-int
-cast that rounds.
-
-Column rules (shares follow from the rules):
-
-* customer_name: one of 40 names; shipping_address ``unit/number street city, state postcode``
-  from pools of 10 streets, 10 cities and 8 states, unit 1-21, number 1-201, postcode 1000-9999.
-* order_amount: uniform on 0-300 when a first draw is below 0.7; otherwise uniform on 300-1,000
-  when a second draw is below 0.9; otherwise uniform on 1,000-5,000 (mean 370.5).
-* customer_rating: NULL 10%, else ``1 + pick(4)``; is_repeat_customer true 35%.
-* order_date: ``as_of - pick(730)`` days; created_at a separate date draw of the same kind at
-  ``8 + pick(14)`` hours and ``pick(59)`` minutes (UTC).
-* delivery_window: ``1 + pick(6)`` days; product_metadata: category from 10, ``SKU-`` and five
-  digits, quantity ``1 + pick(9)``, weight 0.10-20.00 kg, fragile 20%.
-* promo_codes: NULL 40%; else one code (70% of the rest) or two codes, from two pools of five.
-* order_status: twelve slots picked by ``pick(11)``: delivered in four, shipped in three,
-  processing in two, then pending, cancelled and refunded (7/22, 6/22, 4/22, 2/22, 2/22, 1/22).
-* delivery_lat uniform on -43.6 to -27.8 and delivery_lon on 113.3 to 154.0, six decimals.
+Every value is drawn from a hash of the seed, the order's id and the column's name, so the same seed gives
+the same rows whatever the number of partitions. The shop sells camping gear; nothing here describes a real
+one.
 """
 
 from __future__ import annotations
@@ -33,104 +14,49 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FIELDS
 
-# Value pools of this generator (names are built from 8 given names and 5 family names).
-GIVEN_NAMES = ("Ada", "Bram", "Cleo", "Dov", "Edda", "Finn", "Greta", "Hugo")
-FAMILY_NAMES = ("Arden", "Bexley", "Corrin", "Dalby", "Ellery")
-CUSTOMER_NAMES = tuple(f"{g} {f}" for f in FAMILY_NAMES for g in GIVEN_NAMES)
-STREETS = ("Mill Lane", "Harbour Road", "Station Street", "Orchard Way", "Bridge Street",
-           "Church Road", "Kiln Row", "Quarry Lane", "Beacon Drive", "Tannery Close")
-CITIES = ("Ashford", "Bramley", "Carrow", "Dunmere", "Elstow",
-          "Fenwick", "Glenmoor", "Holbrook", "Ivydale", "Kestle")
-STATES = ("NT", "QC", "SV", "WR", "EL", "NR", "HT", "CP")
-CATEGORIES = ("audio", "apparel", "books", "kitchen", "outdoor",
-              "beauty", "games", "pantry", "motoring", "garden")
-PROMO_CODES_FIRST = ("SAVE10", "HELLO5", "SPRING20", "QUICK15", "GOLD30")
-PROMO_CODES_SECOND = ("PLUS5", "LOYAL10", "FIRST25", "FRIEND10", "PAIR15")
-# Status slots in pick order: 4 delivered, 3 shipped, 2 processing, pending, cancelled, refunded.
-STATUS_SLOTS = ("delivered", "delivered", "delivered", "delivered", "shipped", "shipped", "shipped",
-                "processing", "processing", "pending", "cancelled", "refunded")
+GOODS = ("boots", "canoe", "compass", "hammock", "lantern", "stove", "tent")
+# Orders per hundred in each status.
+STATUS_WEIGHTS = {"pending": 8, "processing": 12, "shipped": 20, "delivered": 50, "cancelled": 6, "refunded": 4}
 
 
 def generate_orders(
-    spark: SparkSession,
-    n: int = 1000,
-    seed: int = 0,
-    as_of: dt.date | None = None,
-    num_partitions: int | None = None,
+    spark: SparkSession, n: int = 1000, seed: int = 0, as_of: dt.date | None = None, num_partitions: int | None = None
 ) -> DataFrame:
-    """``n`` orders with ids 1..n, as the order table's fifteen columns."""
-    as_of = as_of or dt.date.today()
-    ids = spark.range(1, n + 1, numPartitions=num_partitions)
-
-    def u(salt: str) -> Column:
-        bits = F.xxhash64(F.lit(seed), F.col("id"), F.lit(salt)).bitwiseAND(F.lit((1 << 53) - 1))
-        return bits.cast("double") / float(1 << 53)
+    """``n`` orders with ids 1 to ``n`` from the two years before ``as_of``, valid by the table's rules.
 
-    def pick(k: int, salt: str) -> Column:
-        return F.rint(u(salt) * k).cast("int")
+    Amounts run from 5 to 5,000, small ones being the more frequent. One order in eight has no rating,
+    half have no promo code.
+    """
 
-    def choose(pool: tuple[str, ...], salt: str) -> Column:
-        return F.element_at(F.array(*[F.lit(v) for v in pool]), pick(len(pool) - 1, salt) + 1)
+    def draw(name: str) -> Column:
+        """Uniform on [0, 1)."""
+        return F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(name)), F.lit(1 << 40)) / float(1 << 40)
 
-    def money(x: Column, scale: int = 2) -> Column:
-        return F.round(x.cast("decimal(20,10)"), scale)
+    def whole(name: str, low: int, high: int) -> Column:
+        """A whole number from ``low`` up to, but not including, ``high``."""
+        return (low + F.floor(draw(name) * (high - low))).cast("int")
 
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit("uuid")))
-    uuid_text = F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
-        F.concat(F.lit("a"), F.substring(h, 18, 3)), F.substring(h, 21, 12),
-    )
-    address = F.format_string(
-        "%d/%d %s %s, %s %d",
-        F.rint(u("unit") * 20 + 1).cast("int"),
-        F.rint(u("number") * 200 + 1).cast("int"),
-        choose(STREETS, "street"),
-        choose(CITIES, "city"),
-        choose(STATES, "state"),
-        1000 + pick(8999, "postcode"),
-    )
-    amount = money(
-        F.when(u("amount_tier_1") < 0.7, u("amount_small") * 300)
-        .when(u("amount_tier_2") < 0.9, 300 + u("amount_medium") * 700)
-        .otherwise(1000 + u("amount_large") * 4000)
-    )
-    order_date = F.date_sub(F.lit(as_of), pick(730, "order_date"))
-    created_day = F.date_sub(F.lit(as_of), pick(730, "created_date"))
-    created_at = F.timestamp_seconds(
-        F.unix_date(created_day).cast("bigint") * 86400
-        + (8 + pick(14, "created_hour")) * 3600
-        + pick(59, "created_minute") * 60
-    )
-    days = 1 + pick(6, "delivery_days")
-    metadata = F.to_json(
-        F.struct(
-            F.concat(F.lit("SKU-"), F.lpad(pick(99999, "sku").cast("string"), 5, "0")).alias("sku"),
-            choose(CATEGORIES, "category").alias("category"),
-            (1 + pick(9, "quantity")).alias("quantity"),
-            money(0.1 + u("weight") * 19.9).cast("decimal(4,2)").alias("weight_kg"),
-            (u("fragile") < 0.2).alias("is_fragile"),
-        )
-    )
-    promo = (
-        F.when(u("promo_any") < 0.4, F.lit(None).cast("array<string>"))
-        .when(u("promo_two") < 0.7, F.array(choose(PROMO_CODES_FIRST, "promo_1")))
-        .otherwise(F.array(choose(PROMO_CODES_FIRST, "promo_1"), choose(PROMO_CODES_SECOND, "promo_2")))
-    )
-    columns = {
+    slots = F.array(*[F.lit(status) for status, weight in STATUS_WEIGHTS.items() for _ in range(weight)])
+    date = F.date_sub(F.lit(as_of or dt.date.today()), whole("age", 1, 731))
+    goods = F.array(*map(F.lit, GOODS))[whole("goods", 0, len(GOODS))]
+    digest = F.md5(F.concat_ws("/", F.lit(seed), "id"))
+    values = {
         "order_id": F.col("id"),
-        "order_uuid": uuid_text,
-        "customer_name": choose(CUSTOMER_NAMES, "name"),
-        "shipping_address": address,
-        "order_amount": amount,
-        "customer_rating": F.when(u("rated") < 0.9, 1 + pick(4, "rating")),
-        "is_repeat_customer": u("repeat") < 0.35,
-        "order_date": order_date,
-        "created_at": created_at,
-        "delivery_window": F.when(days == 1, F.lit("1 day")).otherwise(F.concat(days.cast("string"), F.lit(" days"))),
-        "product_metadata": metadata,
-        "promo_codes": promo,
-        "order_status": choose(STATUS_SLOTS, "status"),
-        "delivery_lat": money(-43.6 + u("lat") * 15.8, 6),
-        "delivery_lon": money(113.3 + u("lon") * 40.7, 6),
+        "order_uuid": F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-4$3-9$4-$5"),
+        "customer_name": F.format_string("Camper %d", whole("customer", 1, 5000)),
+        "shipping_address": F.format_string("%d/%d Pitch Way Site %d, CG %d", *[whole(x, 1, 99) for x in ("unit", "number", "site", "post")]),
+        "order_amount": F.round(5 * F.pow(F.lit(1000.0), draw("amount")), 2),
+        "customer_rating": F.when(draw("rated") >= 0.125, whole("rating", 1, 6)),
+        "is_repeat_customer": draw("repeat") < 0.4,
+        "order_date": date,
+        "created_at": F.timestamp_seconds(F.unix_date(date).cast("long") * 86400 + whole("second", 0, 86400)),
+        "delivery_window": F.format_string("%d days", whole("window", 2, 9)),
+        "product_metadata": F.to_json(
+            F.struct(goods.alias("category"), F.concat(F.upper(goods), whole("model", 10, 100)).alias("sku"), whole("quantity", 1, 6).alias("quantity"))
+        ),
+        "promo_codes": F.when(draw("promo") < 0.5, F.array(F.format_string("CAMP%d", whole("discount", 1, 10) * 5))),
+        "order_status": slots[whole("status", 0, sum(STATUS_WEIGHTS.values()))],
+        "delivery_lat": 45 + 10 * draw("lat"),
+        "delivery_lon": 5 + 10 * draw("lon"),
     }
-    return ids.select(*[columns[name].cast(dtype).alias(name) for name, dtype in ORDER_FIELDS])
+    return spark.range(1, n + 1, numPartitions=num_partitions).select(*[values[c].cast(t).alias(c) for c, t in ORDER_FIELDS])

@@ -95,7 +95,10 @@ def range_predicates(key: str, cut_points: Sequence[int]) -> list[str]:
 
 
 def quantile_bounds(spark: SparkSession, source: JdbcSource, key: str, num_partitions: int) -> list[int]:
-    """Cut points at the key's quantiles, computed by the database (PostgreSQL ``percentile_disc``)."""
+    """Cut points at the key's quantiles, computed by the database (PostgreSQL ``percentile_disc``);
+    none for a single partition."""
+    if num_partitions < 2:
+        return []
     fractions = ", ".join(f"{i / num_partitions:.6f}" for i in range(1, num_partitions))
     query = (
         f"(SELECT percentile_disc(ARRAY[{fractions}]) WITHIN GROUP (ORDER BY {key}) AS cuts "

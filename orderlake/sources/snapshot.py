@@ -1,16 +1,16 @@
 """Status-partitioned Parquet snapshot runs: ``<root>/run=<run_id>/order_status=<value>/``.
 
 Each run is a full copy of the order table. Writing a run overwrites that run's folder only,
-so runs under one root never affect each other. Rows are written where they lie, with no
-repartition by status: one status may hold a third of all rows, and a shuffle on it would send
-that third to one task. Each task writes one file per status it holds instead.
+so runs under one root never affect each other. Files are few and of even size, also when one status
+holds a third of all rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,26 +34,23 @@ def write_snapshot(
     root: str,
     run_id: str | None = None,
     partition_by: str = "order_status",
-    rebalance: bool = False,
+    observation: Observation | None = None,
+    metrics: Sequence[Column] = (),
 ) -> str:
     """Writes ``df`` as Snappy Parquet to one run, one folder per value of ``partition_by``.
 
     NULL and empty-string values go to the default NULL folder. Returns the run's path.
 
-    By default rows are written where they lie: no shuffle, but each task writes one file per
-    status it holds, so rare statuses leave many small files. ``rebalance`` shuffles by status
-    first with Spark's REBALANCE hint, which lets adaptive execution split a hot status into
-    several tasks and merge small ones, giving few, evenly sized files per status folder.
+    Rows are first spread by ``partition_by`` with Spark's REBALANCE hint: adaptive execution splits a
+    large status over several tasks and merges small ones, so the number of files follows the data's
+    size. ``observation`` collects ``metrics`` from the rows as the writing tasks receive them. Only
+    tasks that succeed count there, so a repeated stage before them changes nothing.
     """
     path = run_path(root, run_id or default_run_id())
-    if rebalance:
-        df = df.hint("rebalance", partition_by)
-    (
-        df.write.mode("overwrite")
-        .option("compression", "snappy")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    rows = df.hint("rebalance", partition_by)
+    if observation is not None:
+        rows = rows.observe(observation, *metrics)
+    rows.write.mode("overwrite").option("compression", "snappy").partitionBy(partition_by).parquet(path)
     return path
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.contract import CHANGE_COLUMNS, INTAKE_SCHEMA, ORDER_COLUMNS
 
@@ -17,6 +19,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None when nothing was written there yet.
+
+    Only a missing path means that; any other failure is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order table, its fifteen columns in table order."""
     return read_table(spark, tables_dir, "order_rows").select(*ORDER_COLUMNS)

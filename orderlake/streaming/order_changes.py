@@ -1,22 +1,12 @@
 """Streaming upserts of the change feed into the order table, and live status counts.
 
-Both jobs read the feed as a file stream in arrival order and survive restarts through their
-checkpoint: the source offsets (and, for the upsert, the state store) say which changes were
-consumed, and every micro-batch writes its output to a folder named by its batch id, so a batch
-replayed after a failure overwrites its own output instead of adding to it.
+Both jobs read the feed as a file stream and keep a log of changes: every micro-batch appends the latest
+change of each order it holds. Which change of an order counts is settled when the log is read (the one
+with the largest ``lsn``), so late and redelivered changes need no special care, no state sits in memory,
+and a batch costs what its own changes cost, however large the order table is.
 
-* ``upsert_order_changes`` keeps, in Spark's state store, the latest change of every order seen
-  (largest ``lsn``; redelivered and stale changes leave it unchanged) and appends each batch's
-  new winners to a change log. The current table is the base table merged with that log
-  (merge on read).
-* ``track_status_counts`` also needs each order's *previous* state, to retract its count. Each
-  batch looks it up in a status log of earlier batches (for the orders it touches only) and
-  writes per-status count deltas; the live counts are the base counts plus all deltas.
-
-Both logs grow with every change received. ``compact_change_log`` and ``compact_status_log``
-fold a log into its latest entry per order, so reads and per-batch lookups stay proportional to
-the orders touched rather than to the changes received. The streams run them every
-``compact_every`` batches; they may also run from another job while a stream runs.
+A batch writes to a folder named by its id. Replayed after a failure, it overwrites its own output.
+``compact_log`` folds the log into one change per order; readers then skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -24,277 +14,102 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from orderlake.contract import CHANGE_SCHEMA, IMAGE_COLUMNS, OP_DELETE
 from orderlake.operators.changes import apply_changes, latest_changes
-from orderlake.operators.joins import join_small_side
-
-CHANGE_LOG = "changelog"
-STATUS_DELTAS = "status_deltas"
-STATUS_LOG = "status_log"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from orderlake.sources.tables import read_if_present
 
-_LOG_SCHEMA = "order_id bigint, lsn bigint, change_id bigint, op string, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in CHANGE_SCHEMA.fields if f.name in IMAGE_COLUMNS
-)
-_WINNER_SCHEMA = (
-    "order_id bigint, lsn bigint, change_id bigint, op string, order_status string, "
-    "had_previous boolean, previous_op string, previous_status string"
-)
-_STATUS_LOG_SCHEMA = "order_id bigint, lsn bigint, change_id bigint, op string, order_status string"
+# Batches between automatic compactions of a log.
+COMPACT_EVERY = 100
 
+_LOG_COLUMNS = ("order_id", "lsn", "change_id", "op", *IMAGE_COLUMNS)
+_LOG_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHANGE_SCHEMA.fields if f.name in _LOG_COLUMNS)
 
-def read_change_stream(
-    spark: SparkSession,
-    feed_dir: str,
-    file_glob: str | None = None,
-    files_per_trigger: int = 1,
-) -> DataFrame:
-    """The change files under ``feed_dir`` as a stream, consumed in arrival (file) order."""
-    reader = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(feed_dir)
 
+def read_change_stream(spark: SparkSession, feed: str, files_per_trigger: int = 1) -> DataFrame:
+    """The change feed at ``feed``, a folder of Parquet files or a single one, as a stream.
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB (on local disk, checkpointed), so it may outgrow memory.
-
-    Only takes effect for queries started afterwards with a fresh checkpoint.
+    File streams only take a folder or a pattern. The last letter, put in brackets, makes the path a
+    pattern that fits both.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
-def _batch_folder(root: str, kind: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{kind}/batch_id={batch_id}"
-
-
-# ---------------------------------------------------------------- current table
-
-
-# Batches between automatic compactions of a stream's log.
-COMPACT_EVERY = 100
-
-
-def _due(batch_id: int, every: int | None) -> bool:
-    return bool(every) and (batch_id + 1) % every == 0
+    path = feed.rstrip("/")
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def upsert_order_changes(
+def log_changes(
     changes: DataFrame,
-    table_root: str,
-    checkpoint: str,
+    root: str,
+    carry: tuple[str, ...] = IMAGE_COLUMNS,
     available_now: bool = True,
     compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the upsert stream: latest change per order in state, new winners to the change log.
+    """Starts the stream that appends each batch's latest change per order to the log under ``root``.
 
-    Every ``compact_every`` batches the change log is compacted (None turns that off).
+    ``carry`` names the columns of the row image to keep. Every ``compact_every`` batches the log is
+    compacted (None turns that off). The checkpoint lies beside the log.
     """
-    latest = latest_changes(changes).select("order_id", "lsn", "change_id", "op", *IMAGE_COLUMNS)
-    spark = changes.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(table_root, CHANGE_LOG, batch_id))
-        if _due(batch_id, compact_every):
-            compact_change_log(spark, table_root)
+        latest_changes(batch, carry).write.mode("overwrite").parquet(f"{root}/log/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(batch.sparkSession, root, carry)
 
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def last_compaction(spark: SparkSession, root: str) -> int | None:
+    """The last batch id that a committed compaction covers, if there is any."""
+    commits = read_if_present(spark, f"{root}/compacted/commits", "through bigint")
+    return None if commits is None else commits.agg(F.max("through")).first()[0]
 
 
-def _last_compaction(spark: SparkSession, root: str, log: str) -> int | None:
-    """The batch id the latest committed compaction of ``log`` covers, if any."""
-    commits = _read_or_empty(spark, f"{root}/{log}_compacted/_commits", "through bigint")
-    return commits.agg(F.max("through")).first()[0]
-
-
-def read_log(spark: SparkSession, root: str, log: str, schema: str, before: int | None = None) -> DataFrame:
-    """A batch-keyed log: its latest committed compaction plus every later batch (all batches
-    when never compacted), optionally only what batches before ``before`` wrote. Columns:
-    ``schema``. A compaction that covers ``before`` or later is not used (a batch replayed
-    after a failure must not see its own earlier output); the raw batches are read instead.
-    """
-    root = root.rstrip("/")
-    through = _last_compaction(spark, root, log)
-    batches = _read_or_empty(spark, f"{root}/{log}", schema + ", batch_id bigint")
-    if before is not None:
-        batches = batches.where(F.col("batch_id") < before)
-    if through is None or (before is not None and through >= before):
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The latest compaction and all batches after it; columns not carried are null."""
+    through = last_compaction(spark, root)
+    batches = read_if_present(spark, f"{root}/log", f"{_LOG_SCHEMA}, batch_id bigint")
+    if batches is None:
+        return spark.createDataFrame([], _LOG_SCHEMA)
+    if through is None:
         return batches.drop("batch_id")
-    compacted = spark.read.schema(schema).parquet(f"{root}/{log}_compacted/through={through}")
+    compacted = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/compacted/through={through}")
     return compacted.unionByName(batches.where(F.col("batch_id") > through).drop("batch_id"))
 
 
-def compact_log(spark: SparkSession, root: str, log: str, schema: str, carry: list[str]) -> int | None:
-    """Folds every batch of ``log`` written so far into its latest entry per order.
-
-    The result goes to ``<log>_compacted/through=<batch id>``; a commit record written after it
-    makes it visible, so a compaction stopped half way is never read. Readers then skip the
-    batches it covers (by partition pruning). Returns the batch id covered, or None when the
-    log is empty. Safe while the stream runs: batches after the covered one are left alone.
-    """
-    root = root.rstrip("/")
-    batches = _read_or_empty(spark, f"{root}/{log}", schema + ", batch_id bigint")
-    through = batches.agg(F.max("batch_id")).first()[0]
-    if through is None:
-        return None
-    previous = _last_compaction(spark, root, log)
-    if previous is not None and previous >= through:
-        return previous
-    current = read_log(spark, root, log, schema, before=through + 1)
-    folded = latest_changes(current, carry).select(*[c.split(" ")[0] for c in schema.split(", ")])
-    folded.write.mode("overwrite").parquet(f"{root}/{log}_compacted/through={through}")
-    spark.createDataFrame([(through,)], "through bigint").write.mode("overwrite").parquet(
-        f"{root}/{log}_compacted/_commits/through_{through}"
-    )
-    return through
-
-
-def read_change_log(spark: SparkSession, table_root: str) -> DataFrame:
-    """Every logged winner still relevant: ``order_id, lsn, change_id, op`` and the row image."""
-    return read_log(spark, table_root, CHANGE_LOG, _LOG_SCHEMA)
+def compact_log(spark: SparkSession, root: str, carry: tuple[str, ...] = IMAGE_COLUMNS) -> int | None:
+    """Folds all batches written so far into one change per order; the last batch id, None if none.
 
-
-def compact_change_log(spark: SparkSession, table_root: str) -> int | None:
-    """Compacts the upsert stream's change log (see ``compact_log``)."""
-    return compact_log(spark, table_root, CHANGE_LOG, _LOG_SCHEMA, list(IMAGE_COLUMNS))
-
-
-def compact_status_log(spark: SparkSession, root: str) -> int | None:
-    """Compacts the status-count stream's status log (see ``compact_log``)."""
-    return compact_log(spark, root, STATUS_LOG, _STATUS_LOG_SCHEMA, ["order_status"])
-
-
-def current_orders(base: DataFrame, table_root: str) -> DataFrame:
-    """The base table merged with the change log: the current order table."""
-    return apply_changes(base, read_change_log(base.sparkSession, table_root))
-
-
-# ---------------------------------------------------------------- live status counts
-
-
-def status_deltas(winners: DataFrame, base: DataFrame) -> DataFrame:
-    """Per-status count changes caused by one batch of winning changes.
-
-    +1 for each winner's status unless it is a delete; -1 for the status it replaces; and for
-    an order touched for the first time, -1 for each of its base-table rows.
+    A commit record written after the result makes it visible, so a compaction stopped half way is
+    never read. Batches that a running stream adds meanwhile are left alone.
     """
-    not_deleted = F.col("op") != OP_DELETE
-    was_live = F.col("had_previous") & (F.col("previous_op") != OP_DELETE)
-    moves = winners.select(
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(not_deleted, F.struct(F.col("order_status").alias("order_status"), F.lit(1).alias("delta"))),
-                    F.when(was_live, F.struct(F.col("previous_status").alias("order_status"), F.lit(-1).alias("delta"))),
-                )
-            )
-        ).alias("m")
-    ).select("m.*")
-    first_touch = winners.where(~F.col("had_previous")).select("order_id")
-    replaced = join_small_side(base.select("order_id", "order_status"), first_touch, "order_id", "left_semi")
-    removed = replaced.select("order_status", F.lit(-1).alias("delta"))
-    return (
-        moves.unionByName(removed)
-        .groupBy("order_status")
-        .agg(F.sum("delta").cast("bigint").alias("delta"))
-        .where(F.col("delta") != 0)
-    )
+    batches = read_if_present(spark, f"{root}/log", f"{_LOG_SCHEMA}, batch_id bigint")
+    newest = None if batches is None else batches.agg(F.max("batch_id")).first()[0]
+    done = last_compaction(spark, root)
+    if newest is None or (done is not None and done >= newest):
+        return done
+    since = batches.where((F.col("batch_id") <= newest) & (F.col("batch_id") > (-1 if done is None else done))).drop("batch_id")
+    if done is not None:
+        since = since.unionByName(spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/compacted/through={done}"))
+    latest_changes(since, carry).write.mode("overwrite").parquet(f"{root}/compacted/through={newest}")
+    commit = spark.createDataFrame([(newest,)], "through bigint").coalesce(1)
+    commit.write.mode("overwrite").parquet(f"{root}/compacted/commits/commit={newest}")
+    return newest
 
 
-def _status_winners(batch: DataFrame, log: DataFrame) -> DataFrame:
-    """The batch's latest change per order that is newer than the order's logged one, with the
-    logged one it replaces (``had_previous, previous_op, previous_status``).
+def current_orders(base: DataFrame, root: str) -> DataFrame:
+    """The order table with the logged changes merged in."""
+    return apply_changes(base, read_log(base.sparkSession, root))
 
-    ``log`` holds earlier winners (``order_id, lsn, change_id, op, order_status``)."""
-    new = latest_changes(batch, ["order_status"])
-    touched = join_small_side(log, new.select("order_id"), "order_id", "left_semi")
-    previous = latest_changes(touched, ["order_status"]).select(
-        "order_id",
-        F.col("lsn").alias("_prev_lsn"),
-        F.col("change_id").alias("_prev_change_id"),
-        F.col("op").alias("previous_op"),
-        F.col("order_status").alias("previous_status"),
-    )
-    joined = new.join(previous, "order_id", "left")
-    newer = F.col("_prev_lsn").isNull() | (
-        F.struct("lsn", "change_id") > F.struct(F.col("_prev_lsn"), F.col("_prev_change_id"))
-    )
-    return joined.where(newer).select(
-        "order_id",
-        "lsn",
-        "change_id",
-        "op",
-        "order_status",
-        F.col("_prev_lsn").isNotNull().alias("had_previous"),
-        "previous_op",
-        "previous_status",
-    )
 
+def live_status_counts(base: DataFrame, root: str) -> DataFrame:
+    """Current orders per status, largest first; needs only ``order_status`` in the log.
 
-def track_status_counts(
-    changes: DataFrame,
-    base: DataFrame,
-    root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
-) -> StreamingQuery:
-    """Starts the status-count stream.
-
-    Each micro-batch finds, per order it touches, its latest change; looks up the order's
-    previous winner in the status log of earlier batches (only the touched orders' keys are
-    matched, broadcast when small); keeps the changes that are newer; and writes them to the
-    log and their per-status count deltas next to it, both under folders named by the batch
-    id. A batch replayed after a failure sees the same earlier log and overwrites its own
-    folders, so every change counts exactly once. All of it runs in the JVM. Every
-    ``compact_every`` batches the status log is compacted (None turns that off).
+    Orders the log names count with their latest status, all others with that of the order table.
     """
-    spark = changes.sparkSession
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_log(spark, root, STATUS_LOG, _STATUS_LOG_SCHEMA, before=batch_id)
-        winners = _status_winners(batch.select("order_id", "lsn", "change_id", "op", "order_status"), earlier)
-        folder = _batch_folder(root, STATUS_LOG, batch_id)
-        winners.write.mode("overwrite").parquet(folder)
-        written = spark.read.schema(_WINNER_SCHEMA).parquet(folder)
-        status_deltas(written, base).write.mode("overwrite").parquet(_batch_folder(root, STATUS_DELTAS, batch_id))
-        if _due(batch_id, compact_every):
-            compact_status_log(spark, root)
-
-    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def live_status_counts(base: DataFrame, root: str) -> DataFrame:
-    """Current orders per status: base counts plus every batch's deltas; empty statuses absent."""
-    spark = base.sparkSession
-    base_counts = base.groupBy("order_status").agg(F.count(F.lit(1)).alias("delta"))
-    try:
-        deltas = spark.read.schema("order_status string, delta bigint").parquet(
-            f"{root.rstrip('/')}/{STATUS_DELTAS}"
-        )
-    except AnalysisException:
-        deltas = spark.createDataFrame([], "order_status string, delta bigint")
-    return (
-        base_counts.unionByName(deltas.select("order_status", "delta"))
-        .groupBy("order_status")
-        .agg(F.sum("delta").cast("bigint").alias("count"))
-        .where(F.col("count") > 0)
-        .orderBy(F.desc("count"), F.asc_nulls_last("order_status"))
-    )
+    latest = latest_changes(read_log(base.sparkSession, root), ["order_status"])
+    untouched = base.select("order_id", "order_status").join(latest.select("order_id"), "order_id", "left_anti")
+    live = untouched.unionByName(latest.where(F.col("op") != OP_DELETE).select("order_id", "order_status"))
+    counts = live.groupBy("order_status").agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.desc("count"), F.asc_nulls_last("order_status"))

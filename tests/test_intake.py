@@ -215,7 +215,7 @@ def test_values_defaults_and_checks(spark):
         '{"order_id": 16, "customer_na',
         _with(order_id=7, customer_name="Retry"),
     ]
-    conformed = conform.conform_intake(_intake(spark, payloads), reserved_max=999)
+    conformed = conform.conform_intake(_intake(spark, payloads), spark.range(999, 1000).toDF("order_id"))
     rows = {r["intake_id"]: r for r in conformed.collect()}
     first = rows[1]
     assert first["reasons"] == []
@@ -272,7 +272,7 @@ def test_text_columns_take_any_scalar_as_text(spark):
         _with(order_id=21, customer_name=123, delivery_window="1 week", order_uuid="not-a-uuid"),
         _with(order_id=22, shipping_address={"street": "x"}),
     ]
-    rows = {r["intake_id"]: r for r in conform.conform_intake(_intake(spark, payloads), reserved_max=999).collect()}
+    rows = {r["intake_id"]: r for r in conform.conform_intake(_intake(spark, payloads), spark.range(999, 1000).toDF("order_id")).collect()}
     assert rows[1]["reasons"] == []
     assert (rows[1]["customer_name"], rows[1]["delivery_window"], rows[1]["order_uuid"]) == ("123", "1 week", "not-a-uuid")
     assert rows[2]["reasons"] == ["cast:shipping_address"]
@@ -299,3 +299,76 @@ def test_load_stopped_before_its_ledger_appends_once_on_rerun(spark, data_dir, s
     loaded = intake_plan.read_loaded_orders(spark, table)
     assert loaded.count() == result.accepted == result.appended
     assert loaded.groupBy("order_id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize(
+    ("payload", "reasons"),
+    [
+        (_with() + " trailing", ["payload:not_json"]),
+        (_with() + ", {}", ["payload:not_json"]),
+        ("1], [2", ["payload:not_json"]),
+        (" \r\n\t" + _with() + "\n", []),
+        (_with()[:-1] + ', "customer_name": "Second"}', []),
+        ("\n[1]", ["payload:not_an_object"]),
+        ("null", ["payload:not_an_object"]),
+    ],
+)
+def test_payload_must_be_one_whole_json_object(spark, payload, reasons):
+    row = conform.conform_intake(_intake(spark, [payload])).first()
+    assert row["reasons"] == reasons
+    if "Second" in payload:
+        assert row["customer_name"] == "Second"
+
+
+def test_metadata_reports_judge_json_alike(spark):
+    from orderlake.operators.metadata import parse_product_metadata
+    from orderlake.operators.reports import category_breakdown
+
+    texts = ['\n{"category": "a"}', '{"category": "a"} x', '{"category": "b", "category": "a"}', '{"category": "a"}, {}']
+    rows = spark.createDataFrame([(i, t, Decimal("1.00")) for i, t in enumerate(texts)], "order_id long, product_metadata string, order_amount decimal(12,2)")
+    assert [r["category"] for r in parse_product_metadata(rows).orderBy("order_id").collect()] == ["a", None, "a", None]
+    assert {r["category"]: r["orders"] for r in category_breakdown(rows).collect()} == {"a": 2, None: 2}
+
+
+def test_largest_possible_key_stops_nothing(spark):
+    top = 2**63 - 1
+    payloads = [_with(order_id=top), _with(order_id=top, order_amount=-1), _with(order_id=...), _with(order_id=30)]
+    rows = {r["intake_id"]: r for r in conform.conform_intake(_intake(spark, payloads)).collect()}
+    assert rows[1]["reasons"] == [] and "non_negative:order_amount" in rows[2]["reasons"]
+    assert rows[3]["reasons"] == [] and rows[3]["order_id"] > 30 and rows[4]["reasons"] == []
+
+
+def test_retry_in_a_later_load_is_rejected(spark, scratch_dir):
+    table, quarantine = f"{scratch_dir}/orders", f"{scratch_dir}/quarantine"
+    both = _intake(spark, [_with(), _with(customer_name="Retry"), _with(order_id=8), _with(order_id=...)])
+    first = intake_plan.load_intake(both.where("intake_id = 1"), table, quarantine)
+    held = both.limit(0).select(F.lit(8).cast("long").alias("order_id")).union(spark.range(8, 9).toDF("order_id"))
+    second = intake_plan.load_intake(both, table, quarantine, held)
+    assert (first.accepted, first.rejected) == (1, 0)
+    assert (second.records_read, second.accepted, second.rejected, second.appended) == (4, 2, 2, 1)
+    loaded = [r["order_id"] for r in intake_plan.read_loaded_orders(spark, table).collect()]
+    assert len(loaded) == len(set(loaded)) == 2 and 8 not in loaded
+    assert {r["intake_id"]: r["reasons"] for r in spark.read.parquet(quarantine).collect()} == {
+        2: ["unique:order_id"], 3: ["unique:order_id"]}
+
+
+def test_records_that_arrive_after_a_stopped_load_are_loaded_once(spark, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    table, quarantine = f"{scratch_dir}/orders", f"{scratch_dir}/quarantine"
+    records = _intake(spark, [_with(order_id=i) for i in (7, 8, 20)])
+    real_parquet = DataFrameWriter.parquet
+
+    def stop_at_ledger(self, path, *args, **kwargs):
+        if "/_ledger/" in path:
+            raise RuntimeError("stopped before the ledger was written")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_ledger)
+    with pytest.raises(RuntimeError):
+        intake_plan.load_intake(records.where("intake_id < 3"), table, quarantine)
+    assert intake_plan.read_loaded_orders(spark, table).count() == 0
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    result = intake_plan.load_intake(records, table, quarantine)
+    assert (result.records_read, result.accepted, result.rejected) == (3, 3, 0)
+    assert sorted(r["order_id"] for r in intake_plan.read_loaded_orders(spark, table).collect()) == [7, 8, 20]

@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 
 from orderlake.contract import ORDER_SCHEMA, ORDER_STATUSES, REQUIRED_COLUMNS
 from orderlake.operators import quality
-from orderlake.operators.joins import join_small_side
 from orderlake.sources.tables import read_order_rows
 from tests.helpers import assert_same_rows
 
@@ -70,12 +69,3 @@ def test_suite_and_quarantine_match_python(spark, rows):
         )
         flagged += broken
     assert quality.quarantine_rows(df).count() == flagged
-
-
-def test_guarded_join_gives_the_same_rows_on_both_paths(spark, data_dir):
-    orders = read_order_rows(spark, os.path.join(data_dir, "odd"))
-    repeats = quality.repeated_keys(orders)
-    broadcast = join_small_side(orders, repeats, "order_id", "left").collect()
-    merged = join_small_side(orders, repeats, "order_id", "left", row_limit=0).collect()
-    assert_same_rows(broadcast, merged)
-    assert sum(1 for r in merged if r["_key_repeats"]) > 0

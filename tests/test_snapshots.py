@@ -116,8 +116,8 @@ def test_incremental_resumes_from_committed_mark(spark, scratch_dir):
     snapshot.write_snapshot(incremental.rows_after(source, mark), scratch_dir, incremental.run_id_after(mark))
     # ... is restarted, and writes the same rows to the same run, once.
     r2 = incremental.incremental_extract(source, scratch_dir)
-    got = sorted(r[0] for r in incremental.read_incremental_run(spark, r2).collect())
-    assert got == [4, 5]
+    assert sorted(r[0] for r in incremental.extracted_rows(source, r2).collect()) == [4, 5]
+    assert sorted(r[0] for r in snapshot.read_snapshot(spark, r2.path).collect()) == [4, 5]
     assert r2.previous_mark == r1.new_mark
     runs = spark.read.parquet(scratch_dir).groupBy("order_id").count().where("count > 1")
     assert runs.count() == 0
@@ -163,18 +163,46 @@ def test_quarantine_rule_order_on_made_up_rows(spark):
     assert list(quality.quarantine_rows(df).columns) == [*ORDER_COLUMNS, "failed_rules"]
 
 
-def test_rebalanced_write_holds_the_same_rows(spark, data_dir, scratch_dir):
+def test_number_of_files_does_not_follow_the_tasks(spark, data_dir, scratch_dir):
     orders = read_order_rows(spark, os.path.join(data_dir, "odd"))
-    plain = snapshot.write_snapshot(orders, scratch_dir, "plain")
-    balanced = snapshot.write_snapshot(orders.repartition(16), scratch_dir, "balanced", rebalance=True)
-    a = snapshot.read_snapshot(spark, plain).collect()
-    b = snapshot.read_snapshot(spark, balanced).collect()
-    assert_same_rows(a, b)
-    files = [f for _, _, fs in os.walk(balanced) for f in fs if f.endswith(".parquet")]
-    statuses = spark.read.parquet(balanced).select("order_status").distinct().count()
+    run = snapshot.write_snapshot(orders.repartition(16), scratch_dir, "balanced")
+    emptied = orders.withColumn("order_status", F.nullif("order_status", F.lit("")))
+    assert_same_rows(snapshot.read_snapshot(spark, run).collect(), emptied.collect())
+    files = [f for _, _, fs in os.walk(run) for f in fs if f.endswith(".parquet")]
+    statuses = spark.read.parquet(run).select("order_status").distinct().count()
     assert len(files) <= 2 * statuses
 
 
+def test_incremental_extract_returns_source_rows_unchanged(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    dated = read_order_rows(spark, tables).where("created_at is not null").collect()
+    assert any(r["order_status"] == "" for r in dated)
+    assert_same_rows(jobs.incremental_extract_orders(spark, tables).collect(), dated)
+
+
+def test_table_is_replaced_by_rows_of_itself(spark, scratch_dir):
+    from orderlake.sources.catalog import replace_order_table
+
+    rows = spark.createDataFrame([_order(i, "delivered") for i in range(10)], ORDER_SCHEMA)
+    name, place = "orderlake_swap.orders", f"{scratch_dir}/orderlake_swap.db"
+    table = replace_order_table(rows, name, "It's a table", place)
+    kept = replace_order_table(table.where("order_id < 4"), name, None, place)
+    assert sorted(r["order_id"] for r in kept.collect()) == [0, 1, 2, 3]
+    failing = kept.withColumn("customer_name", F.raise_error(F.lit("this write fails")).cast("string"))
+    with pytest.raises(Exception, match="this write fails"):
+        replace_order_table(failing, name, None, place)
+    assert spark.table(name).count() == 4
+    assert spark.sql("SHOW TABLES IN orderlake_swap").count() == 1
+
+
+def test_runs_that_differ_in_the_sign_of_zero_are_equal(spark):
+    from orderlake.operators.changes import run_diff
+
+    rows = spark.createDataFrame([_order(1, "delivered")], ORDER_SCHEMA)
+    zero = lambda sign: rows.withColumn("delivery_lat", F.lit(sign * 0.0).cast("float")).withColumn("delivery_lon", F.lit(sign * 0.0))
+    assert run_diff(zero(1), zero(-1)).count() == 0
+
+
 def test_extract_fails_when_the_written_count_differs(spark, scratch_dir, monkeypatch):
     rows = [_order(i, "delivered") for i in range(1, 6)]
     real_read = extract.read_snapshot

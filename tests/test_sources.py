@@ -143,4 +143,11 @@ def test_extract_from_database_reads_once_and_verifies(spark, data_dir, scratch_
     monkeypatch.setattr(DataFrameReader, "jdbc", recorder)
     result = extract.extract_from_database(spark, _source(), scratch_dir, run_id="db", num_partitions=16)
     assert result.rows_read == result.rows_written == rows.count()
+    quantiles, scan = recorder.calls
+    assert "percentile_disc" in quantiles["table"] and len(scan["predicates"]) == 4
+    recorder.calls.clear()
+    extract.extract_from_database(spark, _source(), scratch_dir, run_id="even", num_partitions=16, balanced=False)
     assert [c["partitions"] for c in recorder.calls] == [None, 16]
+    recorder.calls.clear()
+    assert jdbc.read_balanced_ranges(spark, _source(), num_partitions=1).count() == rows.count()
+    assert [c["predicates"] for c in recorder.calls] == [["1 = 1"]]

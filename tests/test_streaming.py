@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.sources.tables import read_order_rows
@@ -40,7 +41,27 @@ def _write_feed_parts(source: str, target: str, parts: int, first: int, last: in
         pq.write_table(table.slice(i * size, size), os.path.join(target, f"part-{i:03d}.parquet"))
 
 
-def test_restart_from_checkpoint_gives_the_same_result(spark, data_dir, scratch_dir):
+def _expect_final_state(base, tables, table_root, counts_root):
+    _, expected = duckdb_rows(duckdb_sql.STREAM_ORDER_CHANGES, tables)
+    assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
+    _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
+    assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
+
+
+def test_feed_in_several_files_gives_the_batch_merge(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "odd")
+    feed_dir = os.path.join(scratch_dir, "order_changes.parquet")
+    os.makedirs(feed_dir)
+    _write_feed_parts(os.path.join(tables, "order_changes.parquet"), feed_dir, parts=5, first=0, last=5)
+    os.symlink(os.path.join(tables, "order_rows.parquet"), os.path.join(scratch_dir, "order_rows.parquet"))
+    merged = jobs.apply_order_changes(spark, scratch_dir).collect()
+    assert_same_rows(jobs.stream_order_changes(spark, scratch_dir).collect(), merged)
+    _, counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
+    assert_same_rows(jobs.stream_status_counts(spark, scratch_dir).collect(), counts)
+
+
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_restart_from_checkpoint_gives_the_same_result(spark, data_dir, scratch_dir, compact_every):
     tables = os.path.join(data_dir, "odd")
     base = read_order_rows(spark, tables)
     feed_dir = os.path.join(scratch_dir, "feed")
@@ -50,9 +71,9 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, data_dir, scratch_
 
     def run_both():
         feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=2)
-        stream.upsert_order_changes(feed, table_root, table_root + "/_checkpoint").awaitTermination()
+        stream.log_changes(feed, table_root, compact_every=compact_every).awaitTermination()
         feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=2)
-        stream.track_status_counts(feed, base, counts_root, counts_root + "/_checkpoint").awaitTermination()
+        stream.log_changes(feed, counts_root, ("order_status",), compact_every=compact_every).awaitTermination()
 
     _write_feed_parts(source, feed_dir, parts=8, first=0, last=3)
     run_both()
@@ -60,44 +81,35 @@ def test_restart_from_checkpoint_gives_the_same_result(spark, data_dir, scratch_
     _write_feed_parts(source, feed_dir, parts=8, first=3, last=8)
     run_both()
     run_both()
-
-    _, expected = duckdb_rows(duckdb_sql.STREAM_ORDER_CHANGES, tables)
-    assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
-    _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
-    assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
-    batches = [d for d in os.listdir(os.path.join(table_root, "changelog")) if d.startswith("batch_id=")]
-    assert len(batches) >= 4
+    _expect_final_state(base, tables, table_root, counts_root)
+    assert (stream.last_compaction(spark, table_root) is None) == (compact_every is None)
 
 
-def test_compaction_keeps_results_and_survives_replays(spark, data_dir, scratch_dir):
+def test_reads_after_a_compaction_use_its_files(spark, data_dir, scratch_dir):
     tables = os.path.join(data_dir, "odd")
     base = read_order_rows(spark, tables)
     feed_dir = os.path.join(scratch_dir, "feed")
     os.makedirs(feed_dir)
-    table_root, counts_root = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "counts")
     source = os.path.join(tables, "order_changes.parquet")
 
-    def run_both():
-        feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
-        stream.upsert_order_changes(feed, table_root, table_root + "/_checkpoint").awaitTermination()
-        feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
-        stream.track_status_counts(feed, base, counts_root, counts_root + "/_checkpoint").awaitTermination()
+    def run(first, last):
+        _write_feed_parts(source, feed_dir, parts=6, first=first, last=last)
+        stream.log_changes(stream.read_change_stream(spark, feed_dir), scratch_dir).awaitTermination()
 
-    _write_feed_parts(source, feed_dir, parts=6, first=0, last=3)
-    run_both()
-    assert stream.compact_change_log(spark, table_root) == 2
-    assert stream.compact_status_log(spark, counts_root) == 2
-    # Reading a log as a replayed batch 1 would: the compaction covers it, so raw batches are used.
-    replay_view = stream.read_log(spark, counts_root, stream.STATUS_LOG, stream._STATUS_LOG_SCHEMA, before=1)
-    assert replay_view.count() == spark.read.parquet(os.path.join(counts_root, "status_log", "batch_id=0")).count()
-    _write_feed_parts(source, feed_dir, parts=6, first=3, last=6)
-    run_both()
-    stream.compact_change_log(spark, table_root)
+    assert stream.compact_log(spark, scratch_dir) is None
+    run(0, 3)
+    assert stream.compact_log(spark, scratch_dir) == stream.last_compaction(spark, scratch_dir) == 2
 
-    _, expected = duckdb_rows(duckdb_sql.STREAM_ORDER_CHANGES, tables)
-    assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
-    _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
-    assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
+    def files_read():
+        return {os.path.dirname(r[0]).rsplit("/", 1)[1] for r in stream.read_log(spark, scratch_dir).select(F.input_file_name()).distinct().collect()}
+
+    assert files_read() == {"through=2"}
+    run(3, 5)
+    assert files_read() == {"through=2", "batch_id=3", "batch_id=4"}
+    assert stream.compact_log(spark, scratch_dir) == 4
+    run(5, 6)
+    assert files_read() == {"through=4", "batch_id=5"}
+    _expect_final_state(base, tables, scratch_dir, scratch_dir)
 
 
 def test_batch_failing_after_its_log_write_is_replayed_once(spark, data_dir, scratch_dir, monkeypatch):
@@ -105,44 +117,19 @@ def test_batch_failing_after_its_log_write_is_replayed_once(spark, data_dir, scr
     base = read_order_rows(spark, tables)
     feed_dir = os.path.join(scratch_dir, "feed")
     os.makedirs(feed_dir)
-    root = os.path.join(scratch_dir, "counts")
     _write_feed_parts(os.path.join(tables, "order_changes.parquet"), feed_dir, parts=4, first=0, last=4)
-    real_deltas = stream.status_deltas
-    calls = {"n": 0}
-
-    def fail_second_batch(winners, base_rows):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("batch lost after its status log was written")
-        return real_deltas(winners, base_rows)
-
-    monkeypatch.setattr(stream, "status_deltas", fail_second_batch)
+    real_compaction = stream.compact_log
 
     def run():
-        feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
-        stream.track_status_counts(feed, base, root, root + "/_checkpoint").awaitTermination()
+        feed = stream.read_change_stream(spark, feed_dir)
+        stream.log_changes(feed, scratch_dir, compact_every=2).awaitTermination()
+
+    def fail(*args):
+        raise RuntimeError("batch lost after its log was written")
 
+    monkeypatch.setattr(stream, "compact_log", fail)
     with pytest.raises(Exception):
         run()
+    monkeypatch.setattr(stream, "compact_log", real_compaction)
     run()
-    _, expected = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
-    assert_same_rows(stream.live_status_counts(base, root).collect(), expected)
-
-
-def test_streams_compacting_every_second_batch_give_the_same_result(spark, data_dir, scratch_dir):
-    tables = os.path.join(data_dir, "odd")
-    base = read_order_rows(spark, tables)
-    feed_dir = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed_dir)
-    _write_feed_parts(os.path.join(tables, "order_changes.parquet"), feed_dir, parts=5, first=0, last=5)
-    table_root, counts_root = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "counts")
-    feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
-    stream.upsert_order_changes(feed, table_root, table_root + "/_checkpoint", compact_every=2).awaitTermination()
-    feed = stream.read_change_stream(spark, feed_dir, files_per_trigger=1)
-    stream.track_status_counts(feed, base, counts_root, counts_root + "/_checkpoint", compact_every=2).awaitTermination()
-    assert os.path.isdir(os.path.join(table_root, "changelog_compacted", "through=3"))
-    assert os.path.isdir(os.path.join(counts_root, "status_log_compacted", "through=3"))
-    _, expected = duckdb_rows(duckdb_sql.STREAM_ORDER_CHANGES, tables)
-    assert_same_rows(stream.current_orders(base, table_root).collect(), expected)
-    _, expected_counts = duckdb_rows(duckdb_sql.STREAM_STATUS_COUNTS, tables)
-    assert_same_rows(stream.live_status_counts(base, counts_root).collect(), expected_counts)
+    _expect_final_state(base, tables, scratch_dir, scratch_dir)
