@@ -8,10 +8,11 @@ the session's shared folder (``spark.checkpoint.dir``) and return what they wrot
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import changes, conform, metadata, quality, reports
+from orderlake.operators import changes, conform, customers, metadata, quality, reports
 from orderlake.plans import extract, incremental, report_job
 from orderlake.plans import intake as intake_plan
 from orderlake.session import fresh_path, use_utc
@@ -339,3 +340,49 @@ def intake_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def created_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders by days between order date and row creation, to size an extract's lookback."""
     return reports.created_lag_profile(_orders(spark, tables_dir))
+
+
+def promo_code_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and average spend per promo code, next to orders without one."""
+    return reports.promo_code_performance(_orders(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- customers
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table, one row per customer, written and read back."""
+    return _written(customers.customer_master(_orders(spark, tables_dir)), "customers")
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first order, how many customers order again in each later month."""
+    return customers.retention_cohorts(_orders(spark, tables_dir))
+
+
+def export_pseudonymised_orders(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Orders without personal details, written and read back.
+
+    The secret behind the pseudonyms comes from the session's ``spark.orderlake.pseudonymSecret`` unless
+    given. If that is unset, it gets a random one, and pseudonyms only agree within the session.
+    """
+    setting = "spark.orderlake.pseudonymSecret"
+    if secret is None and not spark.conf.get(setting, None):
+        spark.conf.set(setting, secrets.token_hex(32))
+    return _written(customers.pseudonymised_orders(_orders(spark, tables_dir), secret or spark.conf.get(setting)), "orders_pseudonymised")
+
+
+def on_time_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how many orders were delivered within their promised window."""
+    return changes.on_time_delivery(_orders(spark, tables_dir), read_order_changes(spark, tables_dir))
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with the time it was valid, written and read back."""
+    return _written(changes.version_history(_orders(spark, tables_dir), read_order_changes(spark, tables_dir)), "order_versions")

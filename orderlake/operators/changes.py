@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlake.contract import CHANGE_COLUMNS, IMAGE_COLUMNS, OP_DELETE, ORDER_COLUMNS
+from orderlake.contract import CHANGE_COLUMNS, IMAGE_COLUMNS, OP_DELETE, OP_INSERT, ORDER_COLUMNS
 from orderlake.functions.rows import row_digest
 from orderlake.session import fresh_path
 
@@ -170,3 +170,47 @@ def delivery_delay(changes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("changes"))
         .orderBy("commit_date", F.array_position(order, F.col("delay_bucket")))
     )
+
+
+def on_time_delivery(orders: DataFrame, changes: DataFrame, delivered: str = "delivered") -> DataFrame:
+    """Deliveries per month against the promised window: ``month, delivered, on_time, late, unknown``.
+
+    An order's delivery is its first change (by ``lsn``) to the status ``delivered``. Orders that the table
+    or an insert already shows as delivered are left out, as nobody knows when they arrived. Promised is
+    the change's ``created_at`` plus its window, ``N days`` or ``N days HH:MM:SS``; without either, or with
+    a window of another form, the delivery counts as unknown.
+    """
+    first = F.min(F.struct("lsn", "change_id", "commit_ts", "created_at", "delivery_window")).alias("d")
+    arrivals = changes.where(F.col("order_status") == delivered).groupBy("order_id").agg(first, F.max(F.col("op") == OP_INSERT).alias("known"))
+    before = orders.where(F.col("order_status") == delivered).select("order_id")
+    arrivals = arrivals.where(~F.col("known")).join(before, "order_id", "left_anti").select("d.*")
+    part = lambda i: F.nullif(F.regexp_extract("delivery_window", r"^(\d+) days?(?: (\d\d):(\d\d):(\d\d))?$", i), F.lit("")).cast("bigint")
+    seconds = part(1) * 86400 + F.coalesce(part(2) * 3600 + part(3) * 60 + part(4), F.lit(0))
+    spare = F.unix_micros("created_at") + seconds * 1_000_000 - F.unix_micros("commit_ts")
+    return arrivals.groupBy(F.date_format("commit_ts", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if(spare >= 0).alias("on_time"),
+        F.count_if(spare < 0).alias("late"),
+        F.count_if(spare.isNull()).alias("unknown"),
+    )
+
+
+def version_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version an order has had: its fifteen columns, ``lsn``, ``valid_from`` and ``valid_to``.
+
+    Rows of the table are the starting versions. Each change ends the version before it, and starts one
+    unless it is a delete. ``valid_to`` is NULL for what holds now. The order of an order's changes is
+    worked out on three narrow columns.
+    """
+    distinct = dedupe_changes(changes)
+    following = Window.partitionBy("order_id").orderBy("lsn", "change_id")
+    ends = distinct.select("order_id", "change_id", F.lead("commit_ts").over(following).alias("valid_to"))
+    first = distinct.groupBy("order_id").agg(F.min(F.struct("lsn", "change_id", "commit_ts")).alias("first"))
+    start = orders.join(first, "order_id", "left").select(
+        *ORDER_COLUMNS,
+        F.lit(None).cast("bigint").alias("lsn"),
+        F.lit(None).cast("timestamp").alias("valid_from"),
+        F.col("first.commit_ts").alias("valid_to"),
+    )
+    later = distinct.where(F.col("op") != OP_DELETE).join(ends, ["order_id", "change_id"])
+    return start.unionByName(later.select(*ORDER_COLUMNS, "lsn", F.col("commit_ts").alias("valid_from"), "valid_to"))

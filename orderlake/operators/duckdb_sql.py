@@ -336,3 +336,64 @@ SELECT CASE WHEN lag IS NULL THEN 'unknown'
     count(*) AS orders
 FROM lags GROUP BY 1
 """
+
+_CUSTOMERS = """
+SELECT *, lower(trim(customer_name, ' ')) AS customer_key FROM order_rows
+WHERE trim(customer_name, ' ') <> ''
+"""
+
+CUSTOMER_MASTER = f"""
+SELECT customer_key, count(DISTINCT customer_name) AS name_forms, count(DISTINCT order_id) AS orders,
+    min(order_date) AS first_order, max(order_date) AS last_order,
+    CAST(coalesce(sum(order_amount) FILTER (order_status = 'delivered'), 0) AS DECIMAL(23,2)) AS delivered_revenue
+FROM ({_CUSTOMERS}) GROUP BY customer_key
+"""
+
+CUSTOMER_RETENTION_COHORTS = f"""
+WITH c AS ({_CUSTOMERS}),
+f AS (SELECT customer_key, date_trunc('month', min(order_date)) AS cohort FROM c GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+    CAST(datediff('month', cohort, order_date) AS INTEGER) AS months_since,
+    count(DISTINCT customer_key) AS active_customers, any_value(cohort_size) AS cohort_size
+FROM c JOIN f USING (customer_key) JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
+PROMO_CODE_PERFORMANCE = """
+WITH coded AS (
+    SELECT order_amount, list_distinct(list_filter(
+        list_transform(promo_codes, lambda c: upper(trim(c, ' '))), lambda c: c <> '')) AS codes
+    FROM order_rows),
+listed AS (
+    SELECT order_amount, unnest(CASE WHEN len(codes) > 0 THEN codes ELSE [NULL] END) AS promo_code FROM coded)
+SELECT promo_code, count(*) AS orders, CAST(sum(order_amount) AS DECIMAL(23,2)) AS revenue,
+    CAST(round(sum(order_amount) / CAST(count(order_amount) AS DECIMAL(18,0)), 2) AS DECIMAL(13,2)) AS avg_spend
+FROM listed GROUP BY promo_code
+"""
+
+ON_TIME_DELIVERY = r"""
+WITH arrival AS (
+    SELECT order_id, arg_min(commit_ts, lsn) AS arrived, arg_min([created_at], lsn)[1] AS created,
+        arg_min([delivery_window], lsn)[1] AS window_text, bool_or(op = 'insert') AS known
+    FROM order_changes WHERE order_status = 'delivered' GROUP BY order_id),
+judged AS (
+    SELECT arrived, CASE WHEN regexp_matches(window_text, '^[0-9]+ days?( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
+        THEN created + CAST(window_text AS INTERVAL) END AS promised
+    FROM arrival WHERE NOT known AND order_id NOT IN (SELECT order_id FROM order_rows WHERE order_status = 'delivered'))
+SELECT strftime(arrived, '%Y-%m') AS month, count(*) AS delivered, count(*) FILTER (arrived <= promised) AS on_time,
+    count(*) FILTER (arrived > promised) AS late, count(*) FILTER (promised IS NULL) AS unknown
+FROM judged GROUP BY 1
+"""
+
+ORDER_VERSION_HISTORY = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM order_changes),
+n AS (SELECT *, lead(commit_ts) OVER (PARTITION BY order_id ORDER BY lsn, change_id) AS valid_to FROM c),
+f AS (SELECT order_id, arg_min(commit_ts, lsn) AS valid_to FROM c GROUP BY 1)
+SELECT r.*, CAST(NULL AS BIGINT) AS lsn, CAST(NULL AS TIMESTAMPTZ) AS valid_from, f.valid_to
+FROM order_rows r LEFT JOIN f USING (order_id)
+UNION ALL
+SELECT order_id, order_uuid, customer_name, shipping_address, order_amount, customer_rating, is_repeat_customer,
+    order_date, created_at, delivery_window, product_metadata, promo_codes, order_status, delivery_lat, delivery_lon,
+    lsn, commit_ts, valid_to
+FROM n WHERE op <> 'delete'
+"""

@@ -294,3 +294,18 @@ def created_lag_profile(orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy(F.array_position(order, F.col("lag_bucket")))
     )
+
+
+def promo_code_performance(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and average spend per promo code, and for orders without one (NULL).
+
+    Codes that differ in case or outer spaces only are one code, which counts once per order row. A row
+    with two codes counts fully under both.
+    """
+    written = F.transform("promo_codes", lambda code: F.upper(F.trim(code)))
+    codes = F.array_distinct(F.filter(written, lambda code: code != ""))
+    return (
+        orders.select("order_amount", F.explode_outer(codes).alias("promo_code"))
+        .groupBy("promo_code")
+        .agg(F.count(F.lit(1)).alias("orders"), r2(F.sum(_amount())).alias("revenue"), r2(F.avg(_amount())).alias("avg_spend"))
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hmac
 import os
+from collections import Counter
 
 import pytest
 
@@ -39,6 +41,11 @@ CASES = {
     "top_customers": (duckdb_sql.TOP_CUSTOMERS, True),
     "change_delivery_delay": (duckdb_sql.CHANGE_DELIVERY_DELAY, False),
     "created_lag_profile": (duckdb_sql.CREATED_LAG_PROFILE, False),
+    "customer_master": (duckdb_sql.CUSTOMER_MASTER, False),
+    "customer_retention_cohorts": (duckdb_sql.CUSTOMER_RETENTION_COHORTS, False),
+    "promo_code_performance": (duckdb_sql.PROMO_CODE_PERFORMANCE, False),
+    "on_time_delivery": (duckdb_sql.ON_TIME_DELIVERY, False),
+    "order_version_history": (duckdb_sql.ORDER_VERSION_HISTORY, False),
 }
 
 
@@ -103,3 +110,27 @@ def test_sql_report_job_agrees_with_dataframe_reports(spark, data_dir, folder):
         else:
             assert sorted(r[0] for r in got) == sorted(r[0] for r in as_json)
     assert job.where("report = 'schema'").count() == 15
+
+
+def test_pseudonyms_are_keyed_hashes_and_nothing_personal_is_left(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    rows = jobs.export_pseudonymised_orders(spark, tables, secret="s" * 70).collect()
+    orders = jobs.read_order_rows(spark, tables).collect()
+    expected = Counter(
+        (o.order_id, o.customer_name and hmac.new(b"s" * 70, o.customer_name.encode(), "sha256").hexdigest(), o.order_status)
+        for o in orders
+    )
+    assert Counter((r.order_id, r.customer_pseudonym, r.order_status) for r in rows) == expected
+    personal = {"order_uuid", "customer_name", "shipping_address", "product_metadata", "delivery_lat", "delivery_lon"}
+    assert not personal & set(rows[0].asDict())
+    first = jobs.export_pseudonymised_orders(spark, tables).orderBy("order_id", "customer_pseudonym").first()
+    assert first == jobs.export_pseudonymised_orders(spark, tables).orderBy("order_id", "customer_pseudonym").first()
+
+
+def test_current_versions_are_the_merged_table(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    current = jobs.order_version_history(spark, tables).where("valid_to is null").drop("lsn", "valid_from", "valid_to")
+    history = jobs.apply_order_changes(spark, tables)
+    orders_deleted = history.select("order_id").distinct()
+    assert_same_rows(current.join(orders_deleted, "order_id", "left_semi").select(*history.columns).collect(), history.collect())
+    assert current.count() == history.count()
