@@ -32,7 +32,7 @@ class PieceCodec:
     """Encoder and decoder for a SentencePiece model that leaves text as it is (identity
     normalisation, a space put before the text) and falls back to bytes for unknown characters."""
 
-    def __init__(self, model: bytes, byte_pair: bool = True, max_entries: int = 800_000):
+    def __init__(self, model: bytes, byte_pair: bool = True, max_entries: int = 1_300_000):
         processor = SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
         plain = [not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)) for i in range(size)]
@@ -49,6 +49,7 @@ class PieceCodec:
         self.max_entries = max_entries
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, list[str]] = {}
+        self.allowed: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """What repeated merging of the best-scored neighbours leaves of a short text.
@@ -96,26 +97,32 @@ class PieceCodec:
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """Pieces of a stream of characters, each as soon as no later character can change it."""
+        ids, endings, scores, allowed = self.ids, self.endings, self.scores, self.allowed
         tail = ""  # the last characters, at most one piece length
         best: dict[int, tuple[float, str]] = {0: (0.0, "")}  # per boundary: score and last piece of its path
-        done = 0
-        end = 0
+        done = end = 0
         for character in characters:
             tail = (tail + character)[-self.longest :]
             end += 1
-            options = []
+            found = None
             for length in range(1, min(len(tail), end - done) + 1):
                 piece = tail[-length:]
-                if piece not in self.endings and length > 1:
+                if piece not in endings and length > 1:
                     break
-                if (piece in self.ids or length == 1) and end - length in best:
-                    score, before = best[end - length]
-                    if self.may_follow(piece, before):
-                        options.append((score + self.scores.get(piece, self.unknown_score), length, piece))
+                if piece in ids or length == 1:
+                    state = best.get(end - length)
+                    if state is None:
+                        continue
+                    fits = allowed.get((state[1], piece))
+                    if fits is None:
+                        fits = self._remember(allowed, (state[1], piece), self.may_follow(piece, state[1]))
+                    if fits:
+                        score = state[0] + scores.get(piece, self.unknown_score)
+                        if found is None or score > found[0]:
+                            found = (score, piece)
                         if self.byte_pair:
                             break
-            score, _, piece = max(options)
-            best[end] = (score, piece)
+            best[end] = found
             if len(best) > 2 * self.longest:
                 common = self._meeting(best, range(max(done, end - self.longest + 1), end + 1))
                 yield from self._path(best, common, done)
@@ -123,6 +130,12 @@ class PieceCodec:
                 done = common
         yield from self._path(best, end, done)
 
+    def _remember(self, known: dict, key, value):
+        if len(known) >= self.max_entries:
+            known.clear()
+        known[key] = value
+        return value
+
     @staticmethod
     def _meeting(best: dict[int, tuple[float, str]], live: Iterable[int]) -> int:
         """The last boundary that the paths to all ``live`` boundaries share."""
@@ -149,11 +162,7 @@ class PieceCodec:
         for piece in self.pieces(chunk):
             ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
         encoded = np.array(ids, "<i4").tobytes()
-        if len(chunk) <= 64:
-            if len(self.known) >= self.max_entries:
-                self.known.clear()
-            self.known[chunk] = encoded
-        return encoded
+        return encoded if len(chunk) > 64 else self._remember(self.known, chunk, encoded)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; an empty one has none."""
