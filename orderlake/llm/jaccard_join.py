@@ -5,10 +5,10 @@ finds every such link, but compares few documents:
 
 1. Equal sets are one set from here on.
 2. Each set is cut into parts by the shingles' hashes, with more parts than two linked sets can have
-   differing shingles. So linked sets agree on at least one part, and a set that shares no part with
-   any other is done.
-3. The others form groups, by the smallest part they share, so similar documents meet in one group.
-   Groups with a common part are paired.
+   differing shingles. So linked sets agree on some parts, and a set that shares too few with any others
+   is done.
+3. The others form groups, by the part they share with the most sets, so similar documents meet in few
+   groups. Groups with enough common parts are paired.
 4. For each pair, a group's row of the token-group matrix, the union of its members' shingles, bounds
    how much any member can have in common with a query document. The group is opened, and the query
    compared with its members, only if the bound reaches the threshold.
@@ -45,32 +45,34 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(edges)
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two linked, unequal sets have at least one in common.
+def part_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int, int]]:
+    """Keys of the set's parts, with the size class they are for and how many a linked set must share.
 
     Sets whose smaller one has up to ``x`` shingles differ in at most ``x * (100 - percent) / percent``
-    of them. A set is cut for its own size class and for the one below, where its partner may be.
-    Empty parts count only if there are so many that nothing else need agree.
+    of them, and each spoils one part at most. There are an eighth more parts than that, so several agree.
+    A set is cut for its own size class and for the one below, where its partner may be. Empty parts have
+    no key. If a set has so many that nothing else need agree, it gets one key that stands for them.
     """
     edges = size_classes(percent, len(shingles))
     own = len(edges) - 2
-    keys = []
+    found = []
     for size_class in {own, max(own - 1, 0)}:
         differing = (edges[size_class + 1] - 1) * (100 - percent) // percent
         if not differing:
             continue  # only equal sets link at this size
-        parts = differing + 3 + differing // 25
+        parts = differing + 3 + differing // 8
         mixed = shingles * MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
         part = mixed % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         filled, starts = np.unique(part[order], return_index=True)
         sums = np.add.reduceat((mixed * MULTIPLIER)[order], starts)
-        label = filled + np.uint64(size_class << 32)
-        keys.append((sums ^ (label * MULTIPLIER)) * MULTIPLIER)
-        if parts - len(filled) >= parts - differing:
-            keys.append(np.array([size_class], np.uint64))
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        keys = (sums ^ ((filled + np.uint64(size_class << 32)) * MULTIPLIER)) * MULTIPLIER
+        needed = len(filled) - differing
+        if needed < 1:
+            keys, needed = np.append(keys, np.uint64(size_class)), 1
+        found.append((keys.view(np.int64), size_class, int(needed)))
+    return found
 
 
 def _linked(query: np.ndarray, shingles: np.ndarray, owners: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -119,23 +121,35 @@ def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [part_keys(shingle_set(hashes, t.as_py(), length), percent) for t in batch["text"]]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["key", "doc_id"])
+            rows = [
+                (keys, doc_id, size_class, needed)
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
+                for keys, size_class, needed in part_keys(shingle_set(hashes, text.as_py(), length), percent)
+            ]
+            if rows:
+                found, *labels = zip(*rows)
+                columns = [np.repeat(np.array(c), [len(k) for k in found]) for c in labels]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), *map(pa.array, columns)], ["key", "doc_id", "class", "needed"])
 
     texts = documents.join(sets.select("doc_id"), "doc_id", "left_semi")
     sharing = F.count("*").over(Window.partitionBy("key"))
-    shared = texts.mapInArrow(keys, "key long, doc_id long").withColumn("n", sharing).filter(F.col("n") > 1)
-    shared = staged(shared.select("key", "doc_id"), "shared-parts")
+    parts = texts.mapInArrow(keys, "key long, doc_id long, class long, needed long")
+    shared = staged(parts.withColumn("n", sharing).filter(F.col("n") > 1), "shared-parts")
+    enough = shared.groupBy("doc_id", "class").agg(F.count("*").alias("shares"), F.first("needed").alias("least"))
+    enough = enough.filter(F.col("shares") >= F.col("least")).select("doc_id", "class")
+    shared = staged(shared.join(enough, ["doc_id", "class"]), "linkable-parts")
 
-    homes = staged(shared.groupBy("doc_id").agg(F.min("key").alias("home")), "homes")
+    homes = staged(shared.groupBy("doc_id").agg(F.max(F.struct("n", "key")).getField("key").alias("home")), "homes")
     crowds = staged(homes.groupBy("home").count().filter(F.col("count") > group_size), "crowds")
     split = F.pmod(F.xxhash64("doc_id"), F.ceil(F.coalesce("count", F.lit(1)) / group_size))
     members = staged(homes.join(crowds, "home", "left").select("doc_id", F.xxhash64("home", split).alias("group")), "members")
 
-    rows = staged(shared.join(members, "doc_id").select("key", "group").distinct(), "part-groups")
-    pairs = rows.withColumnRenamed("group", "g").join(rows.withColumnRenamed("group", "h"), "key").filter("g <= h")
-    pairs = staged(pairs.select("g", "h").distinct(), "group-pairs")
+    rows = shared.join(members, "doc_id").groupBy("key", "class", "group").agg(F.min("needed").alias("needed"))
+    rows = staged(rows, "part-groups")
+    other = rows.select("key", F.col("group").alias("h"), F.col("needed").alias("needed_h"))
+    meeting = rows.withColumnRenamed("group", "g").join(other, "key").filter("g <= h").groupBy("g", "h", "class")
+    common = meeting.agg(F.count("*").alias("common"), F.min(F.greatest("needed", "needed_h")).alias("least"))
+    pairs = staged(common.filter(F.col("common") >= F.col("least")).select("g", "h").distinct(), "group-pairs")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -164,7 +178,7 @@ def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent
     return left.union(right).groupBy("g", "h").applyInPandas(compare, "a long, b long")
 
 
-def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85, group_size: int = 256) -> DataFrame:
+def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85, group_size: int = 512) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
     Documents link when ``100 * common >= percent * all`` of their distinct ``length``-word shingles
