@@ -28,7 +28,7 @@ class ChunkEncoder(dict):
     characters: a text's ids are then those of its chunks, joined. Chunks seen before are looked up.
     """
 
-    def __init__(self, tokenizer_json: str, max_entries: int = 800_000):
+    def __init__(self, tokenizer_json: str, max_entries: int = 2_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_entries = max_entries
