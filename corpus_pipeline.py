@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur elsewhere; drop documents that are nothing else."""
-    return _recount(repeated_passages.remove_repeats(docs).filter(F.length(F.trim("text")) > 0))
+    """Cut out passages of over 50 words that occur elsewhere; drop documents that are nothing else."""
+    return _recount(repeated_passages.remove_long_repeats(docs, more_than=50).filter(F.length(F.trim("text")) > 0))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ around anchors that occur more than once. Spark's shuffle brings those with equa
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ STEP = 1 << 20
 POSITION = np.uint64((1 << 21) - 1)
 #: Stands for the outside of a string. It is no byte of UTF-8 text.
 OUTSIDE = 255
+#: What stands between white space, and in it the part from the first to the last letter or digit, if any.
+WORD = re.compile(r"[^\w\s]*(\w(?:\S*\w)?|[^\w\s])\S*")
 
 
 def anchor_span(length: int) -> int:
@@ -225,15 +228,73 @@ def report_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     return found.select("doc_id", describe("text", "_repeats").alias("r")).select("doc_id", "r.*")
 
 
+def _without_repeats(found: DataFrame) -> DataFrame:
+    """``found`` with its ``_repeats`` cut out of ``text``; a character that loses some bytes goes as a whole."""
+
+    @F.pandas_udf(StringType())
+    def clean(texts: pd.Series, repeats: pd.Series) -> pd.Series:
+        found = [t if r is None else cut_out(t, r)[0].decode("utf-8", "ignore") for t, r in zip(texts, repeats)]
+        return pd.Series(found, dtype=object)
+
+    return found.withColumn("text", clean("text", "_repeats")).drop("_repeats")
+
+
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """``documents`` without the repeated passages in ``text``; all other columns stay.
 
     A character that loses some of its bytes goes as a whole. Texts without repeats stay as they are.
     """
+    return _without_repeats(find_repeats(documents, length)).select(*documents.columns)
 
-    @F.pandas_udf(StringType())
-    def clean(texts: pd.Series, repeats: pd.Series) -> pd.Series:
-        found = [t if r is None else cut_out(t, r)[0].decode("utf-8", "ignore") for t, r in zip(texts, repeats)]
-        return pd.Series(found, dtype=object)
 
-    return find_repeats(documents, length).withColumn("text", clean("text", "_repeats")).select(*documents.columns)
+def word_windows(text: str, repeats, words: int) -> Iterator[tuple[bytes, int, int]]:
+    """``(digest, start, end)`` in bytes of all runs of ``words`` words that lie within merged ``repeats``.
+
+    Words are parted by white space. Punctuation before the first and after the last word of a run is
+    not part of it.
+    """
+    merged: list[list[int]] = []
+    for interval in repeats:
+        if merged and interval["start"] <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], interval["end"])
+        else:
+            merged.append([interval["start"], interval["end"]])
+    data = text.encode()
+    characters = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+    places = np.array([m.span(1) for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
+    if len(places) < words:
+        return
+    starts, ends = characters[places[: len(places) - words + 1, 0]], characters[places[words - 1 :, 1]]
+    spans = np.array(merged)
+    span = np.searchsorted(spans[:, 0], starts, "right") - 1
+    for i in np.flatnonzero((span >= 0) & (ends <= spans[span, 1])):
+        start, end = int(starts[i]), int(ends[i])
+        yield hashlib.blake2b(data[start:end], digest_size=16).digest(), start, end
+
+
+def remove_long_repeats(documents: DataFrame, more_than: int = 50) -> DataFrame:
+    """``documents`` without the passages of over ``more_than`` words that occur more than once.
+
+    So many words take at least one byte each and one between them. Repeats of that many bytes are found
+    first; of the text they cover, runs of words that occur twice are removed. Several short repeats in
+    a row are therefore not taken for a long one.
+    """
+    words = more_than + 1
+    found = find_repeats(documents.select("doc_id", "text"), 2 * words - 1).filter(F.col("_repeats").isNotNull())
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, repeats in zip(batch["doc_id"], batch["text"], batch["_repeats"]):
+                rows = list(word_windows(text.as_py(), repeats.as_py(), words))
+                if rows:
+                    digests, starts, ends = zip(*rows)
+                    columns = [pa.array(digests, pa.binary()), pa.array([doc_id.as_py()] * len(rows), pa.int64())]
+                    columns += [pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "start", "end"])
+
+    runs = staged(found.mapInArrow(windows, "digest binary, doc_id long, start long, end long"), "word-runs")
+    repeated = staged(runs.groupBy("digest").count().filter(F.col("count") > 1).select("digest"), "repeated-word-runs")
+    intervals = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_repeats")
+    listed = runs.join(repeated, "digest").groupBy(F.col("doc_id").alias("_repeated")).agg(intervals)
+    marked = documents.join(staged(listed, "long-repeats"), F.col("doc_id") == F.col("_repeated"), "left")
+    return _without_repeats(marked).select(*documents.columns)

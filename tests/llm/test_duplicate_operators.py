@@ -136,9 +136,30 @@ def test_removal_keeps_other_columns_and_whole_characters(spark):
     assert repeated_passages.report_repeats(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_long_repeats_are_counted_in_words(spark):
+    draw = random.Random(7)
+    text = lambda count, size: " ".join("".join(draw.choices("abcdeé", k=size)) for _ in range(count))
+    tiny, long, short, left, right = text(51, 1), text(51, 5), text(50, 9), text(30, 8), text(30, 8)
+    texts = [f"{text(9, 7)} ({tiny}). {text(9, 7)}", f"{text(9, 7)} {tiny}, {text(9, 7)} {long}", f"{long} {text(9, 7)}"]
+    texts += [f"{text(9, 7)} {short} {text(9, 7)}", f"{text(9, 7)} {short} {text(9, 7)}"]
+    texts += [f"{text(9, 7)} {left} {right}", f"{left} {text(9, 7)}", f"{text(9, 7)} {right}"]  # two short ones in a row
+    rows = [(i, t, "s", 1) for i, t in enumerate([*texts, None, ""])]
+    found = repeated_passages.remove_long_repeats(spark.createDataFrame(rows, DOCUMENTS)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [t and t.replace(tiny, "").replace(long, "") for _, t, *_ in rows]
+
+
 # ---------------------------------------------------------------- pipeline
 
 
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    draw = random.Random(8)
+    text = lambda: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(55))
+    passage = text()  # 329 bytes
+    docs = spark.createDataFrame([(i, f"{text()} {passage} {text()}", "en", 1) for i in range(2)], "doc_id long, text string, lang string, n_chars long")
+    found = corpus_pipeline.drop_repeated_passages(spark, docs, "unused").collect()
+    assert len(found) == 2 and all(passage not in r.text and r.n_chars == len(r.text) for r in found)
+
+
 def test_pipeline_drops_copies_passages_and_personal_data(spark):
     draw = random.Random(4)
     vocabulary = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(500)]
