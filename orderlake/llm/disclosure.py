@@ -4,15 +4,17 @@ Identifiers (e-mail and IP addresses, card and phone numbers) are found by their
 tells which nearby terms reveal them: a term discloses an identifier to the degree that seeing the term
 removes the uncertainty about the identifier, that is their pointwise mutual information divided by the
 information the identifier itself carries. Terms over one threshold are generalised, over a higher one
-removed.
+removed, wherever in the corpus they stand.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,7 +36,9 @@ TERM = re.compile(r"[^\W\d_]{3,}")
 REACH_CHARS = 400
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-NEARBY = "array<struct<identifier:string,term:string,start:int,end:int>>"
+NEARBY = "array<struct<entity:string,term:string>>"
+#: Terms are first looked up by this many bits of a checksum, so that any number of them fits in memory.
+CHECKSUM_BITS = 22
 
 
 def _luhn(digits: str) -> bool:
@@ -69,41 +73,54 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int) -> list[tuple[str, str, int, int]]:
-    """``(identifier, term, start, end)`` for up to ``reach`` terms on either side of each identifier.
+def protected_entities(kind: int, identifier: str) -> list[str]:
+    """What an identifier stands for: itself."""
+    name, value = KINDS[kind], identifier.lower()
+    return [f"{name}:{value}"]
+
+
+def distinct_terms(text: str) -> set[str]:
+    """The terms of a text in lower case."""
+    return set(map(str.lower, set(TERM.findall(text))))
+
+
+def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int) -> set[tuple[str, str]]:
+    """``(entity, term)`` for up to ``reach`` terms on either side of each identifier.
 
     Terms that overlap an identifier are part of it and left out.
     """
-    near = []
+    near = set()
     for start, kind, end in spans:
-        identifier = f"{KINDS[kind]}:{text[start:end].lower()}"
         before = list(TERM.finditer(text, max(0, start - REACH_CHARS), start))[-reach:]
         after = list(TERM.finditer(text, end, min(len(text), end + REACH_CHARS)))[:reach]
-        for match in before + after:
-            if not any(s < match.end() and match.start() < e for s, _, e in spans):
-                near.append((identifier, match[0].lower(), match.start(), match.end()))
+        terms = {m[0].lower() for m in before + after if not any(s < m.end() and m.start() < e for s, _, e in spans)}
+        near.update((entity, term) for entity in protected_entities(kind, text[start:end]) for term in terms)
     return near
 
 
 def identifier_mentions(documents: DataFrame, reach: int) -> DataFrame:
-    """Per document its identifiers' ``spans`` and the terms ``near`` them; null texts count as empty."""
+    """Per document its identifiers' ``spans``, the ``entities`` they stand for and the terms ``near`` them.
+
+    Null texts count as empty.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-        text_fields = [("identifier", pa.string()), ("term", pa.string())]
-        near_type = pa.list_(pa.struct([*text_fields, ("start", pa.int32()), ("end", pa.int32())]))
+        near_type = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
         for batch in batches:
-            spans, near = [], []
+            spans, entities, near = [], [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
                 found = find_identifiers(text)
                 spans.append([dict(zip(("start", "kind", "end"), s)) for s in found])
-                terms = nearby_terms(text, found, reach) if found else []
-                near.append([dict(zip(("identifier", "term", "start", "end"), t)) for t in terms])
-            arrays = [batch["doc_id"], pa.array(spans, span_type), pa.array(near, near_type)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "spans", "near"])
+                entities.append(sorted({e for start, kind, end in found for e in protected_entities(kind, text[start:end])}))
+                near.append([dict(zip(("entity", "term"), t)) for t in sorted(nearby_terms(text, found, reach))])
+            arrays = [batch["doc_id"], pa.array(spans, span_type), pa.array(entities, pa.list_(pa.string())), pa.array(near, near_type)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "spans", "entities", "near"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, f"doc_id long, spans {SPANS}, near {NEARBY}")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        find, f"doc_id long, spans {SPANS}, entities array<string>, near {NEARBY}"
+    )
 
 
 def term_frequencies(documents: DataFrame, flush_at: int = 200_000) -> DataFrame:
@@ -121,7 +138,7 @@ def term_frequencies(documents: DataFrame, flush_at: int = 200_000) -> DataFrame
 
         for batch in batches:
             for text in batch["text"]:
-                seen.update(set(TERM.findall((text.as_py() or "").lower())))
+                seen.update(distinct_terms(text.as_py() or ""))
                 if len(seen) >= flush_at:
                     yield counted()
         yield counted()
@@ -132,44 +149,78 @@ def term_frequencies(documents: DataFrame, flush_at: int = 200_000) -> DataFrame
 def disclosing_terms(
     mentions: DataFrame, documents: DataFrame, generalise_at: float, remove_at: float, min_documents: int
 ) -> DataFrame:
-    """``identifier, term, kind`` for the terms that reveal an identifier.
+    """``term, kind`` for the terms that reveal a protected entity; the one revealed most decides the kind.
 
     Probabilities are shares of documents. A pair must meet in at least ``min_documents`` of them,
     since a single meeting says nothing about how strongly two things belong together.
     """
     total = documents.count()
-    near = mentions.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.identifier", "n.term")
+    near = mentions.select(F.explode("near").alias("n")).select("n.entity", "n.term")
     together = staged(
-        near.distinct().groupBy("identifier", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= min_documents),
+        near.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= min_documents),
         "co-occurrence",
     )
-    identifiers = near.select("doc_id", "identifier").distinct().groupBy("identifier").agg(F.count("*").alias("mentioned"))
-    terms = term_frequencies(documents).filter(F.col("documents") >= min_documents)
+    entities = mentions.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("mentioned"))
+    entities = entities.filter(F.col("mentioned") >= min_documents)
+    terms = term_frequencies(documents).join(together.select("term").distinct(), "term", "left_semi")
     information = F.log(F.lit(total) / F.col("mentioned"))
     mutual = F.log(F.col("together") * F.lit(total) / (F.col("mentioned") * F.col("documents")))
     disclosure = F.when(information > 0, mutual / information)
     return (
-        together.join(staged(identifiers, "identifiers"), "identifier")
+        together.join(staged(entities, "entities"), "entity")
         .join(staged(terms, "terms"), "term")
         .filter(disclosure >= generalise_at)
-        .select("identifier", "term", F.when(disclosure >= remove_at, 5).otherwise(4).alias("kind"))
+        .groupBy("term")
+        .agg(F.max(F.when(disclosure >= remove_at, 5).otherwise(4)).alias("kind"))
     )
 
 
+def term_occurrences(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id, kind, start, end`` wherever one of ``terms`` (``term, kind``) stands outside an identifier."""
+    checksum = F.crc32(F.col("term").cast("binary")).bitwiseAND(F.lit((1 << CHECKSUM_BITS) - 1))
+    wanted = np.zeros(1 << CHECKSUM_BITS, bool)
+    wanted[terms.select(checksum.alias("c")).distinct().toArrow()["c"].to_numpy()] = True
+    packed = np.packbits(wanted).tobytes()
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = np.unpackbits(np.frombuffer(packed, np.uint8)).tobytes()
+        mask = len(chosen) - 1
+        for batch in batches:
+            rows = []
+            for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                text = value.as_py() or ""
+                likely = {t for t in distinct_terms(text) if chosen[zlib.crc32(t.encode()) & mask]}
+                if likely:
+                    inside = np.zeros(len(text), bool)
+                    for start, _, end in find_identifiers(text):
+                        inside[start:end] = True
+                    for match in TERM.finditer(text):
+                        if (term := match[0].lower()) in likely and not inside[match.start() : match.end()].any():
+                            rows.append((doc_id, term, match.start(), match.end()))
+            if rows:
+                kinds = (pa.int64(), pa.string(), pa.int32(), pa.int32())
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "term", "start", "end"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    found = texts.mapInArrow(locate, "doc_id long, term string, start int, end int")
+    return found.join(terms, "term").select("doc_id", "kind", "start", "end")
+
+
 def find_disclosures(
     documents: DataFrame, reach: int = 8, generalise_at: float = 0.9, remove_at: float = 0.98, min_documents: int = 3
 ) -> DataFrame:
-    """``doc_id, base, spans`` per document: its identifiers, and those with the terms that reveal them.
+    """``doc_id, base, spans`` per document: its identifiers, and those with the terms that reveal any.
 
     Both are sorted arrays of ``(start, kind, end)`` in code points, ``kind`` being an index of
-    ``KINDS``. A document that mentions no identifier has neither. Copies of a document count as
+    ``KINDS``. ``reach`` bounds where co-occurrence is observed, not where terms are found: a revealing
+    term counts in every document, also in one without identifiers. Copies of a document count as
     documents of their own.
     """
     mentions = staged(identifier_mentions(documents, reach), "identifier-mentions")
     revealing = staged(disclosing_terms(mentions, documents, generalise_at, remove_at, min_documents), "disclosing-terms")
-    near = mentions.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
     span = F.struct("start", F.col("kind").cast("int").alias("kind"), "end")
-    terms = near.join(revealing, ["identifier", "term"]).groupBy("doc_id").agg(F.collect_set(span).alias("terms"))
+    terms = term_occurrences(documents, revealing).groupBy("doc_id").agg(F.collect_list(span).alias("terms"))
     spans = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))))
     return mentions.join(staged(terms, "disclosing-spans"), "doc_id", "left").select(
         "doc_id", F.col("spans").alias("base"), spans.alias("spans")
@@ -214,7 +265,7 @@ def _replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def sanitise(documents: DataFrame) -> DataFrame:
     """``documents`` with identifiers and disclosing terms generalised or removed from ``text``.
 
-    All other columns stay as they are; a document without identifiers stays unchanged.
+    All other columns stay as they are; a document with neither stays unchanged.
     """
     spans = find_disclosures(documents).filter(F.size("spans") > 0)
     changes = staged(spans.select(F.col("doc_id").alias("_changed"), F.col("spans").alias("_spans")), "changes")

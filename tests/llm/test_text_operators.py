@@ -113,6 +113,16 @@ def test_terms_that_reveal_an_identifier_are_found_and_replaced(spark):
     assert disclosure.report_disclosures(documents.limit(0)).count() == 0
 
 
+def test_revealing_terms_are_found_in_whole_texts(spark):
+    mail, filler = "kari@example.org", "of the valley " * 50  # made up
+    rows = [(i, f"write to {mail} the beekeeper {filler}", "en") for i in range(30)]
+    rows += [(30, f"write to {mail} the beekeeper {filler}Beekeeper", "en"), (31, "the beekeeper of the valley", "en")]
+    rows += [(100 + i, "write to the river of the valley", "en") for i in range(400)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert all("beekeeper" not in text.lower() for text in clean.values())
+    assert clean[30].startswith("write to [email] the ") and clean[100] == "write to the river of the valley"
+
+
 # ---------------------------------------------------------------- packing
 
 
