@@ -1,10 +1,11 @@
 """Sanitising personal data by how much the words around it give away.
 
-Identifiers (e-mail and IP addresses, card and phone numbers) are found by their form. The corpus then
-tells which nearby terms reveal them: a term discloses an identifier to the degree that seeing the term
-removes the uncertainty about the identifier, that is their pointwise mutual information divided by the
-information the identifier itself carries. Terms over one threshold are generalised, over a higher one
-removed, wherever in the corpus they stand.
+Identifiers (e-mail and IP addresses, card and phone numbers) are found by their form. Each stands for
+several protected entities: itself, the mail domain, network, issuer or area it belongs to, and its kind.
+Most identifiers are rare, but these wider entities recur, so the corpus tells which nearby terms reveal
+them: a term discloses an entity to the degree that seeing the term removes the uncertainty about the
+entity, that is their pointwise mutual information divided by the information the entity itself carries.
+Terms over one threshold are generalised, over a higher one removed, wherever in the corpus they stand.
 """
 
 from __future__ import annotations
@@ -74,9 +75,16 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def protected_entities(kind: int, identifier: str) -> list[str]:
-    """What an identifier stands for: itself."""
+    """What an identifier stands for, from itself to its kind; numbers are the same however they are spaced."""
     name, value = KINDS[kind], identifier.lower()
-    return [f"{name}:{value}"]
+    if name == "email":
+        wider = value[value.index("@") :]
+    elif name == "ip":
+        wider = ".".join(value.split(".")[:2]) + "."
+    else:
+        value = re.sub("[^0-9]", "", value)
+        wider = value[:6] if name == "card" else value[:-7]
+    return [f"{name}:{value}", f"{name} of:{wider}", name]
 
 
 def distinct_terms(text: str) -> set[str]:

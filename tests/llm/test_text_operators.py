@@ -113,6 +113,16 @@ def test_terms_that_reveal_an_identifier_are_found_and_replaced(spark):
     assert disclosure.report_disclosures(documents.limit(0)).count() == 0
 
 
+def test_terms_are_judged_by_what_identifiers_share(spark):
+    # Made-up addresses and numbers, each in one document only.
+    rows = [(i, f"ask the harbourmaster at clerk{i}@port.example.org about the boat", "en") for i in range(5)]
+    rows += [(10 + i, f"the switchboard is +1 (201) 555-01{i}{i} for the boat", "en") for i in range(5)]
+    rows += [(20 + i, f"ask about the boat at the river, it is for number {i}", "en") for i in range(60)]
+    report = {r.doc_id: r.spans for r in disclosure.report_disclosures(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert report[3] == "removed:8:21,email:25:48" and report[12].startswith("removed:4:15,phone:19:")
+    assert all(report[20 + i] == "" for i in range(60))
+
+
 def test_revealing_terms_are_found_in_whole_texts(spark):
     mail, filler = "kari@example.org", "of the valley " * 50  # made up
     rows = [(i, f"write to {mail} the beekeeper {filler}", "en") for i in range(30)]
