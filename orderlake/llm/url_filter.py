@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.url_labels import labelled_urls
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -93,23 +95,18 @@ def classify_urls(
     return scored.withColumn("learned_verdict", F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], max_labelled: int = 20_000) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None) -> DataFrame:
     """Judge every page's ``url``: ``page_id, host, path, rule, verdict, score``, one row per page.
 
     A rule decides where one fits. The other pages get the verdict of a classifier that has learned
-    from pages the rules decide. ``max_labelled`` bounds how many of those are used to fit it; they
-    are chosen by a hash of host and path, so the choice does not depend on how the table is stored.
-    A null or malformed URL has an empty host and path and is judged like any other.
+    from ``labelled`` (``host, path, blocked``), by default the table in ``url_labels``. Neither the
+    rules nor the pages have a part in what it learns. A null or malformed URL has an empty host and
+    path and is judged like any other.
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = parts.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    labelled = (
-        judged.filter(F.col("_rule").isNotNull())
-        .select("host", "path", (F.col("_rule.verdict") == BLOCK).cast("int").alias("blocked"))
-        .orderBy(F.xxhash64("host", "path"), "host", "path")
-        .limit(max_labelled)
-    )
+    labelled = labelled_urls(pages.sparkSession) if labelled is None else labelled
     return classify_urls(judged, labelled).select(
         "page_id",
         "host",

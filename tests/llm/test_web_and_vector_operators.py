@@ -53,6 +53,15 @@ def test_urls_without_examples_are_allowed(spark):
     assert judged(spark, []) == []
 
 
+def test_undecided_urls_are_not_judged_by_the_rules(spark):
+    rules = [Rule("example.com", "/de/", BLOCK), Rule("org", "/fr/", ALLOW)]
+    urls = [f"http://{name}.example.com/{lang}/{i}" for i in range(20) for name in ("village-school", "grand-casino") for lang in ("de", "fr")]
+    pages = spark.createDataFrame(list(enumerate([*urls, *(f"http://a.org/fr/{i}" for i in range(20))])), "page_id long, url string")
+    for row in url_filter.filter_urls(pages, rules).collect():
+        if row.rule is None:
+            assert row.verdict == (BLOCK if "casino" in row.host else ALLOW), row
+
+
 VECTORS = "vec_id long, embedding array<float>, score int"
 ODD_VECTORS = [None, [None] * 8, [math.nan] + [0.0] * 7, [math.inf] + [0.0] * 7, [0.0] * 8, [1.0, 2.0]]
 
