@@ -62,6 +62,11 @@ def test_undecided_urls_are_not_judged_by_the_rules(spark):
             assert row.verdict == (BLOCK if "casino" in row.host else ALLOW), row
 
 
+def test_one_frequent_url_does_not_decide_the_others(spark):
+    found = judged(spark, ["http://busy.net/a"] * 50 + ["http://village-school.example.org/en/1"])
+    assert [r.verdict for r in found] == [BLOCK] * 50 + [ALLOW]
+
+
 VECTORS = "vec_id long, embedding array<float>, score int"
 ODD_VECTORS = [None, [None] * 8, [math.nan] + [0.0] * 7, [math.inf] + [0.0] * 7, [0.0] * 8, [1.0, 2.0]]
 
