@@ -21,8 +21,14 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is a guess (less than even odds)."""
-    language = language_id.train(docs).predict(F.col("text"))
+    """Drop documents without a letter and those whose language is a guess (less than even odds).
+
+    If no document names its language there is none to learn, and only those without a letter are dropped.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    language = model.predict(F.col("text"))
     return docs.filter((language["lang"] != language_id.UNDETERMINED) & (language["score"] >= 0.5))
 
 

@@ -151,6 +151,11 @@ def test_long_repeats_are_counted_in_words(spark):
 # ---------------------------------------------------------------- pipeline
 
 
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 %%", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [1]
+
+
 def test_pipeline_cuts_passages_of_over_fifty_words(spark):
     draw = random.Random(8)
     text = lambda: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(55))
