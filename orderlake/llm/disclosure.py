@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlake.llm.staging import staged
+from orderlake.llm.batches import in_slices
+from orderlake.llm.staging import one_row_per_document, staged, unused_name
 
 IDENTIFIERS = ("email", "ip", "card", "phone")
 KINDS = (*IDENTIFIERS, "generalised", "removed")
@@ -115,7 +116,7 @@ def identifier_mentions(documents: DataFrame, reach: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         near_type = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             spans, entities, near = [], [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
@@ -131,11 +132,30 @@ def identifier_mentions(documents: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def term_frequencies(documents: DataFrame, flush_at: int = 200_000) -> DataFrame:
-    """``term, documents``: in how many documents each term occurs, over the whole corpus."""
+class TermFilter:
+    """Tells in bounded memory whether a term may be among ``terms`` (``term``); it never misses one."""
+
+    def __init__(self, terms: DataFrame):
+        checksum = F.crc32(F.col("term").cast("binary")).bitwiseAND(F.lit((1 << CHECKSUM_BITS) - 1))
+        wanted = np.zeros(1 << CHECKSUM_BITS, bool)
+        wanted[terms.select(checksum.alias("c")).distinct().toArrow()["c"].to_numpy()] = True
+        self.packed = np.packbits(wanted).tobytes()
+
+    def test(self) -> Callable[[str], bool]:
+        """The filter unpacked for one task."""
+        wanted, mask = np.unpackbits(np.frombuffer(self.packed, np.uint8)).tobytes(), (1 << CHECKSUM_BITS) - 1
+        return lambda term: wanted[zlib.crc32(term.encode()) & mask] == 1
+
+
+def term_frequencies(documents: DataFrame, terms: DataFrame, flush_at: int = 200_000) -> DataFrame:
+    """``term, documents``: in how many documents of the whole corpus each of ``terms`` occurs.
+
+    Some other terms are counted too, but few: most don't pass the filter, and are never shuffled.
+    """
+    chosen = TermFilter(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
+        likely, seen = chosen.test(), Counter()
 
         def counted() -> pa.RecordBatch:
             batch = pa.RecordBatch.from_arrays(
@@ -144,9 +164,9 @@ def term_frequencies(documents: DataFrame, flush_at: int = 200_000) -> DataFrame
             seen.clear()
             return batch
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for text in batch["text"]:
-                seen.update(distinct_terms(text.as_py() or ""))
+                seen.update(filter(likely, distinct_terms(text.as_py() or "")))
                 if len(seen) >= flush_at:
                     yield counted()
         yield counted()
@@ -170,7 +190,7 @@ def disclosing_terms(
     )
     entities = mentions.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("mentioned"))
     entities = entities.filter(F.col("mentioned") >= min_documents)
-    terms = term_frequencies(documents).join(together.select("term").distinct(), "term", "left_semi")
+    terms = term_frequencies(documents, together)
     information = F.log(F.lit(total) / F.col("mentioned"))
     mutual = F.log(F.col("together") * F.lit(total) / (F.col("mentioned") * F.col("documents")))
     disclosure = F.when(information > 0, mutual / information)
@@ -185,19 +205,15 @@ def disclosing_terms(
 
 def term_occurrences(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc_id, kind, start, end`` wherever one of ``terms`` (``term, kind``) stands outside an identifier."""
-    checksum = F.crc32(F.col("term").cast("binary")).bitwiseAND(F.lit((1 << CHECKSUM_BITS) - 1))
-    wanted = np.zeros(1 << CHECKSUM_BITS, bool)
-    wanted[terms.select(checksum.alias("c")).distinct().toArrow()["c"].to_numpy()] = True
-    packed = np.packbits(wanted).tobytes()
+    chosen = TermFilter(terms)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = np.unpackbits(np.frombuffer(packed, np.uint8)).tobytes()
-        mask = len(chosen) - 1
-        for batch in batches:
+        is_chosen = chosen.test()
+        for batch in in_slices(batches):
             rows = []
             for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = value.as_py() or ""
-                likely = {t for t in distinct_terms(text) if chosen[zlib.crc32(t.encode()) & mask]}
+                likely = set(filter(is_chosen, distinct_terms(text)))
                 if likely:
                     inside = np.zeros(len(text), bool)
                     for start, _, end in find_identifiers(text):
@@ -223,8 +239,9 @@ def find_disclosures(
     Both are sorted arrays of ``(start, kind, end)`` in code points, ``kind`` being an index of
     ``KINDS``. ``reach`` bounds where co-occurrence is observed, not where terms are found: a revealing
     term counts in every document, also in one without identifiers. Copies of a document count as
-    documents of their own.
+    documents of their own, but rows that share a ``doc_id`` are one document.
     """
+    documents = one_row_per_document(documents)
     mentions = staged(identifier_mentions(documents, reach), "identifier-mentions")
     revealing = staged(disclosing_terms(mentions, documents, generalise_at, remove_at, min_documents), "disclosing-terms")
     span = F.struct("start", F.col("kind").cast("int").alias("kind"), "end")
@@ -273,9 +290,12 @@ def _replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def sanitise(documents: DataFrame) -> DataFrame:
     """``documents`` with identifiers and disclosing terms generalised or removed from ``text``.
 
-    All other columns stay as they are; a document with neither stays unchanged.
+    All other columns stay as they are; a document with neither stays unchanged. Rows that share a
+    ``doc_id`` become one.
     """
-    spans = find_disclosures(documents).filter(F.size("spans") > 0)
-    changes = staged(spans.select(F.col("doc_id").alias("_changed"), F.col("spans").alias("_spans")), "changes")
-    joined = documents.join(changes, documents["doc_id"] == changes["_changed"], "left")
-    return joined.withColumn("text", _replace("text", "_spans")).select(*documents.columns)
+    documents = one_row_per_document(documents)
+    spans = find_disclosures(documents.select("doc_id", "text")).filter(F.size("spans") > 0)
+    key, found = unused_name(documents, "_changed"), unused_name(documents, "_spans")
+    changes = staged(spans.select(F.col("doc_id").alias(key), F.col("spans").alias(found)), "changes")
+    joined = documents.join(changes, F.col("doc_id") == F.col(key), "left")
+    return joined.withColumn("text", _replace("text", found)).select(*documents.columns)
