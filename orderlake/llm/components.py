@@ -11,20 +11,23 @@ from orderlake.llm.staging import staged
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every end of a link (``a, b``): the smallest node it can reach.
 
-    Each round gives a node the smallest label among its neighbours and then that label's own label,
-    so the number of rounds follows the logarithm of the longest path. Rounds are written out, and no
-    part of the graph leaves the executors.
+    Each round draws a new random order of the nodes, moves every node to the first among itself and its
+    neighbours, and keeps the links between the places where they meet. A chain loses half its nodes per
+    round and denser graphs more, so the number of rounds grows with the logarithm of the graph's size, and
+    the tables shrink from round to round. No part of the graph leaves the executors.
     """
-    both = staged(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
-    while True:
-        offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "component")
-        nearest = staged(labels.union(offered).groupBy("node").agg(F.min("component").alias("component")), "labels")
-        ahead = nearest.select(F.col("node").alias("_at"), F.col("component").alias("_next"))
-        jumped = staged(
-            nearest.join(ahead, nearest["component"] == ahead["_at"]).select("node", F.col("_next").alias("component")), "labels"
-        )
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").filter(F.col("component") != F.col("_old"))
-        if changed.isEmpty():
-            return jumped
-        labels = jumped
+    remaining = staged(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    moves = []
+    while not moves or not remaining.isEmpty():
+        drawn = lambda node: F.struct(F.xxhash64(node, F.lit(len(moves))).alias("order"), F.col(node).alias("node"))
+        first = F.least(F.min(drawn("b")), drawn("a")).getField("node").alias("place")
+        moves.append(staged(remaining.groupBy("a").agg(first).withColumnRenamed("a", "node"), "moved-nodes"))
+        a, b = (moves[-1].select(F.col("node").alias(end), F.col("place").alias(f"place_{end}")) for end in "ab")
+        met = remaining.join(a, "a").join(b, "b").select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))
+        remaining = staged(met.filter("a <> b").distinct(), "links")
+    places = moves.pop()
+    while moves:
+        later = places.select(F.col("node").alias("place"), F.col("place").alias("_later"))
+        places = staged(moves.pop().join(later, "place", "left").select("node", F.coalesce("_later", "place").alias("place")), "places")
+    smallest = places.groupBy("place").agg(F.min("node").alias("component"))
+    return places.join(smallest, "place").select("node", "component")
