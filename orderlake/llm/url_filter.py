@@ -10,13 +10,14 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.url_labels import labelled_urls
+from orderlake.session import fresh_path
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -62,6 +63,16 @@ def character_ngrams(text: Column, lengths: Sequence[int]) -> Column:
     return F.concat(*map(runs, lengths))
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model, written and read again, without its training summary.
+
+    The summary refers to the session. Tasks can't take that along once the session has observed a query.
+    """
+    path = fresh_path(spark, "url-model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def classify_urls(
     urls: DataFrame,
     labelled: DataFrame,
@@ -88,7 +99,7 @@ def classify_urls(
             rawPredictionCol="_raw", predictionCol="_prediction",
         ).fit(features.select("label", "_features"))
         scored = (
-            model.transform(hashing.transform(urls.withColumn("_grams", grams)))
+            _without_summary(model, urls.sparkSession).transform(hashing.transform(urls.withColumn("_grams", grams)))
             .withColumn("score", vector_to_array("_probability")[1])
             .drop("_grams", "_features", "_raw", "_probability", "_prediction")
         )

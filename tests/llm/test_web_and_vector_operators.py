@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from orderlake.llm import collision_search, pivot_search, url_filter
 from orderlake.llm.url_filter import ALLOW, BLOCK, Rule
@@ -62,6 +64,13 @@ def test_undecided_urls_are_not_judged_by_the_rules(spark):
             assert row.verdict == (BLOCK if "casino" in row.host else ALLOW), row
 
 
+def test_urls_are_judged_in_a_session_that_has_observed_a_query(spark):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    assert [r.verdict for r in judged(spark, ["http://village-school.example.org/en/1"])] == [ALLOW]
+
+
 def test_one_frequent_url_does_not_decide_the_others(spark):
     found = judged(spark, ["http://busy.net/a"] * 50 + ["http://village-school.example.org/en/1"])
     assert [r.verdict for r in found] == [BLOCK] * 50 + [ALLOW]
