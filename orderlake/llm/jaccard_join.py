@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.batches import in_slices
 from orderlake.llm.components import connected_components
 from orderlake.llm.shingles import MULTIPLIER, WordHashes, word_runs
-from orderlake.llm.staging import staged
+from orderlake.llm.staging import one_row_per_document, staged
 
 
 def shingle_set(hashes: WordHashes, text: str, length: int) -> np.ndarray:
@@ -120,7 +121,7 @@ def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [
                 (keys, doc_id, size_class, needed)
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
@@ -153,7 +154,7 @@ def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingle_set(hashes, t.as_py(), length).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["group"], pa.array(found, pa.binary())], ["doc_id", "group", "shingles"])
 
@@ -183,13 +184,14 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85,
 
     Documents link when ``100 * common >= percent * all`` of their distinct ``length``-word shingles
     (A-Z lower-cased; a shorter text is one shingle). ``component_id`` is the smallest ``doc_id`` that
-    links reach. A null text, or one without words, has no shingles and links with nothing.
+    links reach. A null text, or one without words, has no shingles and links with nothing. Rows that share
+    a ``doc_id`` are one document.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    documents = one_row_per_document(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingle_set(hashes, t.as_py(), length) for t in batch["text"]]
             digests = [int((s * MULTIPLIER ^ (s >> np.uint64(31))).sum(dtype=np.uint64)) for s in found]
             arrays = [batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), pa.array(np.array(digests, np.uint64).view(np.int64))]

@@ -19,6 +19,7 @@ from orderlake.llm import (
     repeated_passages,
     url_filter,
 )
+from orderlake.llm.batches import bound_batches
 from orderlake.sources.tables import read_table
 
 URL_RULES = (
@@ -34,9 +35,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids and texts of all documents."""
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+def read_documents(spark: SparkSession, tables_dir: str, *others: str) -> DataFrame:
+    """Ids and texts of all documents, and any ``others`` of their columns."""
+    bound_batches(spark)
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text", *others)
 
 
 def find_disclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def find_disclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document."""
-    return language_id.identify_languages(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    return language_id.identify_languages(read_documents(spark, tables_dir, "lang"))
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderlake.llm.batches import in_slices
+from orderlake.llm.staging import staged
+
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -25,10 +28,11 @@ class ChunkEncoder(dict):
     """Token ids (as little-endian unsigned 32-bit bytes) of text chunks between spaces.
 
     It fits tokenizers that ignore case and whose tokens never span white space, nor letters and other
-    characters: a text's ids are then those of its chunks, joined. Chunks seen before are looked up.
+    characters: a text's ids are then those of its chunks, joined. Chunks seen before are looked up. Once
+    ``max_entries`` are known (about 200 bytes each) no more are added, as the first are the most frequent.
     """
 
-    def __init__(self, tokenizer_json: str, max_entries: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, max_entries: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_entries = max_entries
@@ -40,9 +44,7 @@ class ChunkEncoder(dict):
             ids = self[chunk[:-1]] + self[chunk[-1]]
         else:
             ids = self._tokenise(chunk)
-        if len(chunk) <= 64:
-            if len(self) >= self.max_entries:
-                self.clear()
+        if len(chunk) <= 64 and len(self) < self.max_entries:
             self[chunk] = ids
         return ids
 
@@ -50,42 +52,60 @@ class ChunkEncoder(dict):
         return np.asarray(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
-def chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
+def chunk_encoder(tokenizer_json: str, max_entries: int) -> ChunkEncoder:
     """The process's encoder, kept from one task to the next for what it remembers."""
-    return ChunkEncoder(tokenizer_json)
+    return ChunkEncoder(tokenizer_json, max_entries)
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_json: str, end_id: int, window: int = 4096, with_ids: bool = False
+    documents: DataFrame,
+    tokenizer_json: str,
+    end_id: int,
+    window: int = 4096,
+    with_ids: bool = False,
+    batch_ids: int = 1 << 20,
+    known_chunks: int = 1_000_000,
 ) -> DataFrame:
     """Tokenise whole texts and cut them into pieces of at most ``window`` ids.
 
     Every document gets ``end_id`` appended, so a null or empty text yields one piece of one id.
-    Returns ``doc_id, start, length, ids_crc32, doc_tokens``, and the ids themselves if asked for.
+    Returns ``doc_id, start, length, ids_crc32, doc_tokens``, and the ids themselves if asked for. A task
+    holds the ids of one document, and of others up to ``batch_ids`` in all, and remembers the ids of
+    ``known_chunks`` words.
     """
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+
+    def batch_of(rows: list[tuple], pieces: list[bytes]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [[] for _ in names]
+        arrays = [pa.array(c, pa.int64()) for c in columns]
+        if with_ids:
+            ends = np.cumsum([0, *(len(p) // 4 for p in pieces)], dtype=np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
+        return pa.RecordBatch.from_arrays(arrays, names + ["ids"] * with_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer_json)
+        encoder = chunk_encoder(tokenizer_json, known_chunks)
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+        rows, pieces, held = [], [], 0
+        for batch in in_slices(batches):
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
+                ids = encoder.encode(text) + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start : 4 * (start + window)]
-                    row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), total)
-                    rows.append((*row, np.frombuffer(piece, "<u4").astype("int32")) if with_ids else row)
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            columns = list(zip(*rows)) or [[] for _ in range(len(names) + with_ids)]
-            arrays = [pa.array(c, pa.int64()) for c in columns[: len(names)]]
-            if with_ids:
-                arrays.append(pa.array(list(columns[-1]), pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(arrays, names + ["ids"] * with_ids)
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
+                    if with_ids:
+                        pieces.append(piece)
+                held += total
+                if held >= batch_ids:
+                    yield batch_of(rows, pieces)
+                    rows, pieces, held = [], [], 0
+        yield batch_of(rows, pieces)
 
     schema = PIECE_SCHEMA + ", ids array<int>" * with_ids
     return documents.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(cut, schema)
@@ -137,21 +157,20 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def pack(pieces: DataFrame, groups: int, window: int = 4096) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces (``doc_id, start, length`` and any others).
+    """``piece, sequence_id, offset`` for pieces (``piece``, a unique number, and ``length``).
 
     A full window is a sequence of its own. Pieces are spread by hash over ``groups``, each packed by
     one task, so that no task need grow with the corpus; a group leaves a handful of part-filled
-    sequences. Ties in length go by document and start, so a rerun packs the same way.
+    sequences. Ties in length go by number, so a rerun packs the same way.
     """
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.schema) + ", sequence_id long, offset long"
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start"], kind="stable")
+        group = group.sort_values("piece", kind="stable")
         bins, offsets = best_fit_decreasing(group["length"].to_numpy(), window)
-        return group.assign(sequence_id=group["_group"].astype("int64") * (1 << 32) + bins, offset=offsets)
+        return pd.DataFrame({"piece": group["piece"], "sequence_id": group["group"] * (1 << 32) + bins, "offset": offsets})
 
-    return keyed.groupBy("_group").applyInPandas(fill, schema).drop("_group")
+    keyed = pieces.select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group"))
+    return keyed.groupBy("group").applyInPandas(fill, "piece long, sequence_id long, offset long")
 
 
 def pack_documents(
@@ -159,9 +178,16 @@ def pack_documents(
     tokenizer_json: str,
     end_id: int,
     window: int = 4096,
-    documents_per_group: int = 2_500,
+    pieces_per_group: int = 2_500,
     with_ids: bool = False,
+    known_chunks: int = 1_000_000,
 ) -> DataFrame:
-    """Tokenise, cut and pack ``documents`` (``doc_id, text``): one row per piece."""
-    groups = max(1, round(documents.count() / documents_per_group))
-    return pack(token_pieces(documents, tokenizer_json, end_id, window, with_ids), groups, window)
+    """Tokenise, cut and pack ``documents`` (``doc_id, text``): one row per piece.
+
+    Only lengths are packed. The pieces themselves, with their ids if asked for, are written once and
+    meet their places afterwards. Repeated rows are packed as often as they occur.
+    """
+    pieces = token_pieces(documents, tokenizer_json, end_id, window, with_ids, known_chunks=known_chunks)
+    pieces = staged(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    groups = max(1, round(pieces.count() / pieces_per_group))
+    return pieces.join(pack(pieces, groups, window), "piece").drop("piece")

@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlake.llm.staging import staged
+from orderlake.llm.batches import in_slices
+from orderlake.llm.staging import one_row_per_document, staged, unused_name
 
 #: Window starts handled at a time, so that a very long text needs no more memory than this.
-STEP = 1 << 20
+STEP = 1 << 17
 POSITION = np.uint64((1 << 21) - 1)
 #: Stands for the outside of a string. It is no byte of UTF-8 text.
 OUTSIDE = 255
@@ -120,7 +121,7 @@ def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [find_anchors(t.as_py().encode(), length) for t in batch["text"]]
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(h) for h, _ in found])
             places = np.concatenate([p for _, p in found])
@@ -141,7 +142,7 @@ def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int
     span = anchor_span(length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
                 data = text.as_py().encode()
@@ -168,7 +169,7 @@ def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int
         return intervals
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 for p in places:
@@ -183,11 +184,10 @@ def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int
 
 
 def find_repeats(documents: DataFrame, length: int) -> DataFrame:
-    """``documents`` (``doc_id, text`` and any others) with ``_repeats``: the intervals of UTF-8 bytes to
-    remove, by start; null where there are none.
+    """``doc_id, repeats`` for documents that have any: the intervals of UTF-8 bytes to remove, by start.
 
-    Of documents with the same text only the first is searched, since the others are repeats from end
-    to end.
+    ``documents`` has each ``doc_id`` once. Of documents with the same text only the first is searched,
+    since the others are repeats from end to end.
     """
     size = F.octet_length("text").cast("long").alias("end")
     texts = documents.select(F.col("doc_id").cast("long"), "text").filter(F.octet_length("text") >= length)
@@ -196,8 +196,7 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     copied = staged(digests.join(staged(first, "copied-texts"), "digest"), "copies")
     distinct = texts.join(copied.filter(F.col("doc_id") != F.col("first")).select("doc_id"), "doc_id", "left_anti")
     covered = repeated_intervals(distinct, length).union(copied.select("doc_id", F.lit(0).cast("long"), "end"))
-    listed = covered.groupBy(F.col("doc_id").alias("_repeated")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_repeats"))
-    return documents.join(staged(listed, "repeats"), F.col("doc_id") == F.col("_repeated"), "left").drop("_repeated")
+    return staged(covered.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("repeats")), "repeats")
 
 
 def cut_out(text: str | None, repeats) -> tuple[bytes, int]:
@@ -213,7 +212,11 @@ def cut_out(text: str | None, repeats) -> tuple[bytes, int]:
 
 
 def report_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per document; a null text counts as empty."""
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per document; a null text counts as empty.
+
+    Rows that share a ``doc_id`` are one document.
+    """
+    documents = one_row_per_document(documents.select("doc_id", "text"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def describe(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -224,27 +227,31 @@ def report_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             rows.append((size, size - len(kept), runs, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = find_repeats(documents.select("doc_id", "text"), length)
-    return found.select("doc_id", describe("text", "_repeats").alias("r")).select("doc_id", "r.*")
+    found = documents.join(find_repeats(documents, length), "doc_id", "left")
+    return found.select("doc_id", describe("text", "repeats").alias("r")).select("doc_id", "r.*")
 
 
-def _without_repeats(found: DataFrame) -> DataFrame:
-    """``found`` with its ``_repeats`` cut out of ``text``; a character that loses some bytes goes as a whole."""
+def _without_repeats(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``documents`` with what ``found`` (``doc_id, repeats``) lists cut out of ``text``; a character that
+    loses some of its bytes goes as a whole."""
 
     @F.pandas_udf(StringType())
     def clean(texts: pd.Series, repeats: pd.Series) -> pd.Series:
         found = [t if r is None else cut_out(t, r)[0].decode("utf-8", "ignore") for t, r in zip(texts, repeats)]
         return pd.Series(found, dtype=object)
 
-    return found.withColumn("text", clean("text", "_repeats")).drop("_repeats")
+    key, repeats = unused_name(documents, "_repeated"), unused_name(documents, "_repeats")
+    marked = documents.join(found.select(F.col("doc_id").alias(key), F.col("repeats").alias(repeats)), F.col("doc_id") == F.col(key), "left")
+    return marked.withColumn("text", clean("text", repeats)).select(*documents.columns)
 
 
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """``documents`` without the repeated passages in ``text``; all other columns stay.
 
-    A character that loses some of its bytes goes as a whole. Texts without repeats stay as they are.
+    Texts without repeats stay as they are. Rows that share a ``doc_id`` become one.
     """
-    return _without_repeats(find_repeats(documents, length)).select(*documents.columns)
+    documents = one_row_per_document(documents)
+    return _without_repeats(documents, find_repeats(documents, length))
 
 
 def word_windows(text: str, repeats, words: int) -> Iterator[tuple[bytes, int, int]]:
@@ -277,14 +284,15 @@ def remove_long_repeats(documents: DataFrame, more_than: int = 50) -> DataFrame:
 
     So many words take at least one byte each and one between them. Repeats of that many bytes are found
     first; of the text they cover, runs of words that occur twice are removed. Several short repeats in
-    a row are therefore not taken for a long one.
+    a row are therefore not taken for a long one. Rows that share a ``doc_id`` become one.
     """
     words = more_than + 1
-    found = find_repeats(documents.select("doc_id", "text"), 2 * words - 1).filter(F.col("_repeats").isNotNull())
+    documents = one_row_per_document(documents)
+    found = documents.select("doc_id", "text").join(find_repeats(documents, 2 * words - 1), "doc_id")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, repeats in zip(batch["doc_id"], batch["text"], batch["_repeats"]):
+        for batch in in_slices(batches):
+            for doc_id, text, repeats in zip(batch["doc_id"], batch["text"], batch["repeats"]):
                 rows = list(word_windows(text.as_py(), repeats.as_py(), words))
                 if rows:
                     digests, starts, ends = zip(*rows)
@@ -294,7 +302,5 @@ def remove_long_repeats(documents: DataFrame, more_than: int = 50) -> DataFrame:
 
     runs = staged(found.mapInArrow(windows, "digest binary, doc_id long, start long, end long"), "word-runs")
     repeated = staged(runs.groupBy("digest").count().filter(F.col("count") > 1).select("digest"), "repeated-word-runs")
-    intervals = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_repeats")
-    listed = runs.join(repeated, "digest").groupBy(F.col("doc_id").alias("_repeated")).agg(intervals)
-    marked = documents.join(staged(listed, "long-repeats"), F.col("doc_id") == F.col("_repeated"), "left")
-    return _without_repeats(marked).select(*documents.columns)
+    intervals = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("repeats")
+    return _without_repeats(documents, staged(runs.join(repeated, "digest").groupBy("doc_id").agg(intervals), "long-repeats"))

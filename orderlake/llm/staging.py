@@ -1,8 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and what all operators ask of their input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.session import fresh_path
 
@@ -16,3 +17,26 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     path = fresh_path(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def one_row_per_document(documents: DataFrame) -> DataFrame:
+    """``documents`` with each ``doc_id`` once; of rows that share one, the smallest text stays.
+
+    Rows without an id are left out, since no result could name them. Only ids are shuffled, and the rows
+    of those that repeat.
+    """
+    named = documents.filter(F.col("doc_id").isNotNull())
+    repeated = staged(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return named
+    row = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    firsts = named.join(repeated, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(row).select("row.*")
+    return named.join(repeated, "doc_id", "left_anti").union(firsts)

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from orderlake.llm import components, jaccard_join, repeated_passages
+from orderlake.llm import components, disclosure, jaccard_join, repeated_passages
+from orderlake.llm.staging import staged
 
 DOCUMENTS = "doc_id long, text string, source string, count int"
 ODD_TEXTS = [None, "", " \n ", "one", "ONE", "one two three", "one\ttwo\x0bthree", "é É", "é é"]
@@ -72,12 +73,15 @@ def test_join_of_no_documents(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
-def test_long_chains_are_one_component(spark):
-    order = random.Random(2).sample(range(400), 400)
-    links = list(zip(order, order[1:]))[:300]
+def test_long_chains_are_one_component_after_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "staged", lambda rows, name: rounds.append(name) or staged(rows, name))
+    order = random.Random(2).sample(range(1000), 1000)
+    links = [*zip(order, order[1:])][:800] + [(2000, 2000), (2001, 2002), (2002, 2001), (2001, 2002)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     nodes = {n for link in links for n in link}
-    assert {r.node: r.component for r in found} == smallest_reachable(nodes, links)
+    assert {r.node: r.component for r in found} == smallest_reachable(nodes, links) and len(found) == len(nodes)
+    assert rounds.count("moved-nodes") <= 20
 
 
 # ---------------------------------------------------------------- repeated passages
@@ -148,9 +152,40 @@ def test_long_repeats_are_counted_in_words(spark):
     assert [r.text for r in found] == [t and t.replace(tiny, "").replace(long, "") for _, t, *_ in rows]
 
 
+def test_repeated_rows_are_one_document(spark):
+    text = " ".join(f"word{i}" for i in range(80)) + " someone@example.org"  # a made-up address
+    rows = [(1, text, "s", 1), (1, text, "s", 1), (2, "short", "s", 1), (None, text, "s", 1)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    assert [tuple(r) for r in repeated_passages.remove_repeats(documents, 40).orderBy("doc_id").collect()] == [rows[0], rows[2]]
+    assert [r.text for r in repeated_passages.remove_long_repeats(documents).orderBy("doc_id").collect()] == [text, "short"]
+    assert [r.n_removed for r in repeated_passages.report_repeats(documents, 40).collect()] == [0, 0]
+    assert sorted(r.component_id for r in jaccard_join.similar_documents(documents).collect()) == [1, 2]
+    assert [r.n_email for r in disclosure.report_disclosures(documents).orderBy("doc_id").collect()] == [1, 0]
+
+
+def test_columns_may_have_any_name(spark):
+    passage = "the same words in two places, more than once"
+    rows = [(1, "a " + passage + " x@y.org", 5, 6), (2, "b " + passage, 7, 8)]  # a made-up address
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _repeats int, _spans int")
+    assert [tuple(r)[2:] for r in repeated_passages.remove_repeats(documents, 40).orderBy("doc_id").collect()] == [(5, 6), (7, 8)]
+    assert [tuple(r)[2:] for r in disclosure.sanitise(documents).orderBy("doc_id").collect()] == [(5, 6), (7, 8)]
+
+
 # ---------------------------------------------------------------- pipeline
 
 
+def test_pipeline_keeps_repeated_rows_once_and_runs_on_none(spark):
+    draw = random.Random(5)
+    text = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(80))
+    rows = [(i, text() + " a@b.org", "en", "s", 1) for i in range(4)]  # a made-up address
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for given, expected in (([*rows, *rows[:2], rows[0]], [0, 1, 2, 3]), ([], [])):
+        docs = spark.createDataFrame(given, schema)
+        for name, stage in corpus_pipeline.STAGES:
+            docs = staged(stage(spark, docs, "unused"), name.replace(" ", "-"))
+        assert sorted(r.doc_id for r in docs.collect()) == expected
+
+
 def test_pipeline_keeps_texts_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 %%", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [1]

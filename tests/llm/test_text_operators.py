@@ -160,7 +160,7 @@ def test_every_id_is_packed_once(spark):
         tokenizer_json = file.read()
     texts = [*ODD_TEXTS, "<|endoftext|>, and <|ENDOFTEXT|> Don't", *(words(i, NORTH.title() + " e.g., (" + SOUTH, 40 * i) for i in range(20))]
     documents = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCUMENTS)
-    rows = packing.pack_documents(documents, tokenizer_json, end_id=2, window=64, documents_per_group=10, with_ids=True).collect()
+    rows = packing.pack_documents(documents, tokenizer_json, end_id=2, window=64, pieces_per_group=10, with_ids=True).collect()
     tokenizer = Tokenizer.from_str(tokenizer_json)
     sequences: dict[int, list] = {}
     for i, text in enumerate(texts):
