@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import disclosure, jaccard_join, language_id, packing, repeated_passages
+from orderlake.llm.batches import bound_batches
 from orderlake.llm.jobs import tokenizer_file
-from orderlake.llm.staging import staged
+from orderlake.llm.staging import one_row_per_document, staged
 from orderlake.sources.tables import read_table
 
 
@@ -24,7 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop documents without a letter and those whose language is a guess (less than even odds).
 
     If no document names its language there is none to learn, and only those without a letter are dropped.
+    Rows that share a ``doc_id`` become one here, so that no later stage takes a document for its own copy.
     """
+    bound_batches(spark)
+    docs = one_row_per_document(docs)
     model = language_id.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -34,6 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
+    docs = one_row_per_document(docs)
     groups = jaccard_join.similar_documents(docs, length=5, percent=80)
     kept = staged(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept-documents")
     return docs.join(kept, "doc_id", "left_semi")
@@ -50,9 +55,13 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids in sequences of at most 4096, one row per piece of a document."""
+    """Token ids in sequences of at most 4096, one row per piece of a document.
+
+    Workers remember fewer words than packing alone would let them, to leave the executors' memory to the
+    stages before.
+    """
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
-        return packing.pack_documents(docs, file.read(), end_id=2, with_ids=True)
+        return packing.pack_documents(docs, file.read(), end_id=2, with_ids=True, known_chunks=100_000)
 
 
 STAGES = [
