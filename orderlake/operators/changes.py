@@ -178,13 +178,14 @@ def on_time_delivery(orders: DataFrame, changes: DataFrame, delivered: str = "de
     An order's delivery is its first change (by ``lsn``) to the status ``delivered``. Orders that the table
     or an insert already shows as delivered are left out, as nobody knows when they arrived. Promised is
     the change's ``created_at`` plus its window, ``N days`` or ``N days HH:MM:SS``; without either, or with
-    a window of another form, the delivery counts as unknown.
+    a window of another form, the delivery counts as unknown. Times are compared as doubles, which are exact
+    to the microsecond for two centuries and take a window of any length.
     """
     first = F.min(F.struct("lsn", "change_id", "commit_ts", "created_at", "delivery_window")).alias("d")
     arrivals = changes.where(F.col("order_status") == delivered).groupBy("order_id").agg(first, F.max(F.col("op") == OP_INSERT).alias("known"))
     before = orders.where(F.col("order_status") == delivered).select("order_id")
     arrivals = arrivals.where(~F.col("known")).join(before, "order_id", "left_anti").select("d.*")
-    part = lambda i: F.nullif(F.regexp_extract("delivery_window", r"^(\d+) days?(?: (\d\d):(\d\d):(\d\d))?$", i), F.lit("")).cast("bigint")
+    part = lambda i: F.nullif(F.regexp_extract("delivery_window", r"^(\d+) days?(?: (\d\d):(\d\d):(\d\d))?$", i), F.lit("")).cast("double")
     seconds = part(1) * 86400 + F.coalesce(part(2) * 3600 + part(3) * 60 + part(4), F.lit(0))
     spare = F.unix_micros("created_at") + seconds * 1_000_000 - F.unix_micros("commit_ts")
     return arrivals.groupBy(F.date_format("commit_ts", "yyyy-MM").alias("month")).agg(

@@ -41,11 +41,12 @@ def retention_cohorts(orders: DataFrame) -> DataFrame:
     """Customers who order again: ``cohort_month, months_since, active_customers, cohort_size``.
 
     A cohort is the customers whose first order falls into a month. The table is reduced to the months in
-    which each customer ordered before anything is joined.
+    which each customer ordered before anything is joined. Orders without a date belong to no month and are
+    left out.
     """
     month = F.year("order_date") * 12 + F.month("order_date") - 1
-    active = orders.select(customer_key(F.col("customer_name")).alias("customer"), month.alias("month")).where("customer is not null")
-    active = active.distinct()
+    active = orders.select(customer_key(F.col("customer_name")).alias("customer"), month.alias("month"))
+    active = active.where("customer is not null and month is not null").distinct()
     first = active.groupBy("customer").agg(F.min("month").alias("cohort"))
     moved = active.join(first, "customer").groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
     counts = moved.agg(F.count(F.lit(1)).alias("active_customers"))

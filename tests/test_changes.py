@@ -11,7 +11,7 @@ import pytest
 from orderlake import jobs
 from orderlake.contract import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from orderlake.functions.rows import row_digest
-from orderlake.operators import changes
+from orderlake.operators import changes, customers
 from orderlake.operators import duckdb_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -107,3 +107,19 @@ def test_transitions_of_one_very_busy_order(spark):
             expected[pair] = expected.get(pair, 0) + 1
     assert got == expected
     assert expected[("pending", "pending")] == 2
+
+
+def test_a_delivery_window_of_any_length_is_judged(spark):
+    windows = ["9" * 12 + " days", "9" * 400 + " days", "0 days", "soon", None]
+    rows = [[*_change(i, i, "update", 1, "delivered")] for i in range(len(windows))]
+    for row, window in zip(rows, windows):
+        row[6 + ORDER_COLUMNS.index("delivery_window") - 1] = window
+    found = changes.on_time_delivery(spark.createDataFrame([], ORDER_SCHEMA), spark.createDataFrame(rows, CHANGE_SCHEMA)).collect()
+    assert [tuple(r)[1:] for r in found] == [(5, 2, 1, 2)]
+
+
+def test_orders_without_a_date_have_no_cohort(spark):
+    rows = [_order(1, "pending"), _order(2, "pending"), _order(3, "pending")]
+    rows[1] = (*rows[1][:7], None, *rows[1][8:])
+    found = customers.retention_cohorts(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [("2025-01", 0, 1, 1)]

@@ -192,7 +192,7 @@ def test_table_is_replaced_by_rows_of_itself(spark, scratch_dir):
     with pytest.raises(Exception, match="this write fails"):
         replace_order_table(failing, name, None, place)
     assert spark.table(name).count() == 4
-    assert spark.sql("SHOW TABLES IN orderlake_swap").count() == 1
+    assert spark.sql("SHOW TABLES IN orderlake_swap").where("not isTemporary").count() == 1
 
 
 def test_runs_that_differ_in_the_sign_of_zero_are_equal(spark):
