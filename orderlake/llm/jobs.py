@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
+    archives,
     collision_search,
     disclosure,
+    filter_audit,
     importance,
     jaccard_join,
     language_id,
@@ -95,3 +97,15 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when passages of 400 bytes that occur elsewhere are removed."""
     return repeated_passages.report_repeats(read_documents(spark, tables_dir))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(read_documents(spark, tables_dir, "lang"), read_table(spark, tables_dir, "labels"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to a web archive, as the archives' index lists it."""
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset", "length"]
+    bound_batches(spark)
+    return archives.archive_pages(read_table(spark, tables_dir, "pages")).select(*columns)
