@@ -11,6 +11,7 @@ each task merges its share of the runs with a loser tree. The result is every UR
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator, Sequence
 
@@ -59,7 +60,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, min_bytes:
     """Write a record for every page (``page_id, url, html``) to archives of about ``archive_bytes`` in ``path``.
 
     A null page text is empty. Payloads of fewer than ``min_bytes`` are never revisits. Line ends in a URL
-    are percent-encoded. Rows without a ``page_id`` are left out, since no record could be named after them.
+    are percent-encoded. An archive is compressed as a whole, and offsets count its plain bytes. Rows without
+    a ``page_id`` are left out, since no record could be named after them.
     """
     rows = mark_revisits(pages.filter(F.col("page_id").isNotNull()), min_bytes)
     is_revisit = F.col("original").isNotNull()
@@ -80,7 +82,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, min_bytes:
     header = F.concat_ws(LINE, F.lit(VERSION), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()))
     records = rows.withColumn("block", block).select(F.concat(header, F.lit(BLANK_LINE), "block").alias("record"))
     mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
-    writer = records.write.option("lineSep", BLANK_LINE).option("maxRecordsPerFile", max(1, int(archive_bytes / (mean + 600))))
+    writer = records.write.option("compression", "gzip").option("lineSep", BLANK_LINE).option("maxRecordsPerFile", max(1, int(archive_bytes / (mean + 600))))
     writer.text(path)
 
 
@@ -125,7 +127,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data = content.as_py()
+                data = gzip.decompress(content.as_py())
                 run = sorted((capture(archive, *record) for record in read_records(data)), key=lambda row: row[1:4])
                 if run:
                     arrays = [pa.array(c, f.type) for c, f in zip(zip(*run), CAPTURE)]
