@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import heapq
 import random
@@ -108,7 +109,7 @@ def test_conversations_are_audited_and_repaired(spark):
     turns = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, fault int")
     found = {r.conv_id: tuple(r)[1:] for r in turn_repair.audit_conversations(turns).collect()}
     sha = lambda *lines: hashlib.sha256("\n".join(lines).encode()).hexdigest()
-    assert found[1] == (2, 0, 1, 1, 1, 6, "KKDDD", sha("user:Hi.", "assistant:Yes."))
+    assert found[1] == (2, 0, 1, 1, 1, 6, "KDDDK", sha("user:Hi.", "assistant:Ok!\n"))
     assert found[2] == (0, 1, 0, 0, 0, 2, "D", sha())
     assert found[3] == (0, 0, 0, 0, 1, 1, "KR", sha("user:Why?", "assistant:Be kind."))
     assert found[4] == (0, 2, 0, 0, 0, 4, "DD", sha())
@@ -141,7 +142,7 @@ def test_archives_give_back_what_was_written(spark, scratch_dir, min_bytes):
     keys = [(r.url_key, r.captured_at, r.page_id) for r in index]
     assert keys == sorted(keys) and len({r.archive for r in index}) > 3
     for r in index[:5]:  # offsets lead to the records
-        with open(r.archive.removeprefix("file:"), "rb") as file:
+        with gzip.open(r.archive.removeprefix("file:")) as file:
             record = file.read()[r.offset : r.offset + r.length]
         assert record.startswith(b"WARC/1.1\r\n") and f"<urn:page:{r.page_id}>".encode() in record
 
