@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlake.llm.batches import in_slices
+from orderlake.llm.bit_filter import BitFilter
 from orderlake.llm.staging import one_row_per_document, staged, unused_name
 
 IDENTIFIERS = ("email", "ip", "card", "phone")
@@ -132,19 +133,16 @@ def identifier_mentions(documents: DataFrame, reach: int) -> DataFrame:
     )
 
 
-class TermFilter:
-    """Tells in bounded memory whether a term may be among ``terms`` (``term``); it never misses one."""
+def filter_of(terms: DataFrame) -> BitFilter:
+    """A filter of ``terms`` (``term``) by their checksums."""
+    return BitFilter(terms, F.crc32(F.col("term").cast("binary")), CHECKSUM_BITS)
 
-    def __init__(self, terms: DataFrame):
-        checksum = F.crc32(F.col("term").cast("binary")).bitwiseAND(F.lit((1 << CHECKSUM_BITS) - 1))
-        wanted = np.zeros(1 << CHECKSUM_BITS, bool)
-        wanted[terms.select(checksum.alias("c")).distinct().toArrow()["c"].to_numpy()] = True
-        self.packed = np.packbits(wanted).tobytes()
 
-    def test(self) -> Callable[[str], bool]:
-        """The filter unpacked for one task."""
-        wanted, mask = np.unpackbits(np.frombuffer(self.packed, np.uint8)).tobytes(), (1 << CHECKSUM_BITS) - 1
-        return lambda term: wanted[zlib.crc32(term.encode()) & mask] == 1
+def likely_terms(chosen: BitFilter, terms: set[str]) -> set[str]:
+    """Those of ``terms`` that pass the filter."""
+    listed = list(terms)
+    checksums = np.fromiter((zlib.crc32(t.encode()) for t in listed), np.uint64, len(listed))
+    return {listed[i] for i in np.flatnonzero(chosen.test(checksums))}
 
 
 def term_frequencies(documents: DataFrame, terms: DataFrame, flush_at: int = 200_000) -> DataFrame:
@@ -152,10 +150,10 @@ def term_frequencies(documents: DataFrame, terms: DataFrame, flush_at: int = 200
 
     Some other terms are counted too, but few: most don't pass the filter, and are never shuffled.
     """
-    chosen = TermFilter(terms)
+    chosen = filter_of(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely, seen = chosen.test(), Counter()
+        seen: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
             batch = pa.RecordBatch.from_arrays(
@@ -166,7 +164,7 @@ def term_frequencies(documents: DataFrame, terms: DataFrame, flush_at: int = 200
 
         for batch in in_slices(batches):
             for text in batch["text"]:
-                seen.update(filter(likely, distinct_terms(text.as_py() or "")))
+                seen.update(likely_terms(chosen, distinct_terms(text.as_py() or "")))
                 if len(seen) >= flush_at:
                     yield counted()
         yield counted()
@@ -205,15 +203,14 @@ def disclosing_terms(
 
 def term_occurrences(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc_id, kind, start, end`` wherever one of ``terms`` (``term, kind``) stands outside an identifier."""
-    chosen = TermFilter(terms)
+    chosen = filter_of(terms)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_chosen = chosen.test()
         for batch in in_slices(batches):
             rows = []
             for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = value.as_py() or ""
-                likely = set(filter(is_chosen, distinct_terms(text)))
+                likely = likely_terms(chosen, distinct_terms(text))
                 if likely:
                     inside = np.zeros(len(text), bool)
                     for start, _, end in find_identifiers(text):

@@ -1,19 +1,19 @@
 """Exact similarity join of documents on word n-grams, by groups of similar documents.
 
-Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. The join
-finds every such link, but compares few documents:
+Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. The join finds the
+groups that all links form, but compares few documents:
 
 1. Equal sets are one set from here on.
 2. Each set is cut into parts by the shingles' hashes, with more parts than two linked sets can have
    differing shingles. So linked sets agree on some parts, and a set that shares too few with any others
    is done.
-3. The others form groups, by the part they share with the most sets, so similar documents meet in few
-   groups. Groups with enough common parts are paired.
-4. For each pair, a group's row of the token-group matrix, the union of its members' shingles, bounds
-   how much any member can have in common with a query document. The group is opened, and the query
-   compared with its members, only if the bound reaches the threshold.
-
-The links within a pair of groups are returned as a spanning forest, never as all pairs.
+3. The others form groups, by the part they share with the most sets. Within a group, linked sets are joined
+   and one stands for all. Those of a crowd that fills many groups meet again, until few are left. A crowd of
+   near copies thus costs as much as its size, not its square.
+4. Parts that only joined sets share have nothing more to tell. What is left is grouped again, and groups with
+   enough parts in common are paired.
+5. The token-group matrix holds each group's union of shingles. It bounds what the members of two groups can
+   have in common, so members are read only where the unions reach the threshold.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from orderlake.llm.batches import in_slices
+from orderlake.llm.bit_filter import BitFilter
 from orderlake.llm.components import connected_components
 from orderlake.llm.shingles import MULTIPLIER, WordHashes, word_runs
 from orderlake.llm.staging import one_row_per_document, staged
@@ -113,11 +115,32 @@ def forest(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> lis
     return links
 
 
-def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent: int, group_size: int) -> DataFrame:
-    """Links ``a, b`` between documents with different sets, enough to connect all that are linked.
+def stars(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """``(smallest id, other id)`` for all sets that links within the group connect; ``ids`` ascend."""
+    nearest = {}
+    for a, b in forest(sets, sets, percent):
+        nearest.setdefault(a, []).append(b % len(ids))
+        nearest.setdefault(b % len(ids), []).append(a)
+    found, seen = [], set()
+    for start in sorted(nearest):
+        reached = [start] if start not in seen else []
+        seen.add(start)
+        for at in reached:
+            fresh = [n for n in nearest[at] if n not in seen]
+            seen.update(fresh)
+            reached += fresh
+        found += [(ids[start], ids[i]) for i in reached[1:]]
+    return found
 
-    ``sets`` names one document per distinct set; ``documents`` has their texts.
-    """
+
+def linkable(parts: DataFrame) -> DataFrame:
+    """``parts`` (``key, doc_id, class, needed``) of documents that have as many as a link needs."""
+    enough = parts.groupBy("doc_id", "class").agg(F.count("*").alias("shares"), F.first("needed").alias("least"))
+    return staged(parts.join(enough.filter("shares >= least").select("doc_id", "class"), ["doc_id", "class"]), "linkable-parts")
+
+
+def shared_parts(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """``key, n, doc_id, class, needed``: parts that ``n`` documents share, of documents that may link."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -132,51 +155,102 @@ def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent
                 columns = [np.repeat(np.array(c), [len(k) for k in found]) for c in labels]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), *map(pa.array, columns)], ["key", "doc_id", "class", "needed"])
 
-    texts = documents.join(sets.select("doc_id"), "doc_id", "left_semi")
-    sharing = F.count("*").over(Window.partitionBy("key"))
-    parts = texts.mapInArrow(keys, "key long, doc_id long, class long, needed long")
-    shared = staged(parts.withColumn("n", sharing).filter(F.col("n") > 1), "shared-parts")
-    enough = shared.groupBy("doc_id", "class").agg(F.count("*").alias("shares"), F.first("needed").alias("least"))
-    enough = enough.filter(F.col("shares") >= F.col("least")).select("doc_id", "class")
-    shared = staged(shared.join(enough, ["doc_id", "class"]), "linkable-parts")
-
-    homes = staged(shared.groupBy("doc_id").agg(F.max(F.struct("n", "key")).getField("key").alias("home")), "homes")
-    crowds = staged(homes.groupBy("home").count().filter(F.col("count") > group_size), "crowds")
-    split = F.pmod(F.xxhash64("doc_id"), F.ceil(F.coalesce("count", F.lit(1)) / group_size))
-    members = staged(homes.join(crowds, "home", "left").select("doc_id", F.xxhash64("home", split).alias("group")), "members")
-
-    rows = shared.join(members, "doc_id").groupBy("key", "class", "group").agg(F.min("needed").alias("needed"))
-    rows = staged(rows, "part-groups")
-    other = rows.select("key", F.col("group").alias("h"), F.col("needed").alias("needed_h"))
-    meeting = rows.withColumnRenamed("group", "g").join(other, "key").filter("g <= h").groupBy("g", "h", "class")
-    common = meeting.agg(F.count("*").alias("common"), F.min(F.greatest("needed", "needed_h")).alias("least"))
-    pairs = staged(common.filter(F.col("common") >= F.col("least")).select("g", "h").distinct(), "group-pairs")
+    parts = staged(documents.mapInArrow(keys, "key long, doc_id long, class long, needed long"), "parts")
+    repeated = staged(parts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-parts")
+    likely = BitFilter(repeated, F.col("key"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(likely.test(batch["key"].to_numpy().view(np.uint64))))
+
+    return linkable(parts.mapInArrow(choose, parts.schema).join(repeated, "key"))
+
+
+def similarity_links(sets: DataFrame, documents: DataFrame, length: int, percent: int, group_size: int) -> DataFrame:
+    """Links ``a, b`` between documents with different sets, enough to connect all that are linked.
+
+    ``sets`` names one document per distinct set; ``documents`` has their texts.
+    """
+    parts = shared_parts(documents.join(sets.select("doc_id"), "doc_id", "left_semi"), length, percent)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in in_slices(batches):
             found = [shingle_set(hashes, t.as_py(), length).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["group"], pa.array(found, pa.binary())], ["doc_id", "group", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
-    candidates = documents.join(members, "doc_id").select("doc_id", "group", "text")
-    contents = staged(candidates.mapInArrow(shingle, "doc_id long, group long, shingles binary"), "group-members")
+    def homes(parts: DataFrame) -> DataFrame:
+        return staged(parts.groupBy("doc_id").agg(F.max(F.struct("n", "key")).getField("key").alias("home")), "homes")
+
+    def deal(homes: DataFrame, draw: int = 0) -> DataFrame:
+        """``doc_id, home, group, crowd``: groups of about ``group_size``, at random within a home of ``crowd``."""
+        crowds = homes.groupBy("home").agg(F.count("*").alias("crowd"))
+        split = F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.ceil(F.col("crowd") / group_size))
+        return staged(homes.join(crowds, "home").select("doc_id", "home", F.xxhash64("home", split).alias("group"), "crowd"), "groups")
+
+    members = homes(parts)
+    candidates = documents.join(members.select("doc_id"), "doc_id", "left_semi")
+    contents = staged(candidates.mapInArrow(shingle, "doc_id long, shingles binary"), "shingles")
+
+    def join_group(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("doc_id")
+        found = stars(group["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    links, left, before = None, members, None
+    while before is None or 0 < left.count() <= before / 2:  # else most don't link, and meeting again won't help
+        before = left.count()
+        groups = deal(left, before)
+        joined = contents.join(groups, "doc_id").select("doc_id", "group", "shingles").groupBy("group")
+        found = staged(joined.applyInPandas(join_group, "a long, b long"), "links-in-groups")
+        links = links.union(found) if links else found
+        left = staged(groups.filter(F.col("crowd") > group_size).join(found, F.col("doc_id") == F.col("b"), "left_anti").select("doc_id", "home"), "homes")
+
+    known = staged(connected_components(links), "joined-documents")
+    parts = parts.join(known, parts["doc_id"] == known["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = staged(parts.drop("node"), "joined-parts")
+    open_keys = parts.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter("one < other")
+    parts = linkable(parts.join(staged(open_keys.select("key"), "open-parts"), "key"))
+
+    members = deal(homes(parts)).select("doc_id", "group")
+    rows = staged(parts.join(members, "doc_id").groupBy("key", "class", "group").agg(F.min("needed").alias("needed")), "part-groups")
+    other = rows.select("key", "class", F.col("group").alias("h"), F.col("needed").alias("needed_h"))
+    meeting = rows.withColumnRenamed("group", "g").join(other, ["key", "class"]).filter("g <= h").groupBy("g", "h", "class")
+    common = meeting.agg(F.count("*").alias("common"), F.min(F.greatest("needed", "needed_h")).alias("least"))
+    pairs = staged(common.filter("common >= least").select("g", "h").distinct(), "group-pairs")
+    grouped = staged(contents.join(members, "doc_id"), "group-members")
+
+    def unite(group: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        union = np.unique(np.concatenate(sets)).tobytes()
+        return pd.DataFrame({"group": group["group"].iloc[:1], "tokens": [union], "smallest": [min(map(len, sets))]})
+
+    @F.pandas_udf(LongType())
+    def in_common(left: pd.Series, right: pd.Series) -> pd.Series:
+        sets = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(left, right))
+        return pd.Series([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], dtype="int64")
+
+    matrix = staged(grouped.groupBy("group").applyInPandas(unite, "group long, tokens binary, smallest long"), "token-groups")
+    side = lambda name: matrix.select(F.col("group").alias(name), F.struct("tokens", "smallest").alias(f"of_{name}"))
+    bounded = pairs.filter("g < h").join(side("g"), "g").join(side("h"), "h")
+    overlap = 100 * in_common("of_g.tokens", "of_h.tokens")
+    opened = bounded.filter(overlap >= percent * F.greatest("of_g.smallest", "of_h.smallest")).select("g", "h")
+    opened = staged(opened.union(pairs.filter("g = h")), "opened-groups")
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
         pair = pair.sort_values(["side", "doc_id"])
         sets = [np.frombuffer(s, np.uint64) for s in pair["shingles"]]
         ids, border = pair["doc_id"].to_numpy(), int((pair["side"] == 0).sum())
         if border == len(ids):  # a group with itself
-            links = forest(sets, sets, percent)
-            ids = np.concatenate([ids, ids])
+            found = stars(ids, sets, percent)
         else:
-            links = forest(sets[:border], sets[border:], percent)
-        found = [(ids[a], ids[b]) for a, b in links if ids[a] != ids[b]]
+            found = [(ids[a], ids[b]) for a, b in forest(sets[:border], sets[border:], percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    left = pairs.join(contents, pairs["g"] == contents["group"]).select("g", "h", F.lit(0).alias("side"), "doc_id", "shingles")
-    other = pairs.filter("g < h")
-    right = other.join(contents, other["h"] == contents["group"]).select("g", "h", F.lit(1).alias("side"), "doc_id", "shingles")
-    return left.union(right).groupBy("g", "h").applyInPandas(compare, "a long, b long")
+    left = opened.join(grouped, opened["g"] == grouped["group"]).select("g", "h", F.lit(0).alias("side"), "doc_id", "shingles")
+    other = opened.filter("g < h")
+    right = other.join(grouped, other["h"] == grouped["group"]).select("g", "h", F.lit(1).alias("side"), "doc_id", "shingles")
+    return links.union(left.union(right).groupBy("g", "h").applyInPandas(compare, "a long, b long"))
 
 
 def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85, group_size: int = 512) -> DataFrame:
