@@ -112,12 +112,12 @@ def _intervals(doc_ids: np.ndarray, firsts: np.ndarray, found: np.ndarray, lengt
     return pd.DataFrame({"doc_id": doc_ids[row], "start": firsts[row] + begin, "end": firsts[row] + end - 1 + length})
 
 
-def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int = 5_000, crowd: int = 50_000) -> DataFrame:
+def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int = 5_000, crowd: int = 5_000) -> DataFrame:
     """``doc_id, start, end``: bytes covered by strings of ``length`` bytes that start elsewhere too.
 
     ``documents`` has ``doc_id`` and ``text``, not null. Intervals of a document may overlap. An anchor
     with more than ``crowd`` occurrences would be too much for one task; windows around it are told
-    apart by counting their hashes instead, with the same result.
+    apart by counting their 128-bit digests instead, which gives the same result.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,16 +171,16 @@ def repeated_intervals(documents: DataFrame, length: int, strings_per_group: int
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                data = text.as_py().encode()
                 for p in places:
-                    hashes = run_hashes(data[p["first"] : p["last"] + length], length).view(np.int64)
-                    starts = np.arange(p["first"], p["last"] + 1)
-                    ids = np.full(len(starts), doc_id)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes, ids, starts)], ["hash", "doc_id", "start"])
-
-    single = staged(around(counts.filter(F.col("n") > crowd)).mapInArrow(windows, "hash long, doc_id long, start long"), "windows")
-    repeated = staged(single.groupBy("hash").count().filter(F.col("count") > 1), "repeated-windows")
-    return intervals.union(single.join(repeated, "hash").select("doc_id", "start", (F.col("start") + length).alias("end")))
+                    starts = range(p["first"], p["last"] + 1)
+                    digests = [hashlib.blake2b(data[s : s + length], digest_size=16).digest() for s in starts]
+                    columns = [pa.array(digests, pa.binary()), pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "start"])
+
+    single = staged(around(counts.filter(F.col("n") > crowd)).mapInArrow(windows, "digest binary, doc_id long, start long"), "windows")
+    repeated = staged(single.groupBy("digest").count().filter(F.col("count") > 1), "repeated-windows")
+    return intervals.union(single.join(repeated, "digest").select("doc_id", "start", (F.col("start") + length).alias("end")))
 
 
 def find_repeats(documents: DataFrame, length: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.session import fresh_path
@@ -27,16 +27,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def one_row_per_document(documents: DataFrame) -> DataFrame:
-    """``documents`` with each ``doc_id`` once; of rows that share one, the smallest text stays.
+def one_row_per_key(rows: DataFrame, key: str, smallest: Column) -> DataFrame:
+    """``rows`` with each value of ``key`` once; of those that share one, the row with the ``smallest`` stays.
 
-    Rows without an id are left out, since no result could name them. Only ids are shuffled, and the rows
-    of those that repeat.
+    Rows without a key are left out, since no result could name them. Only keys are shuffled, and the rows
+    of those that repeat; where any do, the result is written out.
     """
-    named = documents.filter(F.col("doc_id").isNotNull())
-    repeated = staged(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    named = rows.filter(F.col(key).isNotNull())
+    repeated = staged(named.groupBy(key).count().filter("count > 1").select(key), "repeated-keys")
     if repeated.isEmpty():
         return named
-    row = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
-    firsts = named.join(repeated, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(row).select("row.*")
-    return named.join(repeated, "doc_id", "left_anti").union(firsts)
+    row = F.min_by(F.struct("*"), smallest).alias("row")
+    firsts = named.join(repeated, key, "left_semi").groupBy(F.col(key).alias("_key")).agg(row).select("row.*")
+    return staged(named.join(repeated, key, "left_anti").union(firsts), "distinct-rows")
+
+
+def one_row_per_document(documents: DataFrame) -> DataFrame:
+    """``documents`` with each ``doc_id`` once: the row with the smallest text. Those without one are left out."""
+    return one_row_per_key(documents, "doc_id", F.coalesce("text", F.lit("")))

@@ -13,16 +13,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.staging import one_row_per_key
+
 #: Given the block's vectors, their ids, one query and its id: ids and scores of the nearest, best first.
 Index = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
 
 def usable_vectors(vectors: DataFrame, keep_zero: bool) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles), without vectors that are null or have a null or non-finite
-    component, and without zero vectors unless wanted."""
+    component, and without zero vectors unless wanted. Of rows that share a ``vec_id`` the smallest vector counts."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.filter(F.coalesce(finite, F.lit(False)))
+    rows = one_row_per_key(rows.filter(F.coalesce(finite, F.lit(False))), "vec_id", F.col("vector"))
     return rows if keep_zero else rows.filter(F.exists("vector", lambda x: x != 0))
 
 

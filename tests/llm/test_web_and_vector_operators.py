@@ -120,6 +120,12 @@ def test_highest_products_are_exact(spark):
     assert not found
 
 
+def test_repeated_rows_are_one_vector(spark):
+    rows = spark.createDataFrame([(i % 4, [float(i % 4 + 1), 1.0], 0) for i in range(12)] + [(None, [1.0, 1.0], 0)], VECTORS)
+    assert sorted(r.vec_id for r in collision_search.nearest_neighbours(rows).collect()) == [1, 2, 3]
+    assert [r.vec_id for r in pivot_search.highest_products(rows).orderBy("rank").collect()] == [3, 2, 1]
+
+
 def test_few_vectors_and_none(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [2.0, 0.0], 0), (100, [0.0, 3.0], 0)], VECTORS)
     assert collision_search.nearest_neighbours(rows).count() == 4
