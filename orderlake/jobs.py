@@ -383,6 +383,11 @@ def on_time_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.on_time_delivery(_orders(spark, tables_dir), read_order_changes(spark, tables_dir))
 
 
+def audit_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that contradict the state of their order, to look at before a merge."""
+    return changes.contradicting_changes(_orders(spark, tables_dir), read_order_changes(spark, tables_dir))
+
+
 def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every order with the time it was valid, written and read back."""
     return _written(changes.version_history(_orders(spark, tables_dir), read_order_changes(spark, tables_dir)), "order_versions")

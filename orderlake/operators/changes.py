@@ -196,6 +196,24 @@ def on_time_delivery(orders: DataFrame, changes: DataFrame, delivered: str = "de
     )
 
 
+def contradicting_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes that contradict the state before them: ``change_id, order_id, op, lsn, problem``.
+
+    An order exists if the table has it, until a change says otherwise: after an insert or update it does,
+    after a delete it doesn't. An insert of an order that exists is ``insert_existing``; an update or delete of
+    one that doesn't is ``update_missing`` or ``delete_missing``. Each order's changes are read in order of
+    ``lsn``, on four narrow columns.
+    """
+    feed = dedupe_changes(changes).select("change_id", "order_id", "op", "lsn")
+    before = feed.withColumn("before", F.lag("op").over(Window.partitionBy("order_id").orderBy("lsn", "change_id")))
+    known = orders.select("order_id").distinct().withColumn("known", F.lit(True))
+    exists = F.when(F.col("before").isNull(), F.coalesce("known", F.lit(False))).otherwise(F.col("before") != OP_DELETE)
+    inserted = F.col("op") == OP_INSERT
+    problem = F.when(inserted & exists, "insert_existing").when(~inserted & ~exists, F.concat("op", F.lit("_missing")))
+    found = before.join(known, "order_id", "left").withColumn("problem", problem).where("problem is not null")
+    return found.select("change_id", "order_id", "op", "lsn", "problem")
+
+
 def version_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version an order has had: its fifteen columns, ``lsn``, ``valid_from`` and ``valid_to``.
 

@@ -397,3 +397,13 @@ SELECT order_id, order_uuid, customer_name, shipping_address, order_amount, cust
     lsn, commit_ts, valid_to
 FROM n WHERE op <> 'delete'
 """
+
+AUDIT_CHANGE_FEED = """
+WITH c AS (SELECT DISTINCT ON (change_id) change_id, order_id, op, lsn FROM order_changes),
+s AS (
+    SELECT *, coalesce(lag(op) OVER (PARTITION BY order_id ORDER BY lsn, change_id) <> 'delete',
+        order_id IN (SELECT order_id FROM order_rows)) AS present FROM c)
+SELECT change_id, order_id, op, lsn,
+    CASE op WHEN 'insert' THEN 'insert_existing' ELSE op || '_missing' END AS problem
+FROM s WHERE present = (op = 'insert')
+"""

@@ -19,6 +19,7 @@ CASES = {
     "dedupe_change_feed": duckdb_sql.DEDUPE_CHANGE_FEED,
     "apply_order_changes": duckdb_sql.APPLY_ORDER_CHANGES,
     "snapshot_run_diff": duckdb_sql.SNAPSHOT_RUN_DIFF,
+    "audit_change_feed": duckdb_sql.AUDIT_CHANGE_FEED,
 }
 
 
