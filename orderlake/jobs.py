@@ -18,6 +18,7 @@ from orderlake.plans import intake as intake_plan
 from orderlake.session import fresh_path, use_utc
 from orderlake.sources import catalog, snapshot, tables
 from orderlake.sources.tables import read_order_changes, read_order_intake, read_order_rows, table_path
+from orderlake.streaming import current_table
 from orderlake.streaming import order_changes as order_stream
 
 log = logging.getLogger(__name__)
@@ -262,11 +263,12 @@ def snapshot_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consumes the change feed as a stream into a fresh log; returns the current order table."""
+    """Consumes the change feed as a stream into a fresh current order table; returns that table."""
     root = fresh_path(spark, "orders_streamed")
+    current_table.create_table(_orders(spark, tables_dir), root)
     feed = order_stream.read_change_stream(spark, table_path(tables_dir, "order_changes"))
-    order_stream.log_changes(feed, root).awaitTermination()
-    return order_stream.current_orders(_orders(spark, tables_dir), root)
+    current_table.maintain_table(feed, root).awaitTermination()
+    return current_table.read_table(spark, root)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
