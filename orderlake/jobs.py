@@ -12,7 +12,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import changes, conform, customers, metadata, quality, reports
+from orderlake.operators import backlog, changes, conform, customer_scores, customers, metadata, quality, reports, resubmissions
+from orderlake.operators import sales_cube as cube
 from orderlake.plans import extract, incremental, report_job
 from orderlake.plans import intake as intake_plan
 from orderlake.session import fresh_path, use_utc
@@ -393,3 +394,23 @@ def audit_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every order with the time it was valid, written and read back."""
     return _written(changes.version_history(_orders(spark, tables_dir), read_order_changes(spark, tables_dir)), "order_versions")
+
+
+def daily_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders standing in each status at the end of every day, to show a growing backlog."""
+    return backlog.daily_backlog(_orders(spark, tables_dir), read_order_changes(spark, tables_dir))
+
+
+def build_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, region, category and status with all subtotals, written and read back."""
+    return _written(cube.sales_cube(_orders(spark, tables_dir)), "sales_cube")
+
+
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they buy."""
+    return customer_scores.score_customers(customer_master(spark, tables_dir))
+
+
+def find_resubmitted_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake records that repeat an earlier record under a new id, so that retries don't become orders."""
+    return resubmissions.resubmitted_records(read_order_intake(spark, tables_dir))

@@ -407,3 +407,37 @@ SELECT change_id, order_id, op, lsn,
     CASE op WHEN 'insert' THEN 'insert_existing' ELSE op || '_missing' END AS problem
 FROM s WHERE present = (op = 'insert')
 """
+
+DAILY_ORDER_BACKLOG = f"""
+WITH v AS (SELECT order_status, coalesce(valid_from, created_at) AS start, valid_to FROM ({ORDER_VERSION_HISTORY})),
+d AS (
+    SELECT unnest(generate_series(CAST(min(start) AS DATE), CAST(greatest(max(start), max(valid_to)) AS DATE), INTERVAL 1 DAY)) AS day
+    FROM v)
+SELECT CAST(day AS DATE) AS day, order_status, count(*) AS orders
+FROM d JOIN v ON start < day + INTERVAL 1 DAY AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)
+GROUP BY ALL
+"""
+
+SALES_CUBE = rf"""
+WITH o AS (
+    SELECT strftime(order_date, '%Y-%m') AS month,
+        upper(nullif(regexp_extract(trim(split_part(shipping_address, chr(10), 1), ' '), ', +(\pL+) +[0-9]+$', 1), '')) AS region,
+        CASE WHEN json_valid(product_metadata) AND json_type(product_metadata, '$.category') = 'VARCHAR'
+            THEN json_extract_string(product_metadata, '$.category') END AS category,
+        order_status, nullif(lower(trim(customer_name, ' ')), '') AS customer, order_amount
+    FROM order_rows)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+        CASE WHEN grouping(category) = 0 THEN 'category' END,
+        CASE WHEN grouping(order_status) = 0 THEN 'order_status' END) AS grouped_by,
+    month, region, category, order_status, count(*) AS orders, count(DISTINCT customer) AS customers,
+    CAST(sum(order_amount) AS DECIMAL(23,2)) AS revenue
+FROM o GROUP BY CUBE (month, region, category, order_status)
+"""
+
+_SCORE = "CAST(1 + 5 * (rank() OVER (ORDER BY {} NULLS FIRST) - 1) // count(*) OVER () AS INTEGER)"
+
+CUSTOMER_SCORES = f"""
+SELECT customer_key, {_SCORE.format("last_order")} AS recency_score, {_SCORE.format("orders")} AS frequency_score,
+    {_SCORE.format("delivered_revenue")} AS value_score
+FROM ({CUSTOMER_MASTER})
+"""

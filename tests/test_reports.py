@@ -46,6 +46,9 @@ CASES = {
     "promo_code_performance": (duckdb_sql.PROMO_CODE_PERFORMANCE, False),
     "on_time_delivery": (duckdb_sql.ON_TIME_DELIVERY, False),
     "order_version_history": (duckdb_sql.ORDER_VERSION_HISTORY, False),
+    "daily_order_backlog": (duckdb_sql.DAILY_ORDER_BACKLOG, False),
+    "build_sales_cube": (duckdb_sql.SALES_CUBE, False),
+    "score_customers": (duckdb_sql.CUSTOMER_SCORES, False),
 }
 
 
