@@ -73,12 +73,13 @@ def test_join_of_no_documents(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
-def test_long_chains_are_one_component_after_few_rounds(spark, monkeypatch):
+@pytest.mark.parametrize("few", [0, 300, components.FEW_LINKS])
+def test_long_chains_are_one_component_after_few_rounds(spark, monkeypatch, few):
     rounds = []
     monkeypatch.setattr(components, "staged", lambda rows, name: rounds.append(name) or staged(rows, name))
     order = random.Random(2).sample(range(1000), 1000)
     links = [*zip(order, order[1:])][:800] + [(2000, 2000), (2001, 2002), (2002, 2001), (2001, 2002)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"), few).collect()
     nodes = {n for link in links for n in link}
     assert {r.node: r.component for r in found} == smallest_reachable(nodes, links) and len(found) == len(nodes)
     assert rounds.count("moved-nodes") <= 20
