@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import backlog, changes, conform, customer_scores, customers, metadata, quality, reports, resubmissions
+from orderlake.operators import backlog, changes, conform, customer_scores, customers, demand, hubs, metadata, quality, reports, resubmissions
 from orderlake.operators import sales_cube as cube
-from orderlake.plans import extract, incremental, report_job
+from orderlake.plans import erasure, extract, incremental, report_job
 from orderlake.plans import intake as intake_plan
 from orderlake.session import fresh_path, use_utc
 from orderlake.sources import catalog, snapshot, tables
@@ -414,3 +415,23 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_resubmitted_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intake records that repeat an earlier record under a new id, so that retries don't become orders."""
     return resubmissions.resubmitted_records(read_order_intake(spark, tables_dir))
+
+
+def forecast_category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units each category sells in the next four weeks, and how the last four would have been forecast."""
+    return demand.forecast_demand(_orders(spark, tables_dir))
+
+
+def plan_delivery_hubs(spark: SparkSession, tables_dir: str, count: int = 8) -> DataFrame:
+    """Locations for ``count`` delivery hubs, near the places that orders go to."""
+    return hubs.plan_hubs(_orders(spark, tables_dir), count)
+
+
+def erase_customer_data(
+    spark: SparkSession, tables_dir: str, names: Sequence[str] = ("Ana María Anwyn", "Ana María Dunven"), target: str | None = None
+) -> DataFrame:
+    """What the order tables hold about the named customers, after writing the tables without it to ``target``
+    (by default a new folder)."""
+    orders = {"order_rows": _orders(spark, tables_dir)}
+    feeds = {"order_changes": read_order_changes(spark, tables_dir), "order_intake": read_order_intake(spark, tables_dir)}
+    return erasure.erase_customers(orders | feeds, names, target or fresh_path(spark, "tables_after_erasure"))
