@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.staging import one_row_per_key
@@ -45,12 +45,32 @@ def search_in_blocks(
     matrix) and ids. A query is only compared with vectors that have as many components.
     """
     blocks = max(min_blocks, -(-rows.count() // rows_per_block))
-    groups = max(1, -(-queries.count() // queries_per_group))
+    dealt = rows.withColumn("block", _hashed(blocks))
+    return search_blocks(dealt, queries.withColumn("block", _every(blocks)), build, k, score_type, highest_first, queries_per_group)
+
+
+def _hashed(n: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+
+def _every(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def search_blocks(
+    rows: DataFrame,
+    queries: DataFrame,
+    build: Callable[[np.ndarray, np.ndarray], Index],
+    k: int,
+    score_type: str,
+    highest_first: bool,
+    queries_per_group: int = 10_000,
+) -> DataFrame:
+    """As ``search_in_blocks``, with a ``block`` given for each row, and for each query every block it must see."""
+    groups = max(1, -(-queries.select("vec_id").distinct().count() // queries_per_group))
     size = F.size("vector").alias("size")
-    hashed = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.select("vec_id", "vector", size, hashed(blocks).alias("block"), every(groups).alias("group"))
-    right = queries.select("vec_id", "vector", size, every(blocks).alias("block"), hashed(groups).alias("group"))
+    left = rows.select("vec_id", "vector", size, "block", _every(groups).alias("group"))
+    right = queries.select("vec_id", "vector", size, "block", _hashed(groups).alias("group"))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -120,6 +121,25 @@ def test_highest_products_are_exact(spark):
     assert not found
 
 
+@pytest.mark.parametrize("rows_per_block", [7, 100])
+def test_highest_products_in_many_annuli(spark, rows_per_block):
+    points, table = vector_table(spark, 600)
+    order = lambda found: [tuple(r) for r in found.orderBy("query_id", "rank").collect()]
+    cut = pivot_search.highest_products(table, pivots=4, rows_per_block=rows_per_block, sampled=50)
+    assert order(cut) == order(pivot_search.highest_products(table))
+
+
+def test_far_annuli_are_not_searched(spark):
+    draw = np.random.default_rng(5)
+    corners = 1000 * np.eye(4, dtype=np.int64)
+    points = np.repeat(corners, 50, axis=0) + draw.integers(-9, 10, (200, 4))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<long>")
+    blocks, annuli, first = pivot_search.cut_by_pivot(rows, rows.toPandas(), pivots=4, rows_per_block=25)
+    assert blocks.count() == 200 and blocks.agg(F.max("block")).first()[0] < first[-1]
+    reached = annuli.reached(points, np.sort(points @ points.T, axis=1)[:, -6])
+    assert 0 < reached.sum(axis=1).max() <= len(annuli.pivot) / 2
+
+
 def test_repeated_rows_are_one_vector(spark):
     rows = spark.createDataFrame([(i % 4, [float(i % 4 + 1), 1.0], 0) for i in range(12)] + [(None, [1.0, 1.0], 0)], VECTORS)
     assert sorted(r.vec_id for r in collision_search.nearest_neighbours(rows).collect()) == [1, 2, 3]
