@@ -22,18 +22,24 @@ from orderlake.sources.tables import read_if_present
 # Batches between automatic compactions of a log.
 COMPACT_EVERY = 100
 
+# For reading a feed that has gathered: a batch costs several jobs however small it is, so it should not be.
+GATHERED_BYTES = 256 << 20
+
 _LOG_COLUMNS = ("order_id", "lsn", "change_id", "op", *IMAGE_COLUMNS)
 _LOG_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHANGE_SCHEMA.fields if f.name in _LOG_COLUMNS)
 
 
-def read_change_stream(spark: SparkSession, feed: str, files_per_trigger: int = 1) -> DataFrame:
+def read_change_stream(spark: SparkSession, feed: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None) -> DataFrame:
     """The change feed at ``feed``, a folder of Parquet files or a single one, as a stream.
 
+    A batch takes ``files_per_trigger`` files or, if given, as many as have ``bytes_per_trigger`` together.
+
     File streams only take a folder or a pattern. The last letter, put in brackets, makes the path a
     pattern that fits both.
     """
     path = feed.rstrip("/")
-    reader = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option(*limit)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 

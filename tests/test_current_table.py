@@ -43,6 +43,30 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     assert _batches(spark, scratch_dir) == {0: 4, 1: 3, 2: -1, 9: 4}
 
 
+def test_few_changes_are_added_without_a_rewrite(spark, scratch_dir):
+    current_table.create_table(spark.createDataFrame([_order(i, "pending") for i in (*range(20), 19)], ORDER_SCHEMA), scratch_dir)
+    expected = {i: ["pending"] for i in range(19)} | {19: ["pending"] * 2}
+
+    def merge(batch_id, *rows):
+        current_table.merge_batch(spark.createDataFrame(rows, CHANGE_SCHEMA), scratch_dir, batch_id)
+        found = {}
+        for r in current_table.read_table(spark, scratch_dir).collect():
+            found.setdefault(r["order_id"], []).append(r["order_status"])
+        assert found == expected
+        return spark.read.parquet(f"{scratch_dir}/buckets/batch_id={batch_id}").count()
+
+    expected |= {19: ["shipped"]}
+    assert merge(0, _change(5, 19, "update", 5, "shipped")) == 1
+    # Late and redelivered changes are stored too, but alter nothing.
+    assert merge(1, _change(5, 19, "update", 5, "shipped"), _change(4, 19, "update", 4, "pending")) == 1
+    del expected[3]
+    assert merge(2, _change(7, 3, "delete", 7), _change(6, 19, "update", 4, "pending")) == 2
+    # Now the changes are a good part of the bucket, which is rewritten: 18 untouched orders, 3 changed ones.
+    expected |= {50: ["pending"], 19: ["delivered"]}
+    assert merge(3, _change(8, 50, "insert", 8, "pending"), _change(9, 19, "update", 9, "delivered")) == 21
+    assert merge(4, _change(6, 3, "update", 6, "pending")) == 1
+
+
 def test_an_empty_table_takes_its_first_changes(spark, scratch_dir):
     current_table.create_table(spark.createDataFrame([], ORDER_SCHEMA), scratch_dir)
     assert current_table.read_table(spark, scratch_dir).count() == 0
