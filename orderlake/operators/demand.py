@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +21,27 @@ def _peaks(total: np.ndarray) -> np.ndarray:
     return np.divide(total, usual, out=np.ones(len(total)), where=(usual > 0) & (total > 0))
 
 
-def forecast_weeks(units: np.ndarray, total: np.ndarray, ahead: int) -> np.ndarray:
-    """Units of one category in the ``ahead`` weeks that follow its weekly ``units``.
+def forecast_factors(total: np.ndarray, ahead: int) -> tuple[np.ndarray, np.ndarray]:
+    """What to multiply a category's weekly units by so that their sum is its present level, and that level by
+    for each of the ``ahead`` weeks that follow.
 
     The level of recent weeks goes on. Weeks that stood out a year before, such as those before a holiday,
     stand out again; that is judged by the ``total`` of all categories, where chance matters less.
     """
-    if not len(units):
-        return np.zeros(ahead)
+    if not len(total):
+        return np.zeros(0), np.zeros(ahead)
     peaks = _peaks(total)
-    year_before = len(units) - YEAR + np.arange(ahead)
+    year_before = len(total) - YEAR + np.arange(ahead)
     again = np.where(year_before >= 0, peaks[np.clip(year_before, 0, len(peaks) - 1)], 1.0)
-    return (units / peaks)[-RECENT:].mean() * again
+    shares = 1 / (peaks * min(RECENT, len(peaks)))
+    shares[:-RECENT] = 0
+    return shares, again
+
+
+def forecast_weeks(units: np.ndarray, total: np.ndarray, ahead: int) -> np.ndarray:
+    """Units of one category in the ``ahead`` weeks that follow its weekly ``units``."""
+    shares, again = forecast_factors(total, ahead)
+    return (units * shares).sum() * again
 
 
 def forecast_demand(orders: DataFrame, weeks: int = 4, history: int = 2 * YEAR + 4) -> DataFrame:
@@ -59,20 +67,20 @@ def forecast_demand(orders: DataFrame, weeks: int = 4, history: int = 2 * YEAR +
     for row in weekly.where(F.col("week") < known).groupBy("week").agg(F.sum("units").alias("units")).collect():
         total[known - 1 - row.week] = row.units
 
-    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
-        inside = rows[rows["week"] < known]
-        units = np.zeros(known, np.int64)
-        units[known - 1 - inside["week"].to_numpy(int)] = inside["units"]
-        past = max(0, known - weeks)
-        tested = np.concatenate([np.zeros(max(0, weeks - known), np.int64), units[past:]])
-        expected = [forecast_weeks(units[start:end], total[start:end], weeks) for end in (past, known)]
-        return pd.DataFrame(
-            {
-                "category": rows["category"].iloc[0],
-                "week_end": [latest + dt.timedelta(weeks=i) for i in range(1 - weeks, weeks + 1)],
-                "actual_units": pd.array([*tested, *[None] * weeks], dtype="Int64"),
-                "forecast_units": np.concatenate(expected),
-            }
-        )
-
-    return weekly.groupBy("category").applyInPandas(forecast, schema)
+    forecasts = []
+    for end in (max(0, known - weeks), known):
+        shares, again = forecast_factors(total[start:end], weeks)
+        # By weeks before the latest; those that lie too far back have no share.
+        back = np.zeros(known + 1)
+        back[known - end : known - end + len(shares)] = shares[::-1]
+        level = F.aggregate("weekly", F.lit(0.0), lambda sum, w: sum + w["units"] * F.get(F.lit(back.tolist()), w["week"]))
+        forecasts += [level * float(factor) for factor in again]
+    # In order of weeks, so that sums of fractions always come out the same.
+    categories = weekly.groupBy("category").agg(F.array_sort(F.collect_list(F.struct("week", "units"))).alias("weekly"))
+    rows = []
+    for ahead, forecast in zip(range(1 - weeks, weeks + 1), forecasts):
+        sold = F.filter("weekly", lambda w: (w["week"] == -ahead) & (w["week"] < known))
+        actual = F.coalesce(F.get(sold, F.lit(0))["units"], F.lit(0)) if ahead <= 0 else F.lit(None)
+        week_end = F.lit(latest + dt.timedelta(weeks=ahead))
+        rows.append(F.struct(week_end.alias("week_end"), actual.cast("bigint").alias("actual_units"), forecast.alias("forecast_units")))
+    return categories.select("category", F.inline(F.array(*rows)))
