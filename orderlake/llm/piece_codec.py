@@ -44,14 +44,18 @@ class PieceCodec:
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.endings = {p[i:] for p in self.ids for i in range(len(p))}
+        self.encoded = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
+        #: All endings of pieces, and whether they are pieces themselves.
+        self.endings = {p[i:]: p[i:] in self.ids for p in self.ids for i in range(len(p))}
         self.unknown_score = min(self.scores.values()) - 10
         self.longest = max(map(len, self.ids))
         self.byte_pair = byte_pair
         self.max_entries = max_entries
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, list[str]] = {}
-        self.allowed: dict[tuple[str, str], bool] = {}
+        #: For each piece, which others may follow it, as far as that was asked.
+        self.followers: dict[str, dict[str, bool]] = {"": {}}
+        self.asked = 0
 
     def merged(self, text: str) -> list[str]:
         """What repeated merging of the best-scored neighbours leaves of a short text.
@@ -99,7 +103,7 @@ class PieceCodec:
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """Pieces of a stream of characters, each as soon as no later character can change it."""
-        ids, endings, scores, allowed = self.ids, self.endings, self.scores, self.allowed
+        ids, endings, scores = self.ids, self.endings, self.scores
         tail = ""  # the last characters, at most one piece length
         best: dict[int, tuple[float, str]] = {0: (0.0, "")}  # per boundary: score and last piece of its path
         done = end = 0
@@ -115,9 +119,9 @@ class PieceCodec:
                     state = best.get(end - length)
                     if state is None:
                         continue
-                    fits = allowed.get((state[1], piece))
+                    fits = self._followers(state[1]).get(piece)
                     if fits is None:
-                        fits = self._remember(allowed, (state[1], piece), self.may_follow(piece, state[1]))
+                        fits = self._ask(piece, state[1])
                     if fits:
                         score = state[0] + scores.get(piece, self.unknown_score)
                         if found is None or score > found[0]:
@@ -132,6 +136,51 @@ class PieceCodec:
                 done = common
         yield from self._path(best, end, done)
 
+    def _short_pieces(self, chunk: str) -> list[str]:
+        """The ``pieces`` of a chunk short enough to keep all its boundaries, in a byte-pair model.
+
+        Only one path per boundary survives there, so its last piece says all, and scores aren't needed.
+        """
+        endings = self.endings
+        last: list[str | None] = [""]
+        followers: list[dict[str, bool] | None] = [self._followers("")]
+        for end in range(1, len(chunk) + 1):
+            start, found = end - 1, None
+            piece, whole = chunk[start], True
+            while whole is not None:
+                if whole and (known := followers[start]) is not None:
+                    fits = known.get(piece)
+                    if fits is None:
+                        fits = self._ask(piece, last[start])
+                    if fits:
+                        found = piece
+                        break
+                start -= 1
+                if start < 0:
+                    break
+                piece = chunk[start:end]
+                whole = endings.get(piece)
+            last.append(found)
+            followers.append(None if found is None else self._followers(found))
+        pieces, end = [], len(chunk)
+        while end:
+            pieces.append(last[end])
+            end -= len(last[end])
+        return pieces[::-1]
+
+    def _followers(self, piece: str) -> dict[str, bool]:
+        found = self.followers.get(piece)
+        return self.followers.setdefault(piece, {}) if found is None else found
+
+    def _ask(self, piece: str, before: str) -> bool:
+        """``may_follow``, remembered."""
+        if self.asked >= self.max_entries:
+            self.followers.clear()
+            self.asked = 0
+        self.asked += 1
+        fits = self._followers(before)[piece] = self.may_follow(piece, before)
+        return fits
+
     def _remember(self, known: dict, key, value):
         if len(known) >= self.max_entries:
             known.clear()
@@ -158,20 +207,22 @@ class PieceCodec:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a chunk as little-endian 32-bit bytes."""
-        if (known := self.known.get(chunk)) is not None:
-            return known
-        ids: list[int] = []
-        for piece in self.pieces(chunk):
-            ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-        encoded = np.array(ids, "<i4").tobytes()
-        return encoded if len(chunk) > 64 else self._remember(self.known, chunk, encoded)
+        short = len(chunk) <= 64
+        pieces = self._short_pieces(chunk) if short and self.byte_pair else self.pieces(chunk)
+        encoded = b"".join([self.encoded.get(p) or self._bytes(p) for p in pieces])
+        return self._remember(self.known, chunk, encoded) if short else encoded
+
+    def _bytes(self, character: str) -> bytes:
+        """Ids of the bytes of a character that no piece has."""
+        return np.array([self.byte_ids[b] for b in character.encode()], "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; an empty one has none."""
         if not text:
             return np.zeros(0, "<i4")
         chunks = CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self._chunk, chunks)), "<i4")
+        known = self.known
+        return np.frombuffer(b"".join([known.get(c) or self._chunk(c) for c in chunks]), "<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids: the one encoded, but that its ``▁`` become spaces."""

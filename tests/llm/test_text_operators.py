@@ -195,6 +195,13 @@ def test_byte_pair_ids_are_those_of_the_library(model):
         assert codec.decode(ids) == text
 
 
+def test_short_chunks_have_the_pieces_of_a_stream(model):
+    codec, asked = piece_codec.PieceCodec(model), piece_codec.PieceCodec(model, max_entries=50)
+    for seed in range(400):
+        chunk = "▁" * (seed % 3) + "".join(random.Random(seed).choices("aeinrstTHE0x.é漢", k=1 + seed % 40))
+        assert codec._short_pieces(chunk) == list(codec.pieces(chunk)) == asked._short_pieces(chunk), chunk
+
+
 def test_unigram_path_has_the_best_score(model):
     codec = piece_codec.PieceCodec(model, byte_pair=False)
     for seed in range(60):
