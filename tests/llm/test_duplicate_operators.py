@@ -110,6 +110,27 @@ def passages(seed: int) -> dict[int, str | None]:
     return dict(enumerate([*texts, *texts[:3], "a" * 300, "abc" * 60, *ODD_TEXTS]))
 
 
+def test_a_passage_in_every_text_costs_few_rows(spark, monkeypatch):
+    draw, length, written = random.Random(5), 64, []
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnop", k=n))
+    passage = letters(200)
+    texts = {i: letters(100 + i % 7) + passage + letters(90) for i in range(120)}
+
+    def staged(rows, name, plain=repeated_passages.staged):
+        found = plain(rows, name)
+        written.append((name, found.count()))
+        return found
+
+    monkeypatch.setattr(repeated_passages, "staged", staged)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeated_passages.repeated_intervals(documents, length, crowd=20).collect()
+    windows = [(i, at, t[at : at + length]) for i, t in texts.items() for at in range(len(t) - length + 1)]
+    counts = Counter(w for _, _, w in windows)
+    expected = {(i, b) for i, at, w in windows if counts[w] > 1 for b in range(at, at + length)}
+    assert {(r.doc_id, b) for r in found for b in range(r.start, r.end)} == expected
+    assert sum(n for name, n in written if name != "anchors") < len([w for _, _, w in windows if counts[w] > 1])
+
+
 @pytest.mark.parametrize(("length", "crowd"), [(20, 50_000), (33, 50_000), (20, 4)])
 def test_removed_bytes_are_those_that_repeat(spark, monkeypatch, length, crowd):
     texts = passages(length)
