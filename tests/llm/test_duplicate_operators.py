@@ -131,6 +131,23 @@ def test_a_passage_in_every_text_costs_few_rows(spark, monkeypatch):
     assert sum(n for name, n in written if name != "anchors") < len([w for _, _, w in windows if counts[w] > 1])
 
 
+def test_text_that_occurs_once_is_not_stored(spark, monkeypatch):
+    draw, written = random.Random(6), []
+    text = lambda count: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(count))
+    passage = text(60)
+    rows = [(i, text(400) + (" " + passage if i < 2 else ""), "s", 1) for i in range(40)]
+
+    def staged(rows, name, plain=repeated_passages.staged):
+        found = plain(rows, name)
+        written.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeated_passages, "staged", staged)
+    found = repeated_passages.remove_long_repeats(spark.createDataFrame(rows, DOCUMENTS)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [t.replace(passage, "") for _, t, *_ in rows]
+    assert sum(written) < 5 * len(rows)
+
+
 @pytest.mark.parametrize(("length", "crowd"), [(20, 50_000), (33, 50_000), (20, 4)])
 def test_removed_bytes_are_those_that_repeat(spark, monkeypatch, length, crowd):
     texts = passages(length)
