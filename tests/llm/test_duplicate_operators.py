@@ -131,6 +131,25 @@ def test_a_passage_in_every_text_costs_few_rows(spark, monkeypatch):
     assert sum(n for name, n in written if name != "anchors") < len([w for _, _, w in windows if counts[w] > 1])
 
 
+def test_lines_drawn_in_many_texts_cost_few_rows(spark, monkeypatch):
+    draw, length, written = random.Random(9), 40, []
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnop", k=n))
+    texts = {i: letters(60) + "-=" * (150 + i % 3) + letters(60) for i in range(40)} | {40: letters(50) + "-=" * 20 + letters(50)}
+
+    def staged(rows, name, plain=repeated_passages.staged):
+        found = plain(rows, name)
+        written.append((name, found.count()))
+        return found
+
+    monkeypatch.setattr(repeated_passages, "staged", staged)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeated_passages.repeated_intervals(documents, length, crowd=20).collect()
+    counts = Counter(t[at : at + length] for t in texts.values() for at in range(len(t) - length + 1))
+    expected = {(i, b) for i, t in texts.items() for at in range(len(t) - length + 1) if counts[t[at : at + length]] > 1 for b in range(at, at + length)}
+    assert {(r.doc_id, b) for r in found for b in range(r.start, r.end)} == expected
+    assert max(n for _, n in written) < 10 * len(texts)  # each has about 140 anchors in its line
+
+
 def test_text_that_occurs_once_is_not_stored(spark, monkeypatch):
     draw, written = random.Random(6), []
     text = lambda count: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(count))
